@@ -205,12 +205,17 @@ def log_select_schema(
     return records.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def visit_dedup_by_rowkey(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Visits deduplicated by row key alone, as the keyed store merges them."""
+def visit_dedup_by_rowkey(
+    spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE, day: str | None = None
+) -> DataFrame:
+    """Visits deduplicated by row key alone, as the keyed store merges them (one day or all)."""
     ranges = _ranges(spark, tables_dir)
     require_valid_ranges(ranges)
     rules = load_rules(_rules(spark, tables_dir))
-    visits = dedup_by_rowkey(_kept(spark, tables_dir))
+    lines = _lines(spark, tables_dir)
+    if day is not None:
+        lines = day_lines(lines, day)
+    visits = dedup_by_rowkey(logs.kept_lines(lines))
     clients = client_dimension(visits.select("ip", "ua").distinct(), ranges, rules)
     return finish_visits(spark, enrich(visits, clients), zone)
 
