@@ -6,6 +6,8 @@ fuses into a single whole-stage-codegen span with the Parquet or text scan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ ID_COLUMNS = ("day", "file", "line_no")
 def parse(lines: DataFrame) -> DataFrame:
     """Every line with its nine raw fields, instant ``ts`` and reject ``reason`` (null if kept).
 
+    The quote pieces stay as ``_q`` for callers that read more of the line.
+
     ``lines`` has a ``value`` column; any other columns (day, file, line_no) are kept.
     """
     pieces = logline.split_pieces(F.col("value"))
@@ -26,8 +30,12 @@ def parse(lines: DataFrame) -> DataFrame:
     df = df.withColumns(logline.raw_fields(q, q0, q1, q2))
     df = df.withColumn("ts", logline.parse_instant(F.col("time")))
     df = df.withColumn("reason", logline.reject_reason(F.col("value"), q, q0, q1, F.col("ts")))
-    df = df.withColumn("request_time", logline.request_time(q))
-    return df.drop("_q", "_q0", "_q1", "_q2")
+    df = df.drop("_q0", "_q1", "_q2")
+    # Filters on ``reason`` must not be pushed below the parse: the optimizer
+    # would inline every split into the filter and parse each line many times.
+    # An observation (which also counts the lines parsed) is a node filters
+    # are not pushed through.
+    return df.observe(f"parsed_lines_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("lines"))
 
 
 def kept_lines(lines: DataFrame) -> DataFrame:
@@ -52,6 +60,7 @@ def with_minute(spark: SparkSession, kept: DataFrame, zone: str = DEFAULT_ZONE)
 def parsed_with_tail(lines: DataFrame) -> DataFrame:
     """Kept lines with the request time read from the line's tail (null when not a number)."""
     keep = [c for c in lines.columns if c != "value"]
-    return parse(lines).where(F.col("reason").isNull()).select(
+    kept = parse(lines).where(F.col("reason").isNull())
+    return kept.withColumn("request_time", logline.request_time(F.col("_q"))).select(
         *keep, *logline.RAW_FIELDS, "ts", "request_time"
     )

@@ -66,9 +66,29 @@ SCHEMAS = {
 }
 
 
+# Large fact tables whose rows carry per-row parsing work.
+SPREAD_TABLES = ("access_lines", "order_messages")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder`` (``<folder>/<name>.parquet``) with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` from ``folder`` (``<folder>/<name>.parquet``) with its fixed schema.
+
+    A large table stored as fewer splits than the cluster has cores (one big
+    row group, say) is spread round-robin so parsing runs on every core; a
+    table already read as many splits is left alone.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if name in SPREAD_TABLES:
+        df = spread(df)
+    return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 # Tables the jobs write.
 VISITS = T.StructType(
