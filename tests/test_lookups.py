@@ -126,3 +126,24 @@ def test_agent_rule_validation(spark):
                    ("os", 5, "dup_priority")}
     with pytest.raises(ValueError):
         agents.load_rules(spark.createDataFrame(bad, RULES_SCHEMA))
+
+
+def test_coalesce_matches_brute_force(spark):
+    rng = random.Random(11)
+    ranges, pos = [], 0
+    for _ in range(400):
+        pos += rng.choice([0, 0, 0, 5])  # gaps sometimes
+        size = rng.choice([1, 10, 100])
+        ranges.append((pos, pos + size - 1, rng.choice(["a", "b", "a "]), rng.choice(["x", "x", "y"])))
+        pos += size
+    got = sorted(tuple(r) for r in geo.coalesce_ranges(spark.createDataFrame(ranges, RANGES_SCHEMA)).collect())
+    want, run = [], None
+    for a, e, loc, area in ranges:
+        if run and run[1] + 1 == a and (run[2], run[3]) == (loc, area):
+            run = (run[0], e, loc, area, run[4] + 1)
+        else:
+            if run:
+                want.append(run)
+            run = (a, e, loc, area, 1)
+    want.append(run)
+    assert got == sorted(want)

@@ -200,3 +200,38 @@ def address_labels(ips: DataFrame, ranges: DataFrame) -> DataFrame:
         return F.when(F.col(c) == BLANK_TAG, F.lit("")).otherwise(F.col(c))
 
     return geo.select("ip", F.trim(F.concat_ws(" ", part("location"), part("area"))).alias("address"))
+
+
+def coalesce_ranges(ranges: DataFrame) -> DataFrame:
+    """Merge chains of adjacent ranges (end + 1 = next start) with equal location and area.
+
+    Runs are found without a global window: a range starts a run when no range
+    with the same location and area ends right before it, and ends one when none
+    starts right after it (two equi-joins).  Disjoint ranges make runs
+    consecutive in address order, so the k-th run start pairs with the k-th run
+    end; consecutive numbers come from ``number_rows``.
+    """
+    from trafficlens.operators.ordering import number_rows
+
+    base = ranges.select("ip_start", "ip_end", "location", "area")
+    prev = base.select(
+        (F.col("ip_end") + 1).alias("_next"), F.col("location").alias("_loc"), F.col("area").alias("_area")
+    )
+    nxt = base.select(
+        (F.col("ip_start") - 1).alias("_prev"), F.col("location").alias("_loc"), F.col("area").alias("_area")
+    )
+    def same(other):
+        return base["location"].eqNullSafe(other["_loc"]) & base["area"].eqNullSafe(other["_area"])
+
+    starts = base.join(prev, (base["ip_start"] == prev["_next"]) & same(prev), "left_anti")
+    ends = base.join(nxt, (base["ip_end"] == nxt["_prev"]) & same(nxt), "left_anti")
+    seq = number_rows(base.select("ip_start"), ["ip_start"], name="_pos")
+    starts = number_rows(starts.join(seq, "ip_start"), ["ip_start"], name="_k")
+    ends = number_rows(ends.join(seq, "ip_start"), ["ip_start"], name="_k")
+    return starts.alias("s").join(ends.alias("e"), "_k").select(
+        F.col("s.ip_start").alias("ip_start"),
+        F.col("e.ip_end").alias("ip_end"),
+        F.col("s.location").alias("location"),
+        F.col("s.area").alias("area"),
+        (F.col("e._pos") - F.col("s._pos") + 1).alias("ranges"),
+    )

@@ -17,7 +17,7 @@ from trafficlens.functions.timefmt import DEFAULT_ZONE, local_text
 from trafficlens.operators import logs
 from trafficlens.operators.agents import classify_agents, load_rules, rule_problems
 from trafficlens.operators.geo import (
-    address_labels, ip_geo_join as geo_join, is_blank, normalize_ranges, range_ends,
+    address_labels, coalesce_ranges, ip_geo_join as geo_join, is_blank, normalize_ranges, range_ends,
     range_problems, range_search, require_valid_ranges,
 )
 from trafficlens.operators.visits import (
@@ -132,6 +132,13 @@ def ip_address_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     return address_labels(_kept(spark, tables_dir).select("ip"), ranges)
 
 
+def ip_range_coalesce(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adjacent ranges with equal location and area merged into maximal runs."""
+    ranges = _ranges(spark, tables_dir)
+    require_valid_ranges(ranges)
+    return coalesce_ranges(ranges)
+
+
 def ip_range_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Problems of the range table; none for a clean table."""
     return range_problems(_ranges(spark, tables_dir))
