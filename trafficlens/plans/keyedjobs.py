@@ -128,3 +128,31 @@ def bulk_sorted_visit_load(
     overwrite_days(ordered, store)
     out = spark.read.schema(BULK_CELLS).parquet(store).where(F.col("day") == day)
     return out.select("seq", "rowkey", "family", "qualifier", "value")
+
+
+# Reference SQL (DuckDB dialect) for the merge of changes into the store.
+KEYED_UPSERT_SQL = """
+SELECT rowkey, family, qualifier,
+       arg_max(value, (version, src, value)) AS value, max(version) AS version
+FROM (
+  SELECT DISTINCT rowkey, family, qualifier, value, version, 0 AS src FROM visit_cells
+  UNION ALL
+  SELECT DISTINCT rowkey, family, qualifier, value, version, 1 AS src FROM cell_changes
+)
+GROUP BY rowkey, family, qualifier
+"""
+
+# Reference SQL (DuckDB dialect) for the store as of 1709400000000 ms.
+CELL_SNAPSHOT_AS_OF_SQL = """
+SELECT rowkey, family, qualifier, arg_max(value, version) AS value, max(version) AS version
+FROM visit_cells WHERE version <= 1709400000000
+GROUP BY rowkey, family, qualifier
+"""
+
+# Reference SQL (DuckDB dialect) for the default prefix filter.
+KEY_PREFIX_FILTER_SQL = """
+SELECT rowkey, family, qualifier, arg_max(value, version) AS value, max(version) AS version
+FROM visit_cells
+WHERE starts_with(rowkey, '2024022') OR starts_with(rowkey, '20240301_1')
+GROUP BY rowkey, family, qualifier
+"""

@@ -273,3 +273,18 @@ def visit_scan(
 
 def local_day(spark, ts, zone=DEFAULT_ZONE):
     return local_text(spark, ts, "yyyyMMdd", zone)
+
+
+# Reference SQL (DuckDB dialect) for the dotted end address of every range.
+IP_RANGE_ENDS_SQL = """
+SELECT concat_ws('.', (ip_end >> 24) & 255, (ip_end >> 16) & 255, (ip_end >> 8) & 255, ip_end & 255) AS ip
+FROM ip_ranges
+"""
+
+# Reference SQL (DuckDB dialect) for the default place search.
+IP_RANGE_SEARCH_SQL = """
+SELECT concat_ws('.', (ip_start >> 24) & 255, (ip_start >> 16) & 255, (ip_start >> 8) & 255, ip_start & 255) AS begin_ip,
+       concat_ws('.', (ip_end >> 24) & 255, (ip_end >> 16) & 255, (ip_end >> 8) & 255, ip_end & 255) AS end_ip,
+       location, area
+FROM ip_ranges WHERE contains(location, '北京') OR contains(area, '北京')
+"""

@@ -142,3 +142,28 @@ def approx_fee_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded orders re-encoded as keyed all-string JSON messages."""
     return ops.publish_frame(ops.kept_orders(_messages(spark, tables_dir)))
+
+
+# Reference SQL (DuckDB dialect) for the per-day paid totals: an independent
+# decoding of the same messages, used by the tests as a cross-check.
+PAID_TOTALS_BY_DAY_SQL = """
+WITH m AS (
+  SELECT value,
+         value IS NOT NULL AND json_valid(value) AND json_type(value::JSON) = 'OBJECT'
+           AND starts_with(trim(value, ' '), '{') AND ends_with(trim(value, ' '), '}') AS ok
+  FROM order_messages
+), d AS (
+  SELECT json_extract_string(value, '$.time') AS time,
+         json_extract_string(value, '$.flag') AS flag,
+         json_extract_string(value, '$.fee') AS fee
+  FROM m WHERE ok
+), kept AS (
+  SELECT substr(time, 1, 8) AS day, flag, fee FROM d
+  WHERE flag IS NOT NULL AND coalesce(length(time), 0) >= 8
+    AND NOT (flag = '1' AND (NOT regexp_full_match(fee, '-?[0-9]+') OR TRY_CAST(fee AS BIGINT) IS NULL))
+)
+SELECT day,
+       CAST(sum(CASE WHEN flag = '1' THEN 1 ELSE 0 END) AS BIGINT) AS paid_orders,
+       CAST(sum(CASE WHEN flag = '1' THEN CAST(fee AS BIGINT) ELSE 0 END) AS BIGINT) AS revenue
+FROM kept GROUP BY day
+"""

@@ -275,3 +275,11 @@ def session_summary_by_day(
         )
     )
 
+
+
+# Reference SQL (DuckDB dialect) for repeated raw lines per day.
+DUPLICATE_LINE_REPORT_SQL = """
+SELECT day, count(*) AS lines, count(DISTINCT value) AS distinct_lines,
+       count(*) - count(DISTINCT value) AS repeated_lines
+FROM access_lines GROUP BY day
+"""
