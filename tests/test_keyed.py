@@ -11,6 +11,7 @@ from trafficlens.operators.ordering import number_rows
 from trafficlens.operators.visits import CELL_QUALIFIERS
 
 SCHEMA = "rowkey string, family string, qualifier string, value string, version long"
+# Made-up row keys and values for the test (not real people or companies).
 CELLS = [
     ("park", "info", "age", "31", 1),
     ("ling", "info", "company", "acme", 1),

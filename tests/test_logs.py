@@ -13,7 +13,7 @@ MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 
 
 def brute_parse(value: str):
-    """Reference split of one line: (reason, fields) with Python's str.split."""
+    """Plain-Python split of one line: (reason, fields) with str.split."""
     if value.strip() == "" and all(c in " \t\r\n\x0b\x0c" for c in value):
         return "blank", None
     q = value.split('"')
