@@ -84,14 +84,35 @@ def address_geo(ips: DataFrame, ranges: DataFrame) -> DataFrame:
 
     Valid IPv4 in a range gets the range's place and its region; any other
     non-blank text gets the miss values; a null or blank ip gets nulls.
+    Address texts go through the sorted pass directly (the text rides along
+    with its number), so no second join is needed to bring them back.
     """
     regions = normalize_ranges(ranges)
     payload = ["location", "area", "country", "province", "city"]
+    markers = _range_markers(regions, payload).withColumn("ip", F.lit(None).cast("string"))
     numbered = ips.select("ip", ip_to_number(F.col("ip")).alias("ipnum"))
-    located = locate_numbers(
-        numbered.where(F.col("ipnum").isNotNull()).select("ipnum").distinct(), regions, payload
+    points = numbered.where(F.col("ipnum").isNotNull()).select(
+        bucket16(F.col("ipnum")).alias("bucket"),
+        F.col("ipnum").alias("pos"),
+        F.lit(1).alias("kind"),
+        F.lit(None).cast(markers.schema["rng"].dataType).alias("rng"),
+        "ip",
+    )
+    w = (
+        Window.partitionBy("bucket")
+        .orderBy("pos", "kind")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    joined = numbered.join(located, "ipnum", "left")
+    located = (
+        markers.unionByName(points)
+        .withColumn("cand", F.last("rng", ignorenulls=True).over(w))
+        .where(F.col("kind") == 1)
+        .select("ip", F.when(F.col("cand.ip_end") >= F.col("pos"), F.col("cand")).alias("rng"))
+    )
+    not_numbers = numbered.where(F.col("ipnum").isNull()).select(
+        "ip", F.lit(None).cast(markers.schema["rng"].dataType).alias("rng")
+    )
+    joined = located.unionByName(not_numbers)
     blank = is_blank(F.col("ip"))
     miss = {
         "location": MISS_LOCATION,
@@ -168,10 +189,26 @@ def range_problems(ranges: DataFrame) -> DataFrame:
     return inverted.unionByName(outside).unionByName(overlaps)
 
 
+def has_range_problems(ranges: DataFrame) -> bool:
+    """True when any range is inverted, outside 32 bits or overlaps another (one pass, no pairing)."""
+    base = ranges.select("ip_start", "ip_end")
+    odd = (F.col("ip_start") > F.col("ip_end")) | (F.least("ip_start", "ip_end") < 0) | (
+        F.greatest("ip_start", "ip_end") > MAX_IPV4
+    )
+    touched = base.where(~odd).select(
+        "ip_start", "ip_end",
+        F.explode(F.sequence(bucket16(F.col("ip_start")), bucket16(F.col("ip_end")))).alias("bucket"),
+    )
+    w = Window.partitionBy("bucket").orderBy("ip_start").rowsBetween(Window.unboundedPreceding, -1)
+    overlapping = touched.withColumn("_reach", F.max("ip_end").over(w)).where(F.col("_reach") >= F.col("ip_start"))
+    flagged = base.where(odd).select("ip_start").unionByName(overlapping.select("ip_start"))
+    return len(flagged.limit(1).collect()) > 0
+
+
 def require_valid_ranges(ranges: DataFrame) -> None:
     """Fail before any lookup when the range table has a problem."""
-    bad = range_problems(ranges).limit(5).collect()
-    if bad:
+    if has_range_problems(ranges):
+        bad = range_problems(ranges).limit(5).collect()
         raise ValueError(f"ip range table has problems, e.g. {[tuple(r) for r in bad]}")
 
 
