@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trafficlens.functions.timefmt import DEFAULT_ZONE
 from trafficlens.operators import keyed
 from trafficlens.operators.ordering import number_rows
+from trafficlens.operators.visits import CELL_QUALIFIERS
 from trafficlens.plans.etl import overwrite_days
 from trafficlens.plans.logjobs import first_day, visit_dedup_by_rowkey, _lines
 from trafficlens.session import run_folder
@@ -156,3 +157,44 @@ FROM visit_cells
 WHERE starts_with(rowkey, '2024022') OR starts_with(rowkey, '20240301_1')
 GROUP BY rowkey, family, qualifier
 """
+
+# Reference SQL (DuckDB dialect): current cells, then one column per visit qualifier.
+CELL_PIVOT_SQL = """
+WITH cur AS (
+  SELECT rowkey, family, qualifier, arg_max(value, version) AS value
+  FROM visit_cells GROUP BY rowkey, family, qualifier
+)
+SELECT rowkey, """ + ", ".join(
+    f"max(CASE WHEN qualifier = '{q}' THEN value END) AS {q}" for q in CELL_QUALIFIERS
+) + """
+FROM cur WHERE family = 'o' GROUP BY rowkey
+"""
+
+# Reference SQL (DuckDB dialect) for current cells in key order.
+CELL_SORT_SQL = """
+WITH cur AS (
+  SELECT rowkey, family, qualifier, arg_max(value, version) AS value, max(version) AS version
+  FROM visit_cells GROUP BY rowkey, family, qualifier
+)
+SELECT row_number() OVER (ORDER BY rowkey, family, qualifier) AS seq, rowkey, family, qualifier, value, version
+FROM cur
+"""
+
+# Reference SQL (DuckDB dialect) for the current cells of the ten smallest row keys.
+VISIT_PREVIEW_SQL = """
+WITH cur AS (
+  SELECT rowkey, family, qualifier, arg_max(value, version) AS value, max(version) AS version
+  FROM visit_cells GROUP BY rowkey, family, qualifier
+), firstkeys AS (
+  SELECT DISTINCT rowkey FROM cur ORDER BY rowkey LIMIT 10
+)
+SELECT row_number() OVER (ORDER BY rowkey, family, qualifier) AS seq, rowkey, family, qualifier, value, version
+FROM cur WHERE rowkey IN (SELECT rowkey FROM firstkeys)
+"""
+
+# Reference SQL (DuckDB dialect) for the default row-key pattern.
+KEY_REGEX_FILTER_SQL = """
+SELECT rowkey, family, qualifier, arg_max(value, version) AS value, max(version) AS version
+FROM visit_cells WHERE regexp_matches(rowkey, '_4[0-9]{9}$')
+GROUP BY rowkey, family, qualifier
+"""

@@ -144,26 +144,94 @@ def order_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.publish_frame(ops.kept_orders(_messages(spark, tables_dir)))
 
 
-# Reference SQL (DuckDB dialect) for the per-day paid totals: an independent
-# decoding of the same messages, used by the tests as a cross-check.
-PAID_TOTALS_BY_DAY_SQL = """
+# Reference SQL (DuckDB dialect): an independent decoding of the messages that
+# the tests use to cross-check the jobs.  DECODED_ORDERS_SQL is a common table
+# expression prefix defining ``decoded`` (every message with its reason) and
+# ``measured`` (kept orders with paid and paid_fee).
+DECODED_ORDERS_SQL = """
 WITH m AS (
-  SELECT value,
-         value IS NOT NULL AND json_valid(value) AND json_type(value::JSON) = 'OBJECT'
-           AND starts_with(trim(value, ' '), '{') AND ends_with(trim(value, ' '), '}') AS ok
+  SELECT *,
+         CASE WHEN value IS NULL OR NOT json_valid(value) THEN false
+              ELSE json_type(value) = 'OBJECT'
+                   AND starts_with(trim(value, ' '), '{') AND ends_with(trim(value, ' '), '}')
+         END AS ok
   FROM order_messages
-), d AS (
-  SELECT json_extract_string(value, '$.time') AS time,
-         json_extract_string(value, '$.flag') AS flag,
-         json_extract_string(value, '$.fee') AS fee
-  FROM m WHERE ok
-), kept AS (
-  SELECT substr(time, 1, 8) AS day, flag, fee FROM d
-  WHERE flag IS NOT NULL AND coalesce(length(time), 0) >= 8
-    AND NOT (flag = '1' AND (NOT regexp_full_match(fee, '-?[0-9]+') OR TRY_CAST(fee AS BIGINT) IS NULL))
+), f AS (
+  SELECT topic, "partition", "offset", ts, value, ok,
+         CASE WHEN ok THEN json_extract_string(value, '$.time') END AS time,
+         CASE WHEN ok THEN json_extract_string(value, '$.userid') END AS userid,
+         CASE WHEN ok THEN json_extract_string(value, '$.courseid') END AS courseid,
+         CASE WHEN ok THEN json_extract_string(value, '$.fee') END AS fee,
+         CASE WHEN ok THEN json_extract_string(value, '$.flag') END AS flag,
+         CASE WHEN ok THEN json_extract_string(value, '$.orderid') END AS orderid
+  FROM m
+), decoded AS (
+  SELECT *, substr(time, 1, 8) AS day,
+         CASE WHEN NOT ok THEN 'bad_json'
+              WHEN flag IS NULL THEN 'no_flag'
+              WHEN coalesce(length(time), 0) < 8 THEN 'bad_time'
+              WHEN flag = '1' AND (NOT coalesce(regexp_full_match(fee, '-?[0-9]+'), false)
+                                   OR TRY_CAST(fee AS BIGINT) IS NULL) THEN 'bad_fee'
+         END AS reason
+  FROM f
+), measured AS (
+  SELECT *, CASE WHEN flag = '1' THEN 1 ELSE 0 END AS paid,
+         CASE WHEN flag = '1' THEN CAST(fee AS BIGINT) ELSE 0 END AS paid_fee
+  FROM decoded WHERE reason IS NULL
 )
-SELECT day,
-       CAST(sum(CASE WHEN flag = '1' THEN 1 ELSE 0 END) AS BIGINT) AS paid_orders,
-       CAST(sum(CASE WHEN flag = '1' THEN CAST(fee AS BIGINT) ELSE 0 END) AS BIGINT) AS revenue
-FROM kept GROUP BY day
+"""
+
+PAID_TOTALS_BY_DAY_SQL = DECODED_ORDERS_SQL + """
+SELECT day, CAST(sum(paid) AS BIGINT) AS paid_orders, CAST(sum(paid_fee) AS BIGINT) AS revenue
+FROM measured GROUP BY day
+"""
+
+ORDER_DECODE_SQL = DECODED_ORDERS_SQL + """
+SELECT topic, "partition", "offset", time, userid, courseid, fee, flag, orderid, day
+FROM decoded WHERE reason IS NULL
+"""
+
+ORDER_REJECT_QUARANTINE_SQL = DECODED_ORDERS_SQL + """
+SELECT topic, "partition", "offset", value, reason FROM decoded WHERE reason IS NOT NULL
+"""
+
+ORDER_PAID_MEASURES_SQL = DECODED_ORDERS_SQL + """
+SELECT topic, "partition", "offset", day, paid, paid_fee FROM measured
+"""
+
+PAID_ORDERS_DISTINCT_BY_DAY_SQL = DECODED_ORDERS_SQL + """
+, counted AS (
+  SELECT day, paid, paid_fee FROM (
+    SELECT *, row_number() OVER (PARTITION BY orderid ORDER BY ts, topic, "partition", "offset") AS n
+    FROM measured WHERE orderid IS NOT NULL
+  ) WHERE n = 1
+  UNION ALL
+  SELECT day, paid, paid_fee FROM measured WHERE orderid IS NULL
+)
+SELECT day, CAST(sum(paid) AS BIGINT) AS paid_orders, CAST(sum(paid_fee) AS BIGINT) AS revenue
+FROM counted GROUP BY day
+"""
+
+REVENUE_BY_COURSE_SQL = DECODED_ORDERS_SQL + """
+SELECT courseid, count(*) AS orders, CAST(sum(paid) AS BIGINT) AS paid_orders,
+       CAST(sum(paid_fee) AS BIGINT) AS revenue
+FROM measured GROUP BY courseid
+"""
+
+ORDER_CONVERSION_BY_DAY_SQL = DECODED_ORDERS_SQL + """
+SELECT day, count(*) AS orders, CAST(sum(paid) AS BIGINT) AS paid_orders,
+       CAST(sum(paid) AS DOUBLE) / count(*) AS conversion
+FROM measured GROUP BY day
+"""
+
+USER_SPEND_SUMMARY_SQL = DECODED_ORDERS_SQL + """
+SELECT userid, count(*) AS orders, CAST(sum(paid) AS BIGINT) AS paid_orders,
+       CAST(sum(paid_fee) AS BIGINT) AS revenue, min(day) AS first_day, max(day) AS last_day,
+       CAST(sum(paid) AS DOUBLE) / count(*) AS conversion
+FROM measured GROUP BY userid
+"""
+
+DISTINCT_PAYERS_BY_DAY_SQL = DECODED_ORDERS_SQL + """
+SELECT day, count(DISTINCT userid) AS payers, count(*) AS paid_orders
+FROM measured WHERE paid = 1 GROUP BY day
 """
