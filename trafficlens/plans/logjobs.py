@@ -288,3 +288,60 @@ SELECT concat_ws('.', (ip_start >> 24) & 255, (ip_start >> 16) & 255, (ip_start
        location, area
 FROM ip_ranges WHERE contains(location, '北京') OR contains(area, '北京')
 """
+
+
+# Reference SQL (DuckDB dialect): an independent line parser used by the tests
+# to cross-check the jobs.  PARSED_LINES_SQL is a common table expression
+# prefix defining ``parsed`` (every line, its fields, instant and reason) and
+# ``kept`` (lines that parse).
+PARSED_LINES_SQL = r"""
+WITH s AS (
+  SELECT day, file, line_no, value, string_split(value, '"') AS q FROM access_lines
+), w AS (
+  SELECT *, string_split(q[1], ' ') AS q0, string_split(q[2], ' ') AS q1,
+         string_split(trim(q[3], ' '), ' ') AS q2
+  FROM s
+), f AS (
+  SELECT *, q0[4] || ' ' || q0[5] AS time FROM w
+), t AS (
+  SELECT *, regexp_extract(time, '\[(.*)\]', 1) AS inner_time FROM f
+), parsed AS (
+  SELECT day, file, line_no, value,
+         q0[1] AS ip, time, q1[1] AS method, q1[2] AS url, q1[3] AS protocal,
+         q2[1] AS status, q2[2] AS bytessent, q[6] AS referer, q[8] AS ua,
+         CASE WHEN regexp_full_match(inner_time,
+                   '[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}')
+              THEN try_strptime(inner_time, '%d/%b/%Y:%H:%M:%S %z') END AS ts,
+         CASE WHEN regexp_full_match(value, '[ \t\n\r\f\x0B]*') THEN 'blank'
+              WHEN len(q) < 8 OR len(q0) < 5 THEN 'short'
+              WHEN len(q1) < 3 OR q1[1] = '' OR q1[2] = '' OR q1[3] = '' THEN 'bad_request'
+         END AS early_reason
+  FROM t
+), reasoned AS (
+  SELECT *, coalesce(early_reason, CASE WHEN ts IS NULL THEN 'bad_time' END) AS reason FROM parsed
+), kept AS (
+  SELECT * FROM reasoned WHERE reason IS NULL
+)
+"""
+
+LOG_PARSE_SQL = PARSED_LINES_SQL + """
+SELECT day, file, ip, time, method, url, protocal, status, bytessent, referer, ua, line_no FROM kept
+"""
+
+LOG_REJECT_QUARANTINE_SQL = PARSED_LINES_SQL + """
+SELECT day, file, value, reason, line_no FROM reasoned WHERE reason IS NOT NULL
+"""
+
+VISIT_DEDUP_SQL = PARSED_LINES_SQL + """
+, best AS (
+  SELECT day, referer, url, ip, ua,
+         arg_max(struct_pack(time := time, method := method, protocal := protocal, status := status,
+                             bytessent := bytessent),
+                 struct_pack(ts := ts, status := status, bytessent := bytessent, method := method,
+                             protocal := protocal, time := time)) AS s
+  FROM kept GROUP BY day, referer, url, ip, ua
+)
+SELECT day, referer, url, ip, ua, s.time AS time, s.method AS method, s.protocal AS protocal,
+       s.status AS status, s.bytessent AS bytessent
+FROM best
+"""

@@ -17,7 +17,7 @@ from trafficlens.operators.reports import (
     count_by, is_crawler, referer_host, safe_divide, top_k, top_k_per_group,
 )
 from trafficlens.operators.sessions import DEFAULT_GAP_SECONDS, sessions
-from trafficlens.plans.logjobs import _kept, _lines, _ranges, all_visits, daily_log_etl
+from trafficlens.plans.logjobs import PARSED_LINES_SQL, _kept, _lines, _ranges, all_visits, daily_log_etl
 
 # ---------------------------------------------------------------------------
 # Visit reports
@@ -283,3 +283,30 @@ SELECT day, count(*) AS lines, count(DISTINCT value) AS distinct_lines,
        count(*) - count(DISTINCT value) AS repeated_lines
 FROM access_lines GROUP BY day
 """
+
+# Reference SQL (DuckDB dialect) for requests per day and status, over the
+# independent parser of the log jobs.
+STATUS_SUMMARY_BY_DAY_SQL = PARSED_LINES_SQL + """
+, c AS (SELECT day, status, count(*) AS lines FROM kept GROUP BY day, status)
+SELECT day, status, lines, lines / sum(lines) OVER (PARTITION BY day) AS share FROM c
+"""
+
+DISTINCT_IPS_BY_DAY_SQL = PARSED_LINES_SQL + """
+SELECT day, count(DISTINCT CASE WHEN ip <> '' THEN ip END) AS ips, count(*) AS lines
+FROM kept GROUP BY day
+"""
+
+NEW_VS_RETURNING_IPS_SQL = PARSED_LINES_SQL + """
+, pairs AS (SELECT DISTINCT day, ip FROM kept WHERE ip IS NOT NULL AND ip <> ''),
+first_seen AS (SELECT ip, min(day) AS first_day FROM pairs GROUP BY ip)
+SELECT day, count(*) AS ips, count(*) FILTER (WHERE day = first_day) AS new_ips,
+       count(*) FILTER (WHERE day <> first_day) AS returning_ips
+FROM pairs JOIN first_seen USING (ip) GROUP BY day
+"""
+
+LATE_LINE_REPORT_SQL = PARSED_LINES_SQL + """
+, m AS (SELECT day, strftime(timezone('Asia/Shanghai', ts), '%Y%m%d') AS own FROM kept)
+SELECT day, count(*) AS lines, count(*) FILTER (WHERE own < day) AS earlier_lines,
+       count(*) FILTER (WHERE own > day) AS later_lines
+FROM m GROUP BY day
+"""
