@@ -345,3 +345,96 @@ SELECT day, referer, url, ip, ua, s.time AS time, s.method AS method, s.protocal
        s.status AS status, s.bytessent AS bytessent
 FROM best
 """
+
+# Reference SQL (DuckDB dialect) for the region rules over ip_ranges.
+REGION_RULES_SQL = """
+WITH r AS (
+  SELECT *, instr(location, '省') AS sheng, substr(location, 1, 2) AS head FROM ip_ranges
+), c AS (
+  SELECT *,
+    CASE WHEN location IS NULL OR location = '' OR location = '局域网' OR starts_with(trim(location, ' '), 'CZ88')
+           THEN ['中国', '上海市', 'unknown']
+         WHEN sheng > 1 THEN ['中国', substr(location, 1, sheng),
+           CASE WHEN instr(substr(location, sheng + 1), '市') > 1
+                THEN substr(substr(location, sheng + 1), 1, instr(substr(location, sheng + 1), '市')) ELSE 'unknown' END]
+         WHEN length(location) = 1 THEN ['unknown', 'unknown', 'unknown']
+         WHEN starts_with(location, '内蒙') THEN ['中国', '内蒙古自治区',
+           CASE WHEN instr(substr(location, 4), '市') > 1
+                THEN substr(substr(location, 4), 1, instr(substr(location, 4), '市')) ELSE 'unknown' END]
+         WHEN head IN ('广西', '西藏', '宁夏', '新疆') THEN ['中国', head,
+           CASE WHEN instr(substr(location, 3), '市') > 1
+                THEN substr(substr(location, 3), 1, instr(substr(location, 3), '市')) ELSE 'unknown' END]
+         WHEN head IN ('上海', '北京', '重庆', '天津') THEN ['中国', head || '市',
+           CASE WHEN instr(substr(location, 4), '区') > 1
+                  THEN substr(substr(location, 4), 1, instr(substr(location, 4), '区'))
+                WHEN instr(substr(location, 4), '县') > 1
+                  THEN substr(substr(location, 4), 1, instr(substr(location, 4), '县'))
+                ELSE 'unknown' END]
+         WHEN head IN ('香港', '澳门') THEN ['中国', head || '特别行政区', 'unknown']
+         ELSE [location, 'unknown', 'unknown']
+    END AS reg
+  FROM r
+)
+SELECT ip_start, ip_end, location, area, reg[1] AS country, reg[2] AS province, reg[3] AS city FROM c
+"""
+
+REGION_NORMALIZE_SQL = "SELECT ip_start, location, country, province, city FROM (" + REGION_RULES_SQL + ")"
+
+# Reference SQL (DuckDB dialect): kept lines with the place of their address
+# (``geo_lines``) and agent classes of their agents (``agent_classes``), on top
+# of PARSED_LINES_SQL.
+ENRICHED_LINES_SQL = PARSED_LINES_SQL + """
+, regions AS (""" + REGION_RULES_SQL + """
+), numbered AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(ip, '[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}')
+              AND list_max(list_transform(string_split(ip, '.'), lambda x: CAST(x AS INTEGER))) <= 255
+         THEN list_reduce(list_transform(string_split(ip, '.'), lambda x: CAST(x AS BIGINT)), lambda a, b: a * 256 + b)
+    END AS ipnum
+  FROM kept
+), geo_lines AS (
+  SELECT n.*,
+    CASE WHEN regexp_full_match(n.ip, '[ \\t\\n\\r\\f\\x0B]*') THEN NULL WHEN g.ip_start IS NULL THEN '未知国家' ELSE g.location END AS location,
+    CASE WHEN regexp_full_match(n.ip, '[ \\t\\n\\r\\f\\x0B]*') THEN NULL WHEN g.ip_start IS NULL THEN '未知地区' ELSE g.area END AS area,
+    CASE WHEN regexp_full_match(n.ip, '[ \\t\\n\\r\\f\\x0B]*') THEN NULL WHEN g.ip_start IS NULL THEN '未知国家' ELSE g.country END AS country,
+    CASE WHEN regexp_full_match(n.ip, '[ \\t\\n\\r\\f\\x0B]*') THEN NULL WHEN g.ip_start IS NULL THEN 'unknown' ELSE g.province END AS province,
+    CASE WHEN regexp_full_match(n.ip, '[ \\t\\n\\r\\f\\x0B]*') THEN NULL WHEN g.ip_start IS NULL THEN 'unknown' ELSE g.city END AS city
+  FROM numbered n LEFT JOIN regions g ON n.ipnum BETWEEN g.ip_start AND g.ip_end
+), agents AS (SELECT DISTINCT ua FROM kept
+), agent_hits AS (
+  SELECT a.ua, r.kind, r.priority, r.name,
+         coalesce(r.version, regexp_extract(a.ua, r.pattern, 1)) AS version
+  FROM agents a JOIN ua_rules r ON a.ua NOT IN ('', '-') AND regexp_matches(a.ua, r.pattern)
+), agent_classes AS (
+  SELECT a.ua,
+    coalesce((SELECT arg_min(name, priority) FROM agent_hits h WHERE h.ua = a.ua AND h.kind = 'browser'), 'unknown') AS browsername,
+    coalesce((SELECT arg_min(version, priority) FROM agent_hits h WHERE h.ua = a.ua AND h.kind = 'browser'), 'unknown') AS browserversion,
+    coalesce((SELECT arg_min(name, priority) FROM agent_hits h WHERE h.ua = a.ua AND h.kind = 'os'), 'unknown') AS osname,
+    coalesce((SELECT arg_min(version, priority) FROM agent_hits h WHERE h.ua = a.ua AND h.kind = 'os'), 'unknown') AS osversion
+  FROM agents a
+)
+"""
+
+IP_GEO_JOIN_SQL = ENRICHED_LINES_SQL + """
+SELECT day, file, ip, location, area, country, province, city, line_no FROM geo_lines
+"""
+
+UA_ENRICH_SQL = ENRICHED_LINES_SQL + """
+SELECT ua, browsername, browserversion, osname, osversion FROM agent_classes
+"""
+
+GEO_MISS_REPORT_SQL = ENRICHED_LINES_SQL + """
+SELECT day, ip, count(*) AS lines FROM geo_lines
+WHERE location = '未知国家' GROUP BY day, ip
+"""
+
+UNKNOWN_AGENT_REPORT_SQL = ENRICHED_LINES_SQL + """
+SELECT k.ua, count(*) AS lines, count(DISTINCT k.day) AS days
+FROM kept k JOIN agent_classes c USING (ua) WHERE c.browsername = 'unknown' GROUP BY k.ua
+"""
+
+IP_ADDRESS_LABEL_SQL = ENRICHED_LINES_SQL + """
+SELECT DISTINCT ip, trim(concat_ws(' ', CASE WHEN location = ' CZ88.NET' THEN '' ELSE location END,
+                                      CASE WHEN area = ' CZ88.NET' THEN '' ELSE area END), ' ') AS address
+FROM geo_lines WHERE NOT regexp_full_match(ip, '[ \\t\\n\\r\\f\\x0B]*')
+"""

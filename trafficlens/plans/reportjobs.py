@@ -17,7 +17,7 @@ from trafficlens.operators.reports import (
     count_by, is_crawler, referer_host, safe_divide, top_k, top_k_per_group,
 )
 from trafficlens.operators.sessions import DEFAULT_GAP_SECONDS, sessions
-from trafficlens.plans.logjobs import PARSED_LINES_SQL, _kept, _lines, _ranges, all_visits, daily_log_etl
+from trafficlens.plans.logjobs import ENRICHED_LINES_SQL, PARSED_LINES_SQL, _kept, _lines, _ranges, all_visits, daily_log_etl
 
 # ---------------------------------------------------------------------------
 # Visit reports
@@ -310,3 +310,91 @@ SELECT day, count(*) AS lines, count(*) FILTER (WHERE own < day) AS earlier_line
        count(*) FILTER (WHERE own > day) AS later_lines
 FROM m GROUP BY day
 """
+
+# Reference SQL (DuckDB dialect): the visit rows of every day (dedup, place,
+# agent and minute; the row key is not needed by these reports), on top of the
+# independent parser and lookups of the log jobs.
+VISIT_ROWS_SQL = ENRICHED_LINES_SQL + """
+, best AS (
+  SELECT day, referer, url, ip, ua,
+         arg_max(struct_pack(ts := ts, method := method, protocal := protocal, status := status,
+                             bytessent := bytessent),
+                 struct_pack(ts := ts, status := status, bytessent := bytessent, method := method,
+                             protocal := protocal, time := time)) AS s
+  FROM kept GROUP BY day, referer, url, ip, ua
+), ip_geo AS (
+  SELECT DISTINCT ip, country, province, city FROM geo_lines
+), visits AS (
+  SELECT b.day, b.referer, b.url, b.ip, s.method AS method, s.status AS status, s.bytessent AS bytessent,
+         g.country, g.province, g.city, c.browsername, c.browserversion, c.osname, c.osversion,
+         strftime(timezone('Asia/Shanghai', s.ts), '%Y%m%d%H%M') AS formattime
+  FROM best b LEFT JOIN ip_geo g ON b.ip IS NOT DISTINCT FROM g.ip LEFT JOIN agent_classes c ON b.ua = c.ua
+)
+"""
+
+VISITS_BY_REGION_SQL = VISIT_ROWS_SQL + "SELECT day, country, province, count(*) AS ct FROM visits GROUP BY ALL"
+VISITS_BY_BROWSER_SQL = VISIT_ROWS_SQL + "SELECT day, browsername, count(*) AS ct FROM visits GROUP BY ALL"
+BROWSER_STAT_ROWS_SQL = VISIT_ROWS_SQL + """
+SELECT day, browsername AS browser, CAST(count(*) AS INTEGER) AS cnt FROM visits GROUP BY day, browsername
+"""
+VISITS_BY_OS_SQL = VISIT_ROWS_SQL + "SELECT day, osname, osversion, count(*) AS ct FROM visits GROUP BY ALL"
+VISITS_BY_HOUR_SQL = VISIT_ROWS_SQL + "SELECT substr(formattime, 1, 10) AS hour, count(*) AS ct FROM visits GROUP BY ALL"
+TOP_REGIONS_SQL = VISIT_ROWS_SQL + """
+, c AS (SELECT country, province, count(*) AS ct FROM visits GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY ct DESC, country, province) AS INTEGER) AS rank, country, province, ct
+FROM c ORDER BY ct DESC, country, province LIMIT 10
+"""
+TOP_BROWSERS_SQL = VISIT_ROWS_SQL + """
+, c AS (SELECT browsername, count(*) AS ct FROM visits GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY ct DESC, browsername) AS INTEGER) AS rank, browsername, ct
+FROM c ORDER BY ct DESC, browsername LIMIT 10
+"""
+REGION_BROWSER_CROSSTAB_SQL = VISIT_ROWS_SQL + """
+, c AS (SELECT day, country, province, browsername, count(*) AS ct FROM visits GROUP BY ALL)
+SELECT day, country, province, browsername, ct,
+       ct / sum(ct) OVER (PARTITION BY day, country, province) AS share
+FROM c
+"""
+TOP_URLS_BY_DAY_SQL = VISIT_ROWS_SQL + """
+, c AS (SELECT day, url, count(*) AS ct FROM visits GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY ct DESC, url) AS INTEGER) AS rank FROM c)
+SELECT day, rank, url, ct FROM r WHERE rank <= 10
+"""
+CRAWLER_SHARE_BY_DAY_SQL = VISIT_ROWS_SQL + """
+SELECT day, count(*) AS visits,
+       count(*) FILTER (WHERE contains(lower(browsername), 'spider') OR contains(lower(browsername), 'bot')) AS crawler_visits,
+       count(*) FILTER (WHERE contains(lower(browsername), 'spider') OR contains(lower(browsername), 'bot'))
+         / count(*) AS share
+FROM visits GROUP BY day
+"""
+REFERER_HOST_COUNTS_SQL = VISIT_ROWS_SQL + """
+SELECT day,
+       CASE WHEN referer <> '-' AND contains(referer, '://')
+            THEN lower(regexp_extract(referer, '://([^/?]*)', 1)) ELSE 'direct' END AS host,
+       count(*) AS ct
+FROM visits GROUP BY ALL
+"""
+REGION_DAILY_TREND_SQL = VISIT_ROWS_SQL + """
+, c AS (SELECT country, province, day, count(*) AS ct FROM visits GROUP BY ALL),
+d AS (SELECT DISTINCT day FROM c)
+SELECT c.country, c.province, c.day, c.ct,
+       CASE WHEN d.day IS NOT NULL THEN coalesce(p.ct, 0) END AS prev_ct,
+       c.ct - CASE WHEN d.day IS NOT NULL THEN coalesce(p.ct, 0) END AS change
+FROM c
+LEFT JOIN c p ON p.country IS NOT DISTINCT FROM c.country AND p.province IS NOT DISTINCT FROM c.province
+  AND p.day = strftime(strptime(c.day, '%Y%m%d') - INTERVAL 1 DAY, '%Y%m%d')
+LEFT JOIN d ON d.day = strftime(strptime(c.day, '%Y%m%d') - INTERVAL 1 DAY, '%Y%m%d')
+"""
+BYTES_BY_REGION_SQL = ENRICHED_LINES_SQL + """
+SELECT day, country, province, count(*) AS lines,
+       CAST(coalesce(sum(CASE WHEN regexp_full_match(bytessent, '[0-9]+') THEN TRY_CAST(bytessent AS BIGINT) END), 0) AS BIGINT) AS bytes
+FROM geo_lines GROUP BY ALL
+"""
+REGION_REPORT_SQL_ON_FIRST_DAY = VISIT_ROWS_SQL + """
+, c AS (SELECT country, province, count(*) AS ct FROM visits WHERE day = (SELECT min(day) FROM access_lines) GROUP BY ALL)
+SELECT country, province, ct, CAST(row_number() OVER (ORDER BY ct DESC, country, province) AS INTEGER) AS rank FROM c
+"""
+BROWSER_REPORT_SQL_ON_FIRST_DAY = VISIT_ROWS_SQL + """
+, c AS (SELECT browsername, count(*) AS ct FROM visits WHERE day = (SELECT min(day) FROM access_lines) GROUP BY ALL)
+SELECT browsername, ct, CAST(row_number() OVER (ORDER BY ct DESC, browsername) AS INTEGER) AS rank FROM c
+"""
