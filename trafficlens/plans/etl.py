@@ -62,11 +62,13 @@ def run_etl(
     tables: VisitTables,
     zone: str = DEFAULT_ZONE,
     check_lookups: bool = True,
+    quarantine: bool = True,
 ) -> None:
     """Build visits from ``lines`` (day, file, line_no, value) and replace their days.
 
     The range and rule tables are checked first; any problem stops the job
-    before anything is written.
+    before anything is written.  ``quarantine=False`` skips writing rejected
+    lines (one pass over the raw lines less) when only the visits are wanted.
     """
     if check_lookups:
         require_valid_ranges(ranges)
@@ -74,8 +76,9 @@ def run_etl(
     stage = run_folder(spark, "etl-stage")
 
     parsed = logs.parse(lines)
-    rejected = parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "value", "reason", "day")
-    overwrite_days(rejected, tables.quarantine)
+    if quarantine:
+        rejected = parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "value", "reason", "day")
+        overwrite_days(rejected, tables.quarantine)
 
     kept = parsed.where(F.col("reason").isNull()).select(
         "day", "ip", "time", "method", "url", "protocal", "status", "bytessent", "referer", "ua", "ts"

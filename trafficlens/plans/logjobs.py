@@ -253,8 +253,16 @@ def log_backfill_all_days(
 
 
 def all_visits(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """The backfilled visit table of every day (written, then read back)."""
-    return log_backfill_all_days(spark, tables_dir, zone)
+    """The backfilled visit table of every day (written, then read back), for reports.
+
+    Reports need only the visits, so rejected lines are not written here.
+    """
+    tables = VisitTables.beside(run_folder(spark, "visits"))
+    run_etl(
+        spark, _lines(spark, tables_dir), _ranges(spark, tables_dir), _rules(spark, tables_dir), tables, zone,
+        quarantine=False,
+    )
+    return read_visits(spark, tables.visits).select(*VISIT_COLUMNS)
 
 
 DEFAULT_SCAN_COLUMNS = ("country", "province", "browsername")
