@@ -71,22 +71,29 @@ def start_batch_metrics(
     return _trigger(writer, trigger, available_now).start()
 
 
-def running_totals(stream: DataFrame, dedup: bool = False) -> DataFrame:
+def running_totals(stream: DataFrame, dedup: bool = False, redelivery_window: str | None = None) -> DataFrame:
     """Streaming aggregate of paid orders and revenue per order day.
 
     With ``dedup``, each order id counts once across all batches (a message
-    without an order id counts on its own); the seen ids live in the state store.
+    without an order id counts on its own); the seen ids live in the state
+    store.  By default they are kept for good, which is exact whenever a copy
+    arrives; with ``redelivery_window`` (say "2 days" of broker time) ids are
+    released once no copy can still arrive, bounding the state.
     """
     kept = ops.with_measures(ops.kept_orders(stream))
     if dedup:
         key = F.coalesce(F.col("orderid"), F.concat_ws(":", "topic", "partition", "offset"))
-        kept = kept.withColumn("_order_key", key).dropDuplicates(["_order_key"])
+        kept = kept.withColumn("_order_key", key)
+        if redelivery_window is None:
+            kept = kept.dropDuplicates(["_order_key"])
+        else:
+            kept = kept.withWatermark("ts", redelivery_window).dropDuplicatesWithinWatermark(["_order_key"])
     return ops.paid_totals(kept, "day")
 
 
 def start_running_totals(
     stream: DataFrame, out: str, checkpoint: str, dedup: bool = False,
-    trigger: str | None = None, available_now: bool = False,
+    trigger: str | None = None, available_now: bool = False, redelivery_window: str | None = None,
 ) -> StreamingQuery:
     """Running per-day totals; each batch upserts the days it changed into ``out``.
 
@@ -97,7 +104,7 @@ def start_running_totals(
     def upsert(updated: DataFrame, batch_id: int) -> None:
         _write_partition(updated, out, "day")
 
-    agg = running_totals(stream, dedup=dedup)
+    agg = running_totals(stream, dedup=dedup, redelivery_window=redelivery_window)
     writer = agg.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger, available_now).start()
 
