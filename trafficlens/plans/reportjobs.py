@@ -398,3 +398,31 @@ BROWSER_REPORT_SQL_ON_FIRST_DAY = VISIT_ROWS_SQL + """
 , c AS (SELECT browsername, count(*) AS ct FROM visits WHERE day = (SELECT min(day) FROM access_lines) GROUP BY ALL)
 SELECT browsername, ct, CAST(row_number() OVER (ORDER BY ct DESC, browsername) AS INTEGER) AS rank FROM c
 """
+
+
+def error_rate_by_hour(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Requests per local hour with client (4xx) and server (5xx) errors and the error share.
+
+    Counts every kept request by its own time; watching the 5xx share per hour
+    shows backend failures that visit counts hide.
+    """
+    kept = logs.with_minute(spark, _kept(spark, tables_dir), zone)
+    out = kept.groupBy(F.substring("formattime", 1, 10).alias("hour")).agg(
+        F.count("*").alias("requests"),
+        F.count_if(F.col("status").startswith("4")).alias("client_errors"),
+        F.count_if(F.col("status").startswith("5")).alias("server_errors"),
+    )
+    return out.withColumn(
+        "error_share", (F.col("client_errors") + F.col("server_errors")) / F.col("requests")
+    )
+
+
+ERROR_RATE_BY_HOUR_SQL = PARSED_LINES_SQL + """
+, h AS (SELECT substr(strftime(timezone('Asia/Shanghai', ts), '%Y%m%d%H%M'), 1, 10) AS hour, status FROM kept)
+SELECT hour, count(*) AS requests,
+       count(*) FILTER (WHERE starts_with(status, '4')) AS client_errors,
+       count(*) FILTER (WHERE starts_with(status, '5')) AS server_errors,
+       (count(*) FILTER (WHERE starts_with(status, '4')) + count(*) FILTER (WHERE starts_with(status, '5')))
+         / count(*) AS error_share
+FROM h GROUP BY hour
+"""
