@@ -13,6 +13,7 @@ Plan per run:
    and shuffle-joined otherwise (adaptive execution splits skewed keys).
 4. Join, add the minute and the row key, and replace exactly the days written
    (dynamic partition overwrite).  A failed run leaves the old partitions.
+   The staging folder, made by this run, is then removed.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from trafficlens.operators import logs
 from trafficlens.operators.agents import load_rules
 from trafficlens.operators.geo import require_valid_ranges
 from trafficlens.operators.visits import client_dimension, dedup_visits, enrich, finish_visits
-from trafficlens.session import run_folder
+from trafficlens.session import remove_run_folder, run_folder
 from trafficlens.sources.tables import QUARANTINE, VISITS
 
 
@@ -92,6 +93,8 @@ def run_etl(
     clients = spark.read.parquet(f"{stage}/clients")
 
     overwrite_days(finish_visits(spark, enrich(visits, clients), zone), tables.visits)
+    # The staged visits and client table were made by this run; the visit table now holds the result.
+    remove_run_folder(spark, stage)
 
 
 def read_visits(spark: SparkSession, path: str, day: str | None = None, columns=None) -> DataFrame:

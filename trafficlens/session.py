@@ -30,3 +30,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/trafficlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created under the checkpoint root (never anything else)."""
+    root = f"{checkpoint_root(spark)}/trafficlens/"
+    if not path.startswith(root):
+        raise ValueError(f"not a run folder of this library: {path}")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
