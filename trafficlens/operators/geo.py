@@ -54,31 +54,6 @@ def _range_markers(ranges: DataFrame, payload: list[str]) -> DataFrame:
     )
 
 
-def locate_numbers(points: DataFrame, ranges: DataFrame, payload: list[str]) -> DataFrame:
-    """For distinct addresses ``points(ipnum)``, the range containing each, or nulls.
-
-    Returns ``ipnum`` and a struct column ``rng`` (ip_start, ip_end, *payload),
-    null on a miss.  ``ranges`` must be disjoint (see ``range_problems``).
-    """
-    pts = points.select(
-        bucket16(F.col("ipnum")).alias("bucket"),
-        F.col("ipnum").alias("pos"),
-        F.lit(1).alias("kind"),
-        F.lit(None).cast(_range_markers(ranges, payload).schema["rng"].dataType).alias("rng"),
-    )
-    both = _range_markers(ranges, payload).unionByName(pts)
-    w = (
-        Window.partitionBy("bucket")
-        .orderBy("pos", "kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    found = both.withColumn("cand", F.last("rng", ignorenulls=True).over(w)).where(F.col("kind") == 1)
-    return found.select(
-        F.col("pos").alias("ipnum"),
-        F.when(F.col("cand.ip_end") >= F.col("pos"), F.col("cand")).alias("rng"),
-    )
-
-
 def address_geo(ips: DataFrame, ranges: DataFrame) -> DataFrame:
     """For distinct address texts ``ips(ip)``: location, area, country, province, city.
 

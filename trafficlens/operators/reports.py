@@ -29,16 +29,6 @@ def top_k_per_group(counts: DataFrame, group: list[str], k: int, order: list) ->
     return counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
-def rank_all(counts: DataFrame, order: list) -> DataFrame:
-    """Every row with its 1-based position in ``order``.
-
-    A global position needs one ordered pass; the input is a grouped report
-    (one row per group), so it is small next to the visits it summarises.
-    """
-    w = Window.orderBy(*order)
-    return counts.withColumn("rank", F.row_number().over(w).cast("int"))
-
-
 def is_crawler(browser) -> "F.Column":
     """A crawler family name contains 'spider' or 'bot', ignoring case."""
     lowered = F.lower(browser)

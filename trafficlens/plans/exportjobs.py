@@ -19,21 +19,44 @@ def _day_rows(spark, tables_dir, day, tables=None):
     return browser_rows(read_visits(spark, tables.visits, day=day))
 
 
-def browser_stat_export(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
-    """Append one day's browser counts to a copy of the export table; returns the rows appended."""
+def browser_stat_export(
+    spark: SparkSession, tables_dir: str, day: str | None = None, jdbc: export.JdbcTarget | None = None
+) -> DataFrame:
+    """Append one day's browser counts to the export table; returns the rows appended.
+
+    With ``jdbc`` the rows go to the relational table; without it, to a copy of
+    the browser_stat table in a new Parquet folder.
+    """
     day = day or first_day(_lines(spark, tables_dir))
-    target = run_folder(spark, "browser-stat")
-    read_table(spark, tables_dir, "browser_stat").write.parquet(target)
     rows = _day_rows(spark, tables_dir, day)
-    export.append_folder(rows, target)
+    if jdbc is not None:
+        export.append_jdbc(rows, jdbc.url, jdbc.table, jdbc.properties)
+    else:
+        target = run_folder(spark, "browser-stat")
+        read_table(spark, tables_dir, "browser_stat").write.parquet(target)
+        export.append_folder(rows, target)
     return export.export_rows(rows)
 
 
-def browser_stat_replace_day(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
-    """The export table after replacing one day's rows with fresh counts."""
+def browser_stat_replace_day(
+    spark: SparkSession, tables_dir: str, day: str | None = None, jdbc: export.JdbcTarget | None = None
+) -> DataFrame:
+    """The export table after replacing one day's rows with fresh counts.
+
+    With ``jdbc`` the day is replaced in the relational table in one
+    transaction and the table is read back; without it, a new Parquet copy of
+    browser_stat is written with the day replaced.
+    """
     day = day or first_day(_lines(spark, tables_dir))
+    rows = _day_rows(spark, tables_dir, day)
+    if jdbc is not None:
+        export.replace_day_jdbc(
+            rows, day, jdbc.url, jdbc.table, jdbc.properties, jdbc.connect,
+            quote=jdbc.quote, placeholder=jdbc.placeholder,
+        )
+        return spark.read.jdbc(jdbc.url, jdbc.table, properties=jdbc.properties)
     current = read_table(spark, tables_dir, "browser_stat")
-    return export.replace_day_folder(spark, current, _day_rows(spark, tables_dir, day), day, run_folder(spark, "browser-stat"))
+    return export.replace_day_folder(spark, current, rows, day, run_folder(spark, "browser-stat"))
 
 
 def daily_batch_run(spark: SparkSession, tables_dir: str, day: str | None = None, k: int = 10) -> DataFrame:

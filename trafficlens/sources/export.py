@@ -13,6 +13,7 @@ Two back ends share the same semantics:
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,18 @@ from trafficlens.sources.tables import BROWSER_STAT
 MAX_BROWSER = 100  # the export column holds at most this many characters
 
 
+@dataclass(frozen=True)
+class JdbcTarget:
+    """A relational export table: JDBC url, table name, connection properties and a DB-API connector."""
+
+    url: str
+    table: str
+    properties: dict[str, str]
+    connect: Callable[[], object]
+    quote: str = '"'  # identifier quote of the database (a backtick for MySQL)
+    placeholder: str = "?"  # parameter marker of the DB-API driver ("%s" for most MySQL drivers)
+
+
 def export_rows(rows: DataFrame) -> DataFrame:
     """Shape counts as export rows: browser cut to the column width, cnt a 32-bit integer."""
     return rows.select(
@@ -40,7 +53,7 @@ def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict[str, str
 
 def replace_day_jdbc(
     rows: DataFrame, day: str, url: str, table: str, properties: dict[str, str],
-    connect: Callable[[], object], staging_table: str | None = None,
+    connect: Callable[[], object], staging_table: str | None = None, quote: str = '"', placeholder: str = "?",
 ) -> None:
     """Replace one day's rows in one transaction; other days are untouched.
 
@@ -53,8 +66,12 @@ def replace_day_jdbc(
     conn = connect()
     try:
         cur = conn.cursor()
-        cur.execute(f'DELETE FROM {table} WHERE "day" = ?', (day,))
-        cur.execute(f'INSERT INTO {table} ("day", "browser", "cnt") SELECT "day", "browser", "cnt" FROM {staging}')
+        day_col, browser_col, cnt_col = (f"{quote}{c}{quote}" for c in ("day", "browser", "cnt"))
+        cur.execute(f"DELETE FROM {table} WHERE {day_col} = {placeholder}", (day,))
+        cur.execute(
+            f"INSERT INTO {table} ({day_col}, {browser_col}, {cnt_col}) "
+            f"SELECT {day_col}, {browser_col}, {cnt_col} FROM {staging}"
+        )
         conn.commit()
     except Exception:
         conn.rollback()
