@@ -275,7 +275,8 @@ def visit_scan(
     tables = VisitTables.beside(run_folder(spark, "visits"))
     lines = _lines(spark, tables_dir)
     day = day or first_day(lines)
-    run_etl(spark, lines, _ranges(spark, tables_dir), _rules(spark, tables_dir), tables)
+    # Only the scanned day's partition is read, so only that day needs building.
+    run_etl(spark, day_lines(lines, day), _ranges(spark, tables_dir), _rules(spark, tables_dir), tables)
     return read_visits(spark, tables.visits, day=day, columns=list(columns))
 
 
