@@ -10,7 +10,7 @@ from trafficlens.operators import keyed
 from trafficlens.operators.ordering import number_rows
 from trafficlens.operators.visits import CELL_QUALIFIERS
 from trafficlens.plans.etl import overwrite_days
-from trafficlens.plans.logjobs import first_day, visit_dedup_by_rowkey, _lines
+from trafficlens.plans.logjobs import ROWKEY_ROWS_SQL, first_day, visit_dedup_by_rowkey, _lines
 from trafficlens.session import run_folder
 from trafficlens.sources.tables import CELLS, read_table
 
@@ -198,3 +198,21 @@ SELECT rowkey, family, qualifier, arg_max(value, version) AS value, max(version)
 FROM visit_cells WHERE regexp_matches(rowkey, '_4[0-9]{9}$')
 GROUP BY rowkey, family, qualifier
 """
+
+# Reference SQL (DuckDB dialect): visit rows as cells, over the independent
+# pipeline of the log jobs.
+CELL_UNPIVOT_SQL = ROWKEY_ROWS_SQL + """
+SELECT rowkey, 'o' AS family, qualifier, value
+FROM (UNPIVOT (SELECT rowkey, """ + ", ".join(CELL_QUALIFIERS) + """ FROM rowkey_rows)
+      ON """ + ", ".join(CELL_QUALIFIERS) + """ INTO NAME qualifier VALUE value)
+"""
+
+BULK_SORTED_VISIT_LOAD_SQL = ROWKEY_ROWS_SQL + """
+, cells AS (
+  SELECT rowkey, 'o' AS family, qualifier, value
+  FROM (UNPIVOT (SELECT rowkey, """ + ", ".join(CELL_QUALIFIERS) + """ FROM rowkey_rows
+                 WHERE day = (SELECT min(day) FROM access_lines))
+        ON """ + ", ".join(CELL_QUALIFIERS) + """ INTO NAME qualifier VALUE value)
+)
+SELECT row_number() OVER (ORDER BY rowkey, qualifier) AS seq, rowkey, family, qualifier, value FROM cells
+"""

@@ -299,8 +299,8 @@ FROM ip_ranges WHERE contains(location, '北京') OR contains(area, '北京')
 # to cross-check the jobs.  PARSED_LINES_SQL is a common table expression
 # prefix defining ``parsed`` (every line, its fields, instant and reason) and
 # ``kept`` (lines that parse).
-PARSED_LINES_SQL = r"""
-WITH s AS (
+PARSED_LINES_CTES = r"""
+s AS (
   SELECT day, file, line_no, value, string_split(value, '"') AS q FROM access_lines
 ), w AS (
   SELECT *, string_split(q[1], ' ') AS q0, string_split(q[2], ' ') AS q1,
@@ -328,6 +328,7 @@ WITH s AS (
   SELECT * FROM reasoned WHERE reason IS NULL
 )
 """
+PARSED_LINES_SQL = "WITH " + PARSED_LINES_CTES
 
 LOG_PARSE_SQL = PARSED_LINES_SQL + """
 SELECT day, file, ip, time, method, url, protocal, status, bytessent, referer, ua, line_no FROM kept
@@ -388,8 +389,8 @@ REGION_NORMALIZE_SQL = "SELECT ip_start, location, country, province, city FROM
 # Reference SQL (DuckDB dialect): kept lines with the place of their address
 # (``geo_lines``) and agent classes of their agents (``agent_classes``), on top
 # of PARSED_LINES_SQL.
-ENRICHED_LINES_SQL = PARSED_LINES_SQL + """
-, regions AS (""" + REGION_RULES_SQL + """
+ENRICH_CTES = """
+regions AS (""" + REGION_RULES_SQL + """
 ), numbered AS (
   SELECT *,
     CASE WHEN regexp_full_match(ip, '[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}')
@@ -419,6 +420,7 @@ ENRICHED_LINES_SQL = PARSED_LINES_SQL + """
   FROM agents a
 )
 """
+ENRICHED_LINES_SQL = PARSED_LINES_SQL + ", " + ENRICH_CTES
 
 IP_GEO_JOIN_SQL = ENRICHED_LINES_SQL + """
 SELECT day, file, ip, location, area, country, province, city, line_no FROM geo_lines
@@ -443,3 +445,90 @@ SELECT DISTINCT ip, trim(concat_ws(' ', CASE WHEN location = ' CZ88.NET' THEN ''
                                       CASE WHEN area = ' CZ88.NET' THEN '' ELSE area END), ' ') AS address
 FROM geo_lines WHERE NOT regexp_full_match(ip, '[ \\t\\n\\r\\f\\x0B]*')
 """
+
+
+# Reference SQL (DuckDB dialect) for CRC-32 row keys.  DuckDB has no CRC-32, so
+# the 256-entry table of the reflected IEEE polynomial 0xEDB88320 is built by
+# eight shift-and-xor steps, and a key folds the UTF-8 bytes of
+# referer + url + ip + ua through it.
+CRC_TABLE_CTES = ",\n".join(
+    ["crc_b0 AS (SELECT i, CAST(i AS BIGINT) AS a FROM range(256) t(i))"]
+    + [f"crc_b{k} AS (SELECT i, xor(a >> 1, (a & 1) * 3988292384) AS a FROM crc_b{k - 1})" for k in range(1, 9)]
+    + ["crc_table AS (SELECT list(a ORDER BY i) AS tab FROM crc_b8)"]
+)
+
+
+def _crc_sql(text: str) -> str:
+    """CRC-32 of a text expression (its UTF-8 bytes) as an unsigned BIGINT, given ``tab`` in scope."""
+    data = f"({text})"
+    bytes_ = f"list_transform(range(strlen({data})), lambda k: CAST(('0x' || substr(hex({data}), 2 * k + 1, 2)) AS BIGINT))"
+    return (
+        f"xor(list_reduce(list_prepend(CAST(4294967295 AS BIGINT), {bytes_}), "
+        f"lambda a, b: xor(tab[(xor(a, b) & 255) + 1], a >> 8)), 4294967295)"
+    )
+
+
+def _rowkey_sql(alias: str = "") -> str:
+    """``day_<crc>`` of a row's referer, url, ip and ua, columns qualified by ``alias`` if given."""
+    p = f"{alias}." if alias else ""
+    text = f"coalesce({p}referer, '') || coalesce({p}url, '') || coalesce({p}ip, '') || coalesce({p}ua, '')"
+    return f"{p}day || '_' || CAST({_crc_sql(text)} AS VARCHAR)"
+
+
+ROWKEY_SQL_EXPR = _rowkey_sql()
+
+# Kept lines with their row keys (``keyed``), and the lookups of ENRICH_CTES.
+KEYED_LINES_SQL = "WITH " + CRC_TABLE_CTES + ",\n" + PARSED_LINES_CTES + ", " + ENRICH_CTES + """
+, keyed AS (SELECT kept.*, """ + ROWKEY_SQL_EXPR + """ AS rowkey FROM kept, crc_table)
+, ip_geo AS (SELECT DISTINCT ip, country, province, city FROM geo_lines)
+"""
+
+VISIT_KEY_SQL = KEYED_LINES_SQL + "SELECT day, file, line_no, rowkey FROM keyed"
+
+ROWKEY_COLLISIONS_SQL = KEYED_LINES_SQL + """
+SELECT day, rowkey, count(DISTINCT (referer, url, ip, ua)) AS identities, count(*) AS lines
+FROM keyed GROUP BY day, rowkey HAVING count(DISTINCT (referer, url, ip, ua)) >= 2
+"""
+
+# Full visit rows of every day, deduplicated by identity (``visit_rows``).
+VISIT_ROWS_WITH_KEYS_SQL = KEYED_LINES_SQL + """
+, best AS (
+  SELECT day, referer, url, ip, ua,
+         arg_max(struct_pack(ts := ts, method := method, protocal := protocal, status := status,
+                             bytessent := bytessent),
+                 struct_pack(ts := ts, status := status, bytessent := bytessent, method := method,
+                             protocal := protocal, time := time)) AS s
+  FROM kept GROUP BY day, referer, url, ip, ua
+), visit_rows AS (
+  SELECT """ + _rowkey_sql("b") + """ AS rowkey,
+         b.ip, g.country, g.province, g.city, s.method AS method, b.url, s.protocal AS protocal, s.status AS status,
+         s.bytessent AS bytessent, b.referer, c.browsername, c.browserversion, c.osname, c.osversion,
+         strftime(timezone('Asia/Shanghai', s.ts), '%Y%m%d%H%M') AS formattime, b.day
+  FROM best b LEFT JOIN ip_geo g ON b.ip IS NOT DISTINCT FROM g.ip LEFT JOIN agent_classes c ON b.ua = c.ua, crc_table
+)
+"""
+
+LOG_BACKFILL_ALL_DAYS_SQL = VISIT_ROWS_WITH_KEYS_SQL + "SELECT * FROM visit_rows"
+
+DAILY_LOG_ETL_SQL = VISIT_ROWS_WITH_KEYS_SQL + "SELECT * FROM visit_rows WHERE day = (SELECT min(day) FROM access_lines)"
+
+# Visits deduplicated by row key alone (``rowkey_rows``).
+ROWKEY_ROWS_SQL = KEYED_LINES_SQL + """
+, best AS (
+  SELECT rowkey,
+         arg_max(struct_pack(ts := ts, method := method, protocal := protocal, status := status,
+                             bytessent := bytessent, url := url, referer := referer, ip := ip, ua := ua, day := day),
+                 struct_pack(ts := ts, status := status, bytessent := bytessent, method := method,
+                             protocal := protocal, url := url, referer := referer, ip := ip, ua := ua,
+                             time := time)) AS s
+  FROM keyed GROUP BY rowkey
+), rowkey_rows AS (
+  SELECT b.rowkey, b.s.ip AS ip, g.country, g.province, g.city, b.s.method AS method, b.s.url AS url,
+         b.s.protocal AS protocal, b.s.status AS status, b.s.bytessent AS bytessent, b.s.referer AS referer,
+         c.browsername, c.browserversion, c.osname, c.osversion,
+         strftime(timezone('Asia/Shanghai', b.s.ts), '%Y%m%d%H%M') AS formattime, split_part(b.rowkey, '_', 1) AS day
+  FROM best b LEFT JOIN ip_geo g ON b.s.ip IS NOT DISTINCT FROM g.ip LEFT JOIN agent_classes c ON b.s.ua = c.ua
+)
+"""
+
+VISIT_DEDUP_BY_ROWKEY_SQL = ROWKEY_ROWS_SQL + "SELECT * FROM rowkey_rows"
