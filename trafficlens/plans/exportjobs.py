@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.plans.etl import VisitTables, read_visits, run_etl, day_lines
 from trafficlens.plans.logjobs import _lines, _ranges, _rules, first_day
-from trafficlens.plans.reportjobs import browser_rows, browser_stat_rows, day_reports
+from trafficlens.plans.reportjobs import VISIT_ROWS_SQL, browser_rows, browser_stat_rows, day_reports
 from trafficlens.session import run_folder
 from trafficlens.sources import export
 from trafficlens.sources.tables import read_table
@@ -83,3 +83,36 @@ def browser_stat_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = exported.join(recomputed, ["day", "browser"], "full_outer")
     differs = ~F.coalesce(F.col("exported") == F.col("recomputed"), F.lit(False))
     return both.where(differs).select("day", "browser", "exported", "recomputed")
+
+
+# Reference SQL (DuckDB dialect) for the export jobs, over the independent
+# visit pipeline of the report jobs (the earliest day is the default day).
+_FIRST_DAY_ROWS = VISIT_ROWS_SQL + """
+, fresh AS (
+  SELECT day, substr(browsername, 1, 100) AS browser, CAST(count(*) AS INTEGER) AS cnt FROM visits
+  WHERE day = (SELECT min(day) FROM access_lines) GROUP BY day, browsername
+)
+"""
+
+BROWSER_STAT_EXPORT_SQL = _FIRST_DAY_ROWS + "SELECT day, browser, cnt FROM fresh"
+
+BROWSER_STAT_REPLACE_DAY_SQL = _FIRST_DAY_ROWS + """
+SELECT day, browser, cnt FROM browser_stat WHERE day IS DISTINCT FROM (SELECT min(day) FROM access_lines)
+UNION ALL
+SELECT day, browser, cnt FROM fresh
+"""
+
+BROWSER_STAT_DIFF_SQL = VISIT_ROWS_SQL + """
+, log_days AS (SELECT DISTINCT day FROM access_lines),
+exported AS (
+  SELECT day, browser, CAST(coalesce(sum(cnt), 0) AS BIGINT) AS exported FROM browser_stat
+  WHERE day IN (SELECT day FROM log_days) GROUP BY day, browser
+),
+recomputed AS (
+  SELECT day, browsername AS browser, CAST(count(*) AS BIGINT) AS recomputed FROM visits
+  WHERE day IN (SELECT day FROM exported) GROUP BY day, browsername
+)
+SELECT coalesce(e.day, r.day) AS day, coalesce(e.browser, r.browser) AS browser, e.exported, r.recomputed
+FROM exported e FULL JOIN recomputed r ON e.day = r.day AND e.browser = r.browser
+WHERE e.exported IS DISTINCT FROM r.recomputed
+"""

@@ -216,3 +216,19 @@ BULK_SORTED_VISIT_LOAD_SQL = ROWKEY_ROWS_SQL + """
 )
 SELECT row_number() OVER (ORDER BY rowkey, qualifier) AS seq, rowkey, family, qualifier, value FROM cells
 """
+
+KEY_LOOKUP_SQL = """
+WITH cur AS (
+  SELECT rowkey, family, qualifier, arg_max(value, version) AS value, max(version) AS version
+  FROM visit_cells GROUP BY rowkey, family, qualifier
+)
+SELECT * FROM cur
+WHERE starts_with(rowkey, (SELECT min(split_part(rowkey, '_', 1)) FROM visit_cells) || '_')
+"""
+
+KEY_COLUMN_LOOKUP_SQL = """
+SELECT rowkey, family, qualifier, arg_max(value, version) AS value, max(version) AS version
+FROM visit_cells
+WHERE rowkey = (SELECT min(rowkey) FROM visit_cells) AND family = 'o' AND qualifier = 'url'
+GROUP BY rowkey, family, qualifier
+"""

@@ -532,3 +532,50 @@ ROWKEY_ROWS_SQL = KEYED_LINES_SQL + """
 """
 
 VISIT_DEDUP_BY_ROWKEY_SQL = ROWKEY_ROWS_SQL + "SELECT * FROM rowkey_rows"
+
+LOG_ENRICH_SQL = ENRICHED_LINES_SQL + """
+SELECT g.ip, g.country, g.province, g.city, g.time, g.method, g.url, g.protocal, g.status, g.bytessent,
+       g.referer, g.ua, c.browsername, c.browserversion, c.osname, c.osversion,
+       strftime(timezone('Asia/Shanghai', g.ts), '%Y%m%d%H%M') AS formattime, g.day, g.file, g.line_no
+FROM geo_lines g JOIN agent_classes c USING (ua)
+"""
+
+LOG_SELECT_SCHEMA_SQL = ENRICHED_LINES_SQL + """
+SELECT ip, TRY_CAST(status AS INTEGER) AS status, TRY_CAST(bytessent AS BIGINT) AS bytessent,
+       strftime(timezone('Asia/Shanghai', ts), '%Y%m%d%H%M') AS formattime
+FROM geo_lines
+"""
+
+VISIT_SCAN_SQL = VISIT_ROWS_WITH_KEYS_SQL + """
+SELECT country, province, browsername FROM visit_rows WHERE day = (SELECT min(day) FROM access_lines)
+"""
+
+IP_RANGE_COALESCE_SQL = """
+WITH r AS (
+  SELECT *, lag(ip_end) OVER (ORDER BY ip_start) AS prev_end,
+         lag(location) OVER (ORDER BY ip_start) AS prev_loc, lag(area) OVER (ORDER BY ip_start) AS prev_area
+  FROM ip_ranges
+), s AS (
+  SELECT *, sum(CASE WHEN prev_end IS NOT NULL AND prev_end + 1 = ip_start
+                          AND prev_loc IS NOT DISTINCT FROM location AND prev_area IS NOT DISTINCT FROM area
+                     THEN 0 ELSE 1 END) OVER (ORDER BY ip_start ROWS UNBOUNDED PRECEDING) AS run
+  FROM r
+)
+SELECT min(ip_start) AS ip_start, max(ip_end) AS ip_end, any_value(location) AS location,
+       any_value(area) AS area, count(*) AS ranges
+FROM s GROUP BY run
+"""
+
+IP_RANGE_VALIDATION_SQL = """
+SELECT ip_start, ip_end, 'inverted' AS problem, CAST(NULL AS BIGINT) AS other_start FROM ip_ranges WHERE ip_start > ip_end
+UNION ALL
+SELECT ip_start, ip_end, 'out_of_range', NULL FROM ip_ranges
+WHERE least(ip_start, ip_end) < 0 OR greatest(ip_start, ip_end) > 4294967295
+UNION ALL
+SELECT a.ip_start, a.ip_end, 'overlap', b.ip_start FROM ip_ranges a JOIN ip_ranges b
+  ON b.ip_start < a.ip_start AND b.ip_end >= a.ip_start AND b.ip_start <= b.ip_end AND a.ip_start <= a.ip_end
+"""
+
+LOG_SCAN_SQL = """
+SELECT value, day FROM access_lines WHERE day = (SELECT min(day) FROM access_lines)
+"""

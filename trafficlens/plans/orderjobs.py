@@ -235,3 +235,16 @@ DISTINCT_PAYERS_BY_DAY_SQL = DECODED_ORDERS_SQL + """
 SELECT day, count(DISTINCT userid) AS payers, count(*) AS paid_orders
 FROM measured WHERE paid = 1 GROUP BY day
 """
+
+TOP_COURSES_BY_DAY_SQL = DECODED_ORDERS_SQL + """
+, t AS (SELECT day, courseid, CAST(sum(paid_fee) AS BIGINT) AS revenue, CAST(sum(paid) AS BIGINT) AS paid_orders
+        FROM measured WHERE courseid IS NOT NULL GROUP BY day, courseid),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY revenue DESC, paid_orders DESC, courseid) AS INTEGER) AS rank FROM t)
+SELECT day, rank, courseid, revenue, paid_orders FROM r WHERE rank <= 10
+"""
+
+LATE_ORDER_REPORT_SQL = DECODED_ORDERS_SQL + """
+, a AS (SELECT day, strftime(timezone('Asia/Shanghai', ts), '%Y%m%d') AS arrival_day FROM decoded WHERE reason IS NULL)
+SELECT arrival_day, count(*) AS messages, count(*) FILTER (WHERE day < arrival_day) AS late_messages
+FROM a GROUP BY arrival_day
+"""

@@ -426,3 +426,30 @@ SELECT hour, count(*) AS requests,
          / count(*) AS error_share
 FROM h GROUP BY hour
 """
+
+DAILY_TRAFFIC_REPORT_SQL = VISIT_ROWS_SQL + """
+, d AS (SELECT * FROM visits WHERE day = (SELECT min(day) FROM access_lines)),
+rg AS (SELECT country, province, count(*) AS ct FROM d GROUP BY ALL),
+br AS (SELECT browsername, count(*) AS ct FROM d GROUP BY ALL)
+SELECT * FROM (
+  SELECT 'region' AS report, CAST(row_number() OVER (ORDER BY ct DESC, country, province) AS INTEGER) AS rank,
+         country AS name1, province AS name2, ct FROM rg
+) WHERE rank <= 10
+UNION ALL
+SELECT * FROM (
+  SELECT 'browser' AS report, CAST(row_number() OVER (ORDER BY ct DESC, browsername) AS INTEGER) AS rank,
+         browsername AS name1, CAST(NULL AS VARCHAR) AS name2, ct FROM br
+) WHERE rank <= 10
+"""
+
+APPROX_TOP_URLS_SQL = PARSED_LINES_SQL + """
+, url_counts AS (SELECT day, url, count(*) AS n FROM kept GROUP BY day, url),
+day_totals AS (SELECT day, sum(n) AS total FROM url_counts GROUP BY day)
+SELECT day, url, CAST(n AS DOUBLE) AS est_lines FROM url_counts JOIN day_totals USING (day) WHERE n >= 0.01 * total
+"""
+
+REFERER_NAVIGATION_EDGES_SQL = VISIT_ROWS_SQL + """
+SELECT split_part(substr(referer, length('https://www.course.example') + 1), '?', 1) AS src,
+       split_part(url, '?', 1) AS dst, count(*) AS weight
+FROM visits WHERE starts_with(referer, 'https://www.course.example') GROUP BY ALL
+"""
