@@ -54,18 +54,24 @@ def start_quarantine(
 
 
 def start_batch_metrics(
-    stream: DataFrame, out: str, checkpoint: str, trigger: str | None = None, available_now: bool = False
+    stream: DataFrame, out: str, checkpoint: str, trigger: str | None = None, available_now: bool = False,
+    show: bool = False,
 ) -> StreamingQuery:
     """Per micro-batch: paid orders and revenue per day of that batch alone.
 
     Rows are written under ``batch_id=<n>``; a replayed batch overwrites its own
-    partition, so each batch's rows land exactly once.
+    partition, so each batch's rows land exactly once.  With ``show`` each
+    batch's rows are also printed (one row per day, so the print is small).
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         measured = ops.with_measures(ops.kept_orders(batch))
         totals = ops.paid_totals(measured, "day").withColumn("batch_id", F.lit(batch_id).cast("long"))
         _write_partition(totals, out, "batch_id")
+        if show:
+            read_batch_metrics(batch.sparkSession, out).where(F.col("batch_id") == batch_id).orderBy("day").show(
+                truncate=False
+            )
 
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger, available_now).start()
