@@ -17,7 +17,9 @@ from trafficlens.operators.reports import (
     count_by, is_crawler, referer_host, safe_divide, top_k, top_k_per_group,
 )
 from trafficlens.operators.sessions import DEFAULT_GAP_SECONDS, sessions
-from trafficlens.plans.logjobs import ENRICHED_LINES_SQL, PARSED_LINES_SQL, _kept, _lines, _ranges, all_visits, daily_log_etl
+from trafficlens.plans.logjobs import (
+    ENRICHED_LINES_SQL, PARSED_LINES_SQL, _kept, _lines, _ranges, all_visits, daily_log_etl, first_day,
+)
 
 # ---------------------------------------------------------------------------
 # Visit reports
@@ -165,16 +167,22 @@ GROUP BY browsername
 """
 
 
+def _day_view(spark: SparkSession, tables_dir: str, day: str | None, report: str) -> str:
+    """Build the day's visits and register them as a view named for the report and day."""
+    day = day or first_day(_lines(spark, tables_dir))
+    view = f"{report}_visits_{day}"
+    daily_log_etl(spark, tables_dir, day).createOrReplaceTempView(view)
+    return view
+
+
 def region_report_sql(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
     """All regions of one day ranked by visits, in SQL over a registered view."""
-    daily_log_etl(spark, tables_dir, day).createOrReplaceTempView("day_visits")
-    return spark.sql(REGION_REPORT_SQL.format(view="day_visits"))
+    return spark.sql(REGION_REPORT_SQL.format(view=_day_view(spark, tables_dir, day, "region")))
 
 
 def browser_report_sql(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
     """All browsers of one day ranked by visits, in SQL over a registered view."""
-    daily_log_etl(spark, tables_dir, day).createOrReplaceTempView("day_browser_visits")
-    return spark.sql(BROWSER_REPORT_SQL.format(view="day_browser_visits"))
+    return spark.sql(BROWSER_REPORT_SQL.format(view=_day_view(spark, tables_dir, day, "browser")))
 
 
 # ---------------------------------------------------------------------------
