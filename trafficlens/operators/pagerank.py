@@ -4,14 +4,12 @@ Each iteration is one join of the current ranks with the out-edges and one
 aggregation by target page; the rank of pages without out-edges is spread
 evenly.  The ranks of every iteration are checkpointed to the shared
 checkpoint folder, which keeps the plan and lineage short and lets a lost
-executor cost one iteration at most.  The total change and the rank held by
-pages without out-edges are observed on that checkpoint, so an iteration is
-a single job.
+executor cost one iteration at most.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.session import checkpoint_root
@@ -32,27 +30,20 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     n = nodes.count()
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     dangling = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for i in range(max_iter):
+    for _ in range(max_iter):
         flow = ranks.join(links, ranks["page"] == links["src"]).groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("share")).alias("_in")
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.select("page", "dangling", F.col("rank").alias("_old")).join(
-            flow, F.col("page") == flow["dst"], "left"
-        ).select(
-            "page", "dangling", "_old",
+        new = nodes.join(flow, nodes["page"] == flow["dst"], "left").select(
+            "page", "dangling",
             (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
-        )
-        # The change and the dangling mass are observed on the checkpoint itself: one job per iteration.
-        step = Observation(f"pagerank_{i}")
-        new = new.observe(
-            step,
-            F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
-        ).checkpoint(eager=True)
-        ranks = new.select("page", "dangling", "rank")
-        metrics = step.get
-        dangling = metrics["dangling"]
-        if metrics["delta"] < tol:
+        ).checkpoint()
+        delta, dangling = new.join(ranks.select("page", F.col("rank").alias("_old")), "page").agg(
+            F.sum(F.abs(F.col("rank") - F.col("_old"))),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)),
+        ).first()
+        ranks = new
+        if delta < tol:
             break
     return ranks.select("page", "rank")
