@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trafficlens.llm import mixing, packing, tokencount
+from trafficlens.llm import mixing, packing, rules, tokencount, warc
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -31,3 +31,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document."""
     return tokencount.count_tokens(read(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of every document and whether the quality rules keep it."""
+    return rules.judged(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to web archives and read back."""
+    return warc.archived_pages(read(spark, tables_dir, "pages"))
