@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trafficlens.llm import mixing, packing, rules, tokencount, warc
+from trafficlens.llm import labelled, mixing, packing, quality, rules, tokencount, toxicity, warc
+
+TOXIC = 0.7  # score from which a document counts as toxic
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -41,3 +44,30 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pages written to web archives and read back."""
     return warc.archived_pages(read(spark, tables_dir, "pages"))
+
+
+def _learnable(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int) -> tuple[DataFrame, DataFrame]:
+    """Documents and labels as (doc, text) and (doc, label), labels only outside the held-out fold."""
+    known = labels.where(~labelled.in_fold(F.col("doc_id"), folds, held_out))
+    return docs.select(F.col("doc_id").alias("doc"), "text"), known.select(F.col("doc_id").alias("doc"), F.col(label).alias("label"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, learnt from labels outside a held-out fifth."""
+    docs = read(spark, tables_dir, "documents")
+    model = quality.learn(*_learnable(docs, read(spark, tables_dir, "labels"), "quality", 5, 0))
+    held_out = labelled.in_fold(F.col("doc_id"), 5, 0).alias("held_out")
+    return quality.scored(docs, model).select("doc_id", held_out, "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Learnt from labels outside a held-out third."""
+    return toxicity.learn(*_learnable(docs, labels, "toxic", 3, 1))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document and its offending sentences."""
+    docs = read(spark, tables_dir, "documents")
+    scores = toxicity.scored(docs, toxicity_model(docs, read(spark, tables_dir, "labels")), keep="doc_id")
+    held_out = labelled.in_fold(F.col("doc.doc_id"), 3, 1).alias("held_out")
+    return scores.select("doc.doc_id", held_out, "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "sentences")

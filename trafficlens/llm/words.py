@@ -18,8 +18,19 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 _random = np.random.default_rng(20240305)
 _CODES = _random.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _CODES[65:91] = _CODES[97:123]
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+
+
+def _classes(signs: int) -> np.ndarray:
+    out = np.ones(256, np.uint8)
+    out[[c for c in range(128) if not chr(c).isalnum()]] = signs
+    out[[9, 10, 11, 12, 13, 32]] = 0
+    return out
+
+
+# Classes of bytes: 0 separates words, and a word ends where the class changes.
+WORDS = _classes(signs=1)  # signs belong to words
+LETTERS = _classes(signs=0)  # letters and digits only
+LETTERS_AND_SIGNS = _classes(signs=2)  # runs of signs are words of their own
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -52,39 +63,43 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of every text in order, and the ``n + 1`` offsets of each text's words."""
+def find_words(texts: pa.Array, classes: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of every text in order, and where its bytes start in the texts laid end to end."""
     data, offsets = text_buffer(texts)
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
-    starts, hashes, at = [], [], 0
+    starts, hashes, at, before = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0, 0
     while at < len(data):
         end = min(at + WINDOW, len(data))
         if end < len(data):  # stop between words; only a word longer than the window is cut
-            gaps = np.flatnonzero(_SPACE[data[at:end]] | cut[at:end])
+            gaps = np.flatnonzero((classes[data[at:end]] == 0) | cut[at:end])
             if len(gaps) and gaps[-1]:
                 end = at + int(gaps[-1])
-            elif _SPACE[data[at]]:
+            elif not classes[data[at]]:
                 end = at + 1
         part = data[at:end]
-        inside = ~_SPACE[part]
-        first = inside.copy()
-        first[1:] &= ~inside[:-1] | cut[at + 1 : end]
+        kind = classes[part]
+        first = kind > 0
+        first[1:] &= (kind[1:] != kind[:-1]) | cut[at + 1 : end]
         begin = np.flatnonzero(first)
         if len(begin):
             codes = _CODES[part] * _POWERS[: len(part)]
-            codes[~inside] = 0
+            codes[kind == 0] = 0
             found = mix(np.add.reduceat(codes, begin) * _INVERSE[begin])
-            if at and inside[0] and not cut[at] and not _SPACE[data[at - 1]]:  # the rest of a cut word
+            if kind[0] and kind[0] == before and not cut[at]:  # the rest of a cut word
                 hashes[-1][-1:] = mix(hashes[-1][-1:] * ODD + found[:1])
                 begin, found = begin[1:], found[1:]
             if len(begin):
                 starts.append(begin + at)
                 hashes.append(found)
-        at = end
-    if not starts:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
+        at, before = end, kind[-1]
+    return np.concatenate(hashes), np.concatenate(starts)
+
+
+def word_hashes(texts: pa.Array, classes: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of every text in order, and the ``n + 1`` offsets of each text's words."""
+    hashes, starts = find_words(texts, classes)
+    return hashes, np.searchsorted(starts, text_buffer(texts)[1])
 
 
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
