@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.llm import labelled, mixing, packing, quality, rules, tokencount, toxicity, warc
+from trafficlens.llm import labelled, mixing, neardup, packing, quality, rules, tokencount, toxicity, warc
 
 TOXIC = 0.7  # score from which a document counts as toxic
 
@@ -71,3 +71,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = toxicity.scored(docs, toxicity_model(docs, read(spark, tables_dir, "labels")), keep="doc_id")
     held_out = labelled.in_fold(F.col("doc.doc_id"), 3, 1).alias("held_out")
     return scores.select("doc.doc_id", held_out, "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "sentences")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their two-word shingles."""
+    found = neardup.near_duplicates(read(spark, tables_dir, "documents"), size=2)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
