@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.llm import labelled, mixing, neardup, packing, quality, rules, tokencount, toxicity, warc
+from trafficlens.llm import labelled, mixing, neardup, packing, quality, rules, tokencount, toxicity, vectorsearch, warc
 
 TOXIC = 0.7  # score from which a document counts as toxic
 
@@ -77,3 +77,8 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their two-word shingles."""
     found = neardup.near_duplicates(read(spark, tables_dir, "documents"), size=2)
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector with all others."""
+    return vectorsearch.top_products(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
