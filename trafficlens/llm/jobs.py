@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.llm import labelled, mixing, neardup, packing, quality, rules, tokencount, toxicity, vectorsearch, warc
+from trafficlens.llm import labelled, languagemodel, mixing, neardup, packing, quality, rules, tokencount, toxicity, vectorsearch, warc
 
 TOXIC = 0.7  # score from which a document counts as toxic
 
@@ -82,3 +82,8 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 largest inner products of every twentieth vector with all others."""
     return vectorsearch.top_products(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a bigram model of the whole corpus."""
+    return languagemodel.model_scores(read(spark, tables_dir, "documents"))

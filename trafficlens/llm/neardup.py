@@ -233,3 +233,16 @@ def near_duplicates(
 def tagged(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with ``tag``, a hash of the id and the text."""
     return docs.withColumn("tag", F.xxhash64(id_column, text_column))
+
+
+def deduplicated(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One document of each group of near-duplicates, with all its columns."""
+    found = near_duplicates(docs, size, percent, id_column, text_column).select("tag", F.col(id_column).alias("id"), "first")
+    # Rows to act on: all of a tag go, or, if equal rows share it, all but one.
+    by_tag = written(found.groupBy("tag", "id").agg(F.max("first").alias("stays"), F.count("*").alias("n")).where("not stays or n > 1"), "repeats")
+    marks = by_tag.select(F.col("tag").alias("its_tag"), F.col("id").alias("its_id"), "stays")
+    marks = F.broadcast(marks) if by_tag.count() <= BROADCAST_NODES else marks
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(id_column, text_column).alias("tag"), F.col(id_column).alias("id"))
+    marked = rows.join(marks, (F.col("tag") == F.col("its_tag")) & F.col("id").eqNullSafe(F.col("its_id")), "left")
+    one_of_equal = marked.where("stays").dropDuplicates(["tag", "id"])
+    return marked.where("stays is null").union(one_of_equal).select("doc.*")
