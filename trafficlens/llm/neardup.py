@@ -7,7 +7,7 @@ name buckets; documents that share one are candidates and are confirmed on
 their full shingle sets.  Confirmed links are grouped by union-find.
 
 Documents with equal shingle sets are one node.  Within a bucket every node is
-compared with one of its members, and only where this leaves a bucket in more
+compared with two of its members, and only where this leaves a bucket in more
 than one group are its groups compared with each other, in blocks.
 """
 
@@ -164,13 +164,23 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
 def links_between(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that join groups of the same bucket, found by comparing all their members.
 
-    A bucket is cut into blocks of about ``BLOCK`` nodes, and each task
-    compares two blocks.  It returns at most one link per node.
+    A bucket's largest group is only compared with the others, which are few
+    as a rule.  Both are cut into blocks of about ``BLOCK`` nodes, and each
+    task compares two blocks.  It returns at most one link per node.
     """
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    others = F.transform(F.sequence(F.lit(0), blocks - 1), lambda k: F.struct(F.least(own, k).alias("i"), F.greatest(own, k).alias("j")))
-    rows = grouped.join(sets, "node").select("bucket", F.explode(others).alias("block"), "node", "group", "shingles")
+    per_group = grouped.groupBy("bucket", "group").agg(F.count("*").alias("n"))
+    sizes = per_group.groupBy("bucket").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n"))
+    mains, others = (F.ceil(n / BLOCK).cast("int") for n in (F.col("n_main"), F.col("n") - F.col("n_main")))
+    hashed = lambda blocks: F.pmod(F.xxhash64("node"), blocks).cast("int")
+    pair = lambda i, j: F.struct(i.alias("i"), j.alias("j"))
+    upto = lambda blocks: F.sequence(F.lit(0), blocks - 1)
+    of_main = F.transform(upto(others), lambda k: pair(-1 - hashed(mains), k))
+    of_other = F.concat(
+        F.transform(upto(mains), lambda k: pair(-1 - k, hashed(others))),
+        F.transform(upto(others), lambda k: pair(F.least(hashed(others), k), F.greatest(hashed(others), k))),
+    )
+    blocks = F.explode(F.when(F.col("group") == F.col("main"), of_main).otherwise(of_other)).alias("block")
+    rows = grouped.drop("n").join(sizes, "bucket").select("bucket", blocks, "node", "group").join(sets, "node")
 
     def compare(table: pa.Table) -> pa.Table:
         nodes, group = table.column("node").to_numpy(), table.column("group").to_numpy()
@@ -212,13 +222,13 @@ def near_duplicates(
         "shingle-nodes",
     )
     buckets = nodes.select(F.explode("bands").alias("bucket"), "node")
-    several = buckets.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
+    several = buckets.groupBy("bucket").agg(F.array(F.min("node"), F.max("node")).alias("pivots"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = written(buckets.join(several, "bucket"), "bucket-members")
     sets = shingle_sets(rows.select("tag", "text"), nodes.select("node", "tag", "set_key").join(members.select("node").distinct(), "node"), size)
-    pairs = members.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    pairs = members.select(F.explode("pivots").alias("a"), F.col("node").alias("b")).where("a != b").distinct()
     links = written(confirmed(pairs, sets, percent), "links")
     left = grouped_nodes(members.select("bucket", "node"), links)
-    known = components(links.union(links_between(left, sets, percent))).toDF("node", "component")
+    known = components(links.union(written(links_between(left, sets, percent), "more-links"))).toDF("node", "component")
     grouped = nodes.select("set_key", "node", "least_id").join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
     of_sets = grouped.join(least, "component").select("set_key", "component", "component_id")
