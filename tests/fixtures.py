@@ -46,26 +46,24 @@ RANGES = [
 ]
 RANGES_SCHEMA = "ip_start long, ip_end long, location string, area string"
 
-# The ten sample requests of one day: (ip, url, agent index).
+# One day's requests, made up for the tests: (ip, url, agent index).
 SAMPLE = [
-    ("192.0.2.10", "/list?c=a", 0),
-    ("192.0.2.200", "/app", 3),
-    ("198.51.100.5", "/a.png", 1),
-    ("198.51.100.5", "/b.png", 1),
-    ("198.51.100.128", "/faq/1", 2),
-    ("198.51.100.255", "/app", 3),
-    ("192.0.2.10", "/card%20?x=1&y=2", 0),
-    ("192.0.2.10", "/new", 0),
-    ("203.0.113.7", "/", 3),
-    ("192.0.2.10", "/wait", 0),
+    ("198.51.100.200", "/courses/7", 5),
+    ("198.51.100.200", "/courses/7?tab=reviews&sort=new", 5),
+    ("198.51.100.201", "/cart", 6),
+    ("192.0.2.130", "/courses/7", 1),
+    ("192.0.2.131", "/courses/12%20beta", 1),
+    ("192.0.2.40", "/login", 1),
+    ("203.0.113.9", "/robots.txt", 2),
+    ("198.51.100.20", "/pay", 1),
 ]
 
 
-def sample_lines(day="20190130"):
-    """(day, file, line_no, value) rows of the ten sample requests."""
+def sample_lines(day="20240506"):
+    """(day, file, line_no, value) rows of the sample requests."""
     rows = []
     for i, (ip, url, agent) in enumerate(SAMPLE, start=1):
-        value = log_line(ip, f"30/Jan/2019:00:00:{10 + i:02d} +0800", url, AGENTS[agent][0])
+        value = log_line(ip, f"06/May/2024:08:{i:02d}:00 +0800", url, AGENTS[agent][0])
         rows.append((day, "access.log", i, value))
     return rows
 

@@ -11,43 +11,41 @@ from trafficlens.operators.ordering import number_rows
 from trafficlens.operators.visits import CELL_QUALIFIERS
 
 SCHEMA = "rowkey string, family string, qualifier string, value string, version long"
-# Made-up row keys and values for the test (not real people or companies).
+# Cells of three visits, made up for the test; one status was written again, and that twice.
 CELLS = [
-    ("park", "info", "age", "31", 1),
-    ("ling", "info", "company", "acme", 1),
-    ("ling", "address", "city", "NINGBO", 1),
-    ("Lee", "info", "age", "44", 1),
-    ("Lee", "info", "company", "globex", 1),
-    ("Lee", "info", "age", "45", 2),
-    ("Lee", "info", "age", "45", 2),
+    ("20240506_17", "o", "url", "/cart", 10),
+    ("20240506_17", "o", "status", "200", 10),
+    ("20240506_17", "o", "status", "304", 20),
+    ("20240506_17", "o", "status", "304", 20),
+    ("20240506_17", "m", "src", "stream", 10),
+    ("20240506_90", "o", "url", "/pay", 10),
+    ("20240507_17", "o", "url", "/login", 10),
 ]
 
 
 def test_current_and_upsert(spark):
     cells = spark.createDataFrame(CELLS, SCHEMA)
-    current = keyed.current_cells(cells)
-    assert current.count() == 5
-    lee = {(r.qualifier, r.value) for r in current.where("rowkey = 'Lee'").collect()}
-    assert lee == {("age", "45"), ("company", "globex")}
+    assert keyed.current_cells(cells).count() == 5
     changes = spark.createDataFrame(
-        [("Lee", "info", "age", "40", 1), ("park", "info", "age", "32", 1), ("park", "info", "age", "30", 1),
-         ("new", "info", "x", "1", 5)], SCHEMA)
+        [("20240506_17", "o", "status", "500", 15), ("20240506_90", "o", "url", "/pay?ok=1", 11),
+         ("20240508_3", "o", "url", "/", 5)], SCHEMA)
     merged = keyed.upsert(cells, changes)
     got = {(r.rowkey, r.qualifier): (r.value, r.version) for r in merged.collect()}
-    assert got[("Lee", "age")] == ("45", 2)
-    assert got[("park", "age")] == ("32", 1)
-    assert got[("new", "x")] == ("1", 5)
+    assert got[("20240506_17", "status")] == ("304", 20)  # the change is older than the stored cell
+    assert got[("20240506_90", "url")] == ("/pay?ok=1", 11)
+    assert got[("20240508_3", "url")] == ("/", 5)
+    assert len(got) == 6
     assert sorted(keyed.upsert(merged, changes).collect()) == sorted(merged.collect())
-    asof = keyed.current_cells(cells, as_of=1)
-    assert asof.where("rowkey = 'Lee' and qualifier = 'age'").first().value == "44"
+    before = keyed.current_cells(cells, as_of=19)
+    assert before.where("qualifier = 'status'").first().value == "200"
 
 
 def test_prefix_and_regex(spark):
     current = keyed.current_cells(spark.createDataFrame(CELLS, SCHEMA))
-    keys = {r.rowkey for r in keyed.prefix_filter(current, ["l", "p", "l"]).collect()}
-    assert keys == {"ling", "park"}
-    assert {r.rowkey for r in keyed.regex_filter(current, "ng$").collect()} == {"ling"}
-    plan = keyed.prefix_filter(spark.read.schema(SCHEMA).parquet(_write(spark, CELLS)), ["l"])
+    keys = {r.rowkey for r in keyed.prefix_filter(current, ["20240507", "20240506_9", "20240507"]).collect()}
+    assert keys == {"20240507_17", "20240506_90"}
+    assert {r.rowkey for r in keyed.regex_filter(current, "_17$").collect()} == {"20240506_17", "20240507_17"}
+    plan = keyed.prefix_filter(spark.read.schema(SCHEMA).parquet(_write(spark, CELLS)), ["20240506"])
     assert "StartsWith" in plan._jdf.queryExecution().executedPlan().toString()
 
 

@@ -70,3 +70,31 @@ def test_number_fields_and_publish_round_trip(spark):
         decoded = json.loads(row.value)
         assert all(isinstance(v, str) for v in decoded.values())
         assert row.key == decoded.get("orderid")
+
+
+def test_only_one_json_object_is_a_message(spark):
+    good = msg("202405060001", "1", "10", "a")
+    # Made-up values around one valid message, each with whether it is one.
+    values = [(good + "\n", True), ("\t " + good + "\r\n", True), (good + good, False), (good + "," + good, False),
+              (good + " x", False), (good.replace('"', "'"), False), ("[" + good + "]", False), ("{}", True), (None, False)]
+    frame = spark.createDataFrame([("t", 0, i, None, None, v) for i, (v, _) in enumerate(values)], SCHEMA)
+    got = {r.offset: r.reason != "bad_json" for r in orders.decode(frame).collect()}
+    assert got == {i: ok for i, (_, ok) in enumerate(values)}
+
+
+def test_every_message_is_judged_as_the_json_module_does(spark, data_dir):
+    messages = spark.read.parquet(f"{data_dir}/sf0.01/order_messages.parquet")
+
+    def is_object(value):
+        try:
+            return isinstance(json.loads(value or ""), dict)
+        except ValueError:
+            return False
+
+    rows = orders.decode(messages).select("value", "reason").collect()
+    assert [r.value for r in rows if (r.reason != "bad_json") != is_object(r.value)] == []
+
+
+def test_a_fee_ends_with_its_digits(spark):
+    frame = spark.createDataFrame([("t", 0, 0, None, None, msg("202405060001", "1", "10\n", "a"))], SCHEMA)
+    assert orders.decode(frame).first().reason == "bad_fee"

@@ -67,18 +67,16 @@ def test_batches_totals_and_restart(spark, scratch):
     assert once == {"20190130": (2, 125), "20190131": (0, 0), "20190129": (1, 5)}
 
 
-def test_windowed_totals_drop_very_late_days(spark, scratch):
-    src = os.path.join(scratch, "in")
-    _drop(spark, src, [_msg("202401100001", "1", "10", "a"), _msg("202401100002", "1", "5", "b")], 0)
-    _drop(spark, src, [_msg("202401150001", "1", "1", "c")], 10)
-    # Late rows are judged against the watermark of the batch before, so the
-    # very late message comes two batches after the watermark passed its day.
-    _drop(spark, src, [_msg("202401150002", "1", "1", "f")], 15)
-    _drop(spark, src, [_msg("202401100003", "1", "7", "d"), _msg("202401200001", "1", "2", "e")], 20)
-    q = streams.start_windowed_totals(_source(spark, src), f"{scratch}/out", f"{scratch}/ck", lateness_days=2,
-                                      available_now=True)
-    q.awaitTermination()
-    got = {r.day: (r.paid_orders, r.revenue) for r in spark.read.parquet(f"{scratch}/out").collect()}
-    # 20240110 closed before its late message arrived, so that message was dropped.
-    assert got["20240110"] == (2, 15)
-    assert "20240120" not in got  # still open when the input ended
+def test_windowed_totals_set_late_orders_apart(spark, scratch):
+    src, broker = os.path.join(scratch, "in"), 1_700_000_000  # received on 15 November 2023, local time
+    _drop(spark, src, [_msg("202311150001", "1", "10", "a"), _msg("202311130001", "1", "5", "b")], broker)
+    _drop(spark, src, [_msg("202311010001", "1", "7", "late"), _msg("203001010001", "1", "1", "ahead")], broker + 10)
+    _drop(spark, src, [_msg("202311150002", "1", "2", "c")], broker + 20)
+    for run in ("one", "two"):
+        out = f"{scratch}/{run}"
+        for q in streams.start_windowed_totals(spark, _source(spark, src), out, f"{out}-ck", available_now=True):
+            q.awaitTermination()
+        got = {r.day: (r.paid_orders, r.revenue) for r in streams.read_windowed_totals(spark, out).collect()}
+        # The order dated ahead closes no other day.
+        assert got == {"20231115": (2, 12), "20231113": (1, 5), "20300101": (1, 1)}
+        assert [r.orderid for r in spark.read.parquet(f"{out}/late").collect()] == ["late"]

@@ -34,35 +34,34 @@ def _inputs(spark, rows):
 def test_sample_day_distributions(spark):
     lines, ranges, rules = _inputs(spark, sample_lines())
     visits = build_visits(spark, logs.kept_lines(lines), ranges, load_rules(rules))
-    assert visits.count() == 10
+    assert visits.count() == 8
     reports = {(r.report, r.name1, r.name2): r.ct for r in day_reports(visits).collect()}
     assert {k[1:]: v for k, v in reports.items() if k[0] == "region"} == {
-        ("中国", "福建省"): 4, ("中国", "北京市"): 2, ("中国", "广东省"): 2, ("中国", "浙江省"): 1, ("乌克兰", "unknown"): 1}
+        ("中国", "北京市"): 3, ("中国", "浙江省"): 2, ("中国", "福建省"): 1, ("中国", "广东省"): 1, ("乌克兰", "unknown"): 1}
     assert {k[1]: v for k, v in reports.items() if k[0] == "browser"} == {
-        "Sogou Explorer": 4, "unknown": 3, "Chrome": 2, "sogou spider": 1}
+        "Chrome": 4, "Firefox": 2, "Safari": 1, "sogou spider": 1}
     ranks = [(r.rank, r.name1) for r in day_reports(visits).where("report = 'browser'").orderBy("rank").collect()]
-    assert ranks == [(1, "Sogou Explorer"), (2, "unknown"), (3, "Chrome"), (4, "sogou spider")]
+    assert ranks[:2] == [(1, "Chrome"), (2, "Firefox")] and [r for r, _ in ranks] == [1, 2, 3, 4]
     keyed = {r.url: r.rowkey for r in visits.collect()}
-    ua = AGENTS[0][0]
-    want = zlib.crc32(("-" + "/card%20?x=1&y=2" + "192.0.2.10" + ua).encode())
-    assert keyed["/card%20?x=1&y=2"] == f"20190130_{want}"
+    want = zlib.crc32(("-" + "/courses/12%20beta" + "192.0.2.131" + AGENTS[1][0]).encode())
+    assert keyed["/courses/12%20beta"] == f"20240506_{want}"
 
 
 def test_repeats_and_survivor(spark):
     rows = sample_lines()
-    ua = AGENTS[0][0]
-    later = log_line("192.0.2.10", "30/Jan/2019:01:00:11 +0800", "/list?c=a", ua, status="304")
-    rows += [("20190130", "access.log", 11, later), ("20190130", "access.log", 12, later),
-             ("20190131", "access.log", 1, rows[0][3]),
-             ("20190130", "access.log", 13, ""), ("20190130", "access.log", 14, '1.2.3.4 - - [x] "-"'),
-             ("20190130", "access.log", 15, log_line("192.0.2.10", "30/Feb/2019:00:00:21 +0800", "/x", ua)),
-             ("20190130", "access.log", 16, log_line("192.0.2.11", "30/Jan/2019:00:00:21 +0800", "/e", ""))]
+    ua = AGENTS[5][0]
+    later = log_line("198.51.100.200", "06/May/2024:09:00:11 +0800", "/courses/7", ua, status="304")
+    rows += [("20240506", "access.log", 11, later), ("20240506", "access.log", 12, later),
+             ("20240507", "access.log", 1, rows[0][3]),
+             ("20240506", "access.log", 13, ""), ("20240506", "access.log", 14, '1.2.3.4 - - [x] "-"'),
+             ("20240506", "access.log", 15, log_line("192.0.2.10", "30/Feb/2024:00:00:21 +0800", "/x", ua)),
+             ("20240506", "access.log", 16, log_line("192.0.2.11", "06/May/2024:00:00:21 +0800", "/e", ""))]
     lines, ranges, rules = _inputs(spark, rows)
     visits = build_visits(spark, logs.kept_lines(lines), ranges, load_rules(rules))
     by_day = {r.day: r["count"] for r in visits.groupBy("day").count().collect()}
-    assert by_day == {"20190130": 11, "20190131": 1}
-    survivor = visits.where("day = '20190130' and url = '/list?c=a'").first()
-    assert survivor.status == "304" and survivor.formattime == "201901300100"
+    assert by_day == {"20240506": 9, "20240507": 1}
+    survivor = visits.where("day = '20240506' and url = '/courses/7' and browsername = 'Firefox'").first()
+    assert survivor.status == "304" and survivor.formattime == "202405060900"
     empty_agent = visits.where("url = '/e'").first()
     assert (empty_agent.browsername, empty_agent.osname) == ("unknown", "unknown")
     once = dedup_visits(logs.kept_lines(lines))
@@ -75,20 +74,34 @@ def test_etl_replaces_only_its_days(spark, scratch):
     tables = VisitTables.beside(scratch)
     ranges = spark.createDataFrame(RANGES, RANGES_SCHEMA)
     rules = spark.createDataFrame(RULES, RULES_SCHEMA)
-    day1 = sample_lines("20190130") + [("20190130", "access.log", 99, "")]
-    day2 = sample_lines("20190131")
+    day1 = sample_lines("20240506") + [("20240506", "access.log", 99, "")]
+    day2 = sample_lines("20240507")
     run_etl(spark, spark.createDataFrame(day1 + day2, LINES_SCHEMA), ranges, rules, tables)
-    assert read_visits(spark, tables.visits).count() == 20
+    assert read_visits(spark, tables.visits).count() == 16
     assert read_quarantine(spark, tables.quarantine).select("reason").collect()[0].reason == "blank"
     # Rerun one day with fewer lines: that day shrinks, the other stays.
     run_etl(spark, spark.createDataFrame(day1[:3], LINES_SCHEMA), ranges, rules, tables)
     counts = {r.day: r["count"] for r in read_visits(spark, tables.visits).groupBy("day").count().collect()}
-    assert counts == {"20190130": 3, "20190131": 10}
+    assert counts == {"20240506": 3, "20240507": 8}
     # Same input again gives the same table.
     before = sorted(read_visits(spark, tables.visits).collect())
     run_etl(spark, spark.createDataFrame(day1[:3], LINES_SCHEMA), ranges, rules, tables)
     assert sorted(read_visits(spark, tables.visits).collect()) == before
-    only = read_visits(spark, tables.visits, day="20190131", columns=["country", "province", "browsername"])
-    assert only.columns == ["country", "province", "browsername"] and only.count() == 10
-    rows = {(r.browser, r.cnt) for r in browser_rows(read_visits(spark, tables.visits, day="20190131")).collect()}
-    assert ("Sogou Explorer", 4) in rows
+    only = read_visits(spark, tables.visits, day="20240507", columns=["country", "province", "browsername"])
+    assert only.columns == ["country", "province", "browsername"] and only.count() == 8
+    rows = {(r.browser, r.cnt) for r in browser_rows(read_visits(spark, tables.visits, day="20240507")).collect()}
+    assert ("Chrome", 4) in rows
+
+
+def test_rerun_replaces_days_that_come_out_empty(spark, scratch):
+    tables = VisitTables.beside(scratch)
+    ranges, rules = spark.createDataFrame(RANGES, RANGES_SCHEMA), spark.createDataFrame(RULES, RULES_SCHEMA)
+    run = lambda rows: run_etl(spark, spark.createDataFrame(rows, LINES_SCHEMA), ranges, rules, tables)
+    days = lambda df: {r.day: r["count"] for r in df.groupBy("day").count().collect()}
+    blank = [("20240506", "access.log", 99, "")]
+    run(sample_lines() + blank + sample_lines("20240507"))
+    run(sample_lines())  # corrected input: nothing to reject any more
+    assert days(read_quarantine(spark, tables.quarantine)) == {}
+    run(blank)  # nothing to keep
+    assert days(read_visits(spark, tables.visits)) == {"20240507": 8}
+    assert days(read_quarantine(spark, tables.quarantine)) == {"20240506": 1}

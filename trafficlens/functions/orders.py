@@ -16,7 +16,8 @@ ORDER_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in ORDER_FIE
 
 BAD_JSON, NO_FLAG, BAD_TIME, BAD_FEE = "bad_json", "no_flag", "bad_time", "bad_fee"
 
-WHOLE_NUMBER = r"^-?[0-9]+$"
+WHOLE_NUMBER = r"^-?[0-9]+\z"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode(value: Column) -> Column:
@@ -25,14 +26,10 @@ def decode(value: Column) -> Column:
 
 
 def is_json_object(value: Column) -> Column:
-    """True when the value is one JSON object."""
-    trimmed = F.trim(value)
-    return (
-        value.isNotNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & F.json_object_keys(value).isNotNull()
-    )
+    """True when the value is one JSON object, with any JSON white space around it and nothing else."""
+    # As the only element of an array, text after the object is an error or a second element.
+    elements = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(T.StringType()), STRICT_JSON)
+    return value.rlike(r"^[ \t\n\r]*\{") & (F.size(elements) == 1) & F.get(elements, F.lit(0)).isNotNull()
 
 
 def paid_fee_value(fee: Column) -> Column:

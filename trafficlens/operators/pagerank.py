@@ -45,5 +45,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
         ).first()
         ranks = new
         if delta < tol:
-            break
-    return ranks.select("page", "rank")
+            return ranks.select("page", "rank")
+    raise RuntimeError(f"ranks still change by {delta} in all after {max_iter} iterations")

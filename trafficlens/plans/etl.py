@@ -45,14 +45,22 @@ class VisitTables:
         return cls(visits=f"{root}/visits", quarantine=f"{root}/quarantine")
 
 
-def overwrite_days(df: DataFrame, path: str) -> None:
-    """Replace the day partitions present in ``df`` under ``path``; other days stay."""
+def overwrite_days(df: DataFrame, path: str, days: list[str] | None = None) -> None:
+    """Replace the day partitions present in ``df`` under ``path``; other days stay.
+
+    With ``days``, a day of it without rows in ``df`` is replaced by an empty
+    partition, after the other days' rows are written.
+    """
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(path)
     )
+    if days:
+        present = {row.day for row in df.select("day").distinct().collect()}
+        for day in sorted(set(days) - present):
+            df.limit(0).drop("day").coalesce(1).write.mode("overwrite").parquet(f"{path}/day={day}")
 
 
 def run_etl(
@@ -76,10 +84,12 @@ def run_etl(
     rule_list = load_rules(rules, check=check_lookups)
     stage = run_folder(spark, "etl-stage")
 
+    days = [row.day for row in lines.select("day").distinct().collect()]
     parsed = logs.parse(lines)
     if quarantine:
         rejected = parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "value", "reason", "day")
-        overwrite_days(rejected, tables.quarantine)
+        rejected.write.parquet(f"{stage}/rejected")
+        overwrite_days(spark.read.schema(QUARANTINE).parquet(f"{stage}/rejected"), tables.quarantine, days)
 
     kept = parsed.where(F.col("reason").isNull()).select(
         "day", "ip", "time", "method", "url", "protocal", "status", "bytessent", "referer", "ua", "ts"
@@ -92,7 +102,11 @@ def run_etl(
     )
     clients = spark.read.parquet(f"{stage}/clients")
 
-    overwrite_days(finish_visits(spark, enrich(visits, clients), zone), tables.visits)
+    finished = finish_visits(spark, enrich(visits, clients), zone)
+    overwrite_days(finished, tables.visits)
+    empty = sorted(set(days) - {row.day for row in visits.select("day").distinct().collect()})
+    if empty:
+        overwrite_days(finished.limit(0), tables.visits, empty)
     # The staged visits and client table were made by this run; the visit table now holds the result.
     remove_run_folder(spark, stage)
 

@@ -90,7 +90,7 @@ def browser_stat_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 _FIRST_DAY_ROWS = VISIT_ROWS_SQL + """
 , fresh AS (
   SELECT day, substr(browsername, 1, 100) AS browser, CAST(count(*) AS INTEGER) AS cnt FROM visits
-  WHERE day = (SELECT min(day) FROM access_lines) GROUP BY day, browsername
+  WHERE day = (SELECT min(day) FROM access_lines) GROUP BY day, substr(browsername, 1, 100)
 )
 """
 

@@ -184,13 +184,16 @@ def enriched_lines(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZON
     return out
 
 
+RECORD_COLUMNS = (
+    "ip", "country", "province", "city", "time", "method", "url", "protocal", "status",
+    "bytessent", "referer", "ua", "browsername", "browserversion", "osname", "osversion",
+    "formattime", "day", "file", "line_no",
+)
+
+
 def log_enrich(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The full 17-column record of every kept line."""
-    return enriched_lines(spark, tables_dir, zone).select(
-        "ip", "country", "province", "city", "time", "method", "url", "protocal", "status",
-        "bytessent", "referer", "ua", "browsername", "browserversion", "osname", "osversion",
-        "formattime", "day", "file", "line_no",
-    )
+    return enriched_lines(spark, tables_dir, zone).select(*RECORD_COLUMNS)
 
 
 DEFAULT_RECORD_SCHEMA = T.StructType([
@@ -205,10 +208,10 @@ def log_select_schema(
     spark: SparkSession, tables_dir: str, schema: T.StructType = DEFAULT_RECORD_SCHEMA
 ) -> DataFrame:
     """Enriched records under a caller's schema, by name, with failed conversions as null."""
-    records = enriched_lines(spark, tables_dir)
-    unknown = [f.name for f in schema.fields if f.name not in records.columns]
+    unknown = [f.name for f in schema.fields if f.name not in RECORD_COLUMNS]
     if unknown:
         raise ValueError(f"unknown record columns: {unknown}")
+    records = enriched_lines(spark, tables_dir)
     return records.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

@@ -153,7 +153,6 @@ WITH m AS (
   SELECT *,
          CASE WHEN value IS NULL OR NOT json_valid(value) THEN false
               ELSE json_type(value) = 'OBJECT'
-                   AND starts_with(trim(value, ' '), '{') AND ends_with(trim(value, ' '), '}')
          END AS ok
   FROM order_messages
 ), f AS (

@@ -12,6 +12,7 @@ Two back ends share the same semantics:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -36,10 +37,12 @@ class JdbcTarget:
 
 
 def export_rows(rows: DataFrame) -> DataFrame:
-    """Shape counts as export rows: browser cut to the column width, cnt a 32-bit integer."""
-    return rows.select(
-        "day", F.substring("browser", 1, MAX_BROWSER).alias("browser"), F.col("cnt").cast("int").alias("cnt")
-    )
+    """Shape counts as export rows: browser cut to the column width, cnt a 32-bit integer.
+
+    Names that are equal once cut are one browser, and their counts are added.
+    """
+    cut = F.substring("browser", 1, MAX_BROWSER).alias("browser")
+    return rows.groupBy("day", cut).agg(F.sum("cnt").cast("int").alias("cnt"))
 
 
 def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
@@ -61,7 +64,7 @@ def replace_day_jdbc(
     runs once, in the transaction that inserts the staged rows, so a failure
     leaves the old rows.
     """
-    staging = staging_table or f"{table}_staging"
+    staging = staging_table or f"{table}_staging_{uuid.uuid4().hex[:12]}"  # runs never share one
     export_rows(rows).write.mode("overwrite").jdbc(url, staging, properties=properties)
     conn = connect()
     try:
@@ -73,6 +76,9 @@ def replace_day_jdbc(
             f"SELECT {day_col}, {browser_col}, {cnt_col} FROM {staging}"
         )
         conn.commit()
+        if staging_table is None:
+            cur.execute(f"DROP TABLE {staging}")
+            conn.commit()
     except Exception:
         conn.rollback()
         raise

@@ -10,10 +10,11 @@ the same files).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trafficlens.functions.timefmt import DEFAULT_ZONE, local_time
 from trafficlens.operators import orders as ops
 
 DEFAULT_TRIGGER = "5 seconds"
@@ -40,8 +41,8 @@ def _trigger(writer, trigger: str | None, available_now: bool):
     return writer.trigger(processingTime=trigger or DEFAULT_TRIGGER)
 
 
-def _write_partition(df: DataFrame, path: str, column: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+def _write_partition(df: DataFrame, path: str, *columns: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
 def start_quarantine(
@@ -115,32 +116,41 @@ def start_running_totals(
     return _trigger(writer, trigger, available_now).start()
 
 
-def windowed_totals(stream: DataFrame, lateness_days: int = 2) -> DataFrame:
-    """Paid totals per order day with a watermark on the order's own day.
-
-    Messages whose day is older than the watermark (the latest order day seen
-    minus ``lateness_days``) are dropped, so finished days leave the state and
-    are emitted once, in append mode.
-    """
-    kept = ops.with_measures(ops.kept_orders(stream)).withColumn(
-        "event_day", F.to_timestamp(F.col("day"), "yyyyMMdd")
-    ).where(F.col("event_day").isNotNull())
-    windowed = kept.withWatermark("event_day", f"{lateness_days} days").groupBy(
-        F.window("event_day", "1 day"), "day"
-    ).agg(F.sum("paid").cast("long").alias("paid_orders"), F.sum("paid_fee").cast("long").alias("revenue"))
-    return windowed.select("day", "paid_orders", "revenue", F.col("window.start").alias("window_start"))
+def _late(spark: SparkSession, days: int, zone: str) -> Column:
+    """Whether an order's own day is more than ``days`` days before the day the broker received it."""
+    return F.col("day") < F.date_format(F.date_sub(local_time(spark, F.col("ts"), zone), days), "yyyyMMdd")
 
 
 def start_windowed_totals(
-    stream: DataFrame, out: str, checkpoint: str, lateness_days: int = 2,
-    trigger: str | None = None, available_now: bool = False,
-) -> StreamingQuery:
-    """Append finished days' totals to a Parquet table."""
-    writer = (
-        windowed_totals(stream, lateness_days).writeStream.outputMode("append").format("parquet")
-        .option("checkpointLocation", checkpoint)
+    spark: SparkSession, stream: DataFrame, out: str, checkpoint: str, lateness_days: int = 2,
+    zone: str = DEFAULT_ZONE, trigger: str | None = None, available_now: bool = False,
+) -> list[StreamingQuery]:
+    """Paid totals per order day without late orders, which go to a table of their own.
+
+    An order is late by its own day and its own broker time, whatever else has
+    arrived, so reruns agree.  Totals are kept per broker day and order day and
+    upserted while open; the state of a broker day is released once newer
+    messages are more than a day ahead.  ``read_windowed_totals`` adds them up.
+    """
+    kept = ops.with_measures(ops.kept_orders(stream))
+    late = _late(spark, lateness_days, zone)
+    on_time = kept.where(~late).withWatermark("ts", "1 day").groupBy(F.window("ts", "1 day"), "day").agg(
+        F.sum("paid").cast("long").alias("paid_orders"), F.sum("paid_fee").cast("long").alias("revenue")
     )
-    return _trigger(writer, trigger, available_now).start(out)
+
+    def upsert(updated: DataFrame, batch_id: int) -> None:
+        arrived = F.date_format("window.start", "yyyyMMddHH").alias("arrived")
+        _write_partition(updated.select("day", "paid_orders", "revenue", arrived), f"{out}/totals", "arrived", "day")
+
+    totals = on_time.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", f"{checkpoint}/totals")
+    rest = kept.where(late).writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/late")
+    return [_trigger(totals, trigger, available_now).start(), _trigger(rest, trigger, available_now).start(f"{out}/late")]
+
+
+def read_windowed_totals(spark: SparkSession, out: str) -> DataFrame:
+    """Paid orders and revenue per order day, of all broker days."""
+    parts = spark.read.schema("paid_orders long, revenue long, arrived string, day string").parquet(f"{out}/totals")
+    return parts.groupBy("day").agg(F.sum("paid_orders").alias("paid_orders"), F.sum("revenue").alias("revenue"))
 
 
 def read_totals(spark: SparkSession, out: str) -> DataFrame:
