@@ -24,6 +24,7 @@ from trafficlens.llm.words import slices, word_hashes
 VOCABULARY = 1 << 20  # the most frequent words have a number; all others share number 0
 FREQUENT = 1 << 20  # pairs whose correction is sent to every task; all others are joined
 BACKOFF = 0.4
+PART = 4 << 20  # bytes of text that a task takes apart at a time
 
 
 def _counts(values: np.ndarray) -> pa.RecordBatch:
@@ -67,11 +68,11 @@ def model_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", PART):
             yield _counts(word_hashes(batch.column("text"))[0].astype(np.int64))
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", PART):
             yield _counts(vocabulary.value.pairs(batch.column("text"))[2])
 
     words = written(texts.select("text").mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
@@ -88,7 +89,7 @@ def model_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per document with the score of all that is known here, and one per other pair of it."""
         row, (keys, corrections), model = TaskContext.get().partitionId() << 40, frequent.value, vocabulary.value
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", PART):
             words, offsets, pairs, text = model.pairs(batch.column("text"))
             n_words = np.diff(offsets)
             before = np.concatenate([[0], np.cumsum(model.shares[words])])

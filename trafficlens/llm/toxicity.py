@@ -37,7 +37,7 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         stem = np.where(inside, stem << np.uint64(8) | (letter | (letter < 128) * np.uint8(32)), stem)
         if k in (3, 5):
             out.append(mix(stem + np.uint64(k)))
-    return (np.stack(out, axis=1) & np.uint64(BUCKETS - 1)).astype(np.int64), starts
+    return (np.stack(out, axis=1) & np.uint64(BUCKETS - 1)).astype(np.int32), starts
 
 
 def sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -72,10 +72,10 @@ class ToxicityModel:
 def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     """Weights that maximise the likelihood of the documents' labels under noisy-or, by Adam."""
     words, first, text, _ = sentences(texts)
-    sentence = np.repeat(np.arange(len(first)), 3 * np.diff(np.append(first, len(words))))
+    sentence = np.repeat(np.arange(len(first), dtype=np.int32), 3 * np.diff(np.append(first, len(words))))
     words = words.ravel()
     # Weights are never negative, so only words more common in toxic documents can get one.
-    pairs = np.unique(words * len(texts) + text[sentence])
+    pairs = np.unique(words * np.int64(len(texts)) + text[sentence])
     toxic_in, all_in = (np.bincount(pairs // len(texts), w, BUCKETS) for w in (labels[pairs % len(texts)] > 0, None)) if len(pairs) else (np.zeros(BUCKETS),) * 2
     common = np.flatnonzero((toxic_in > 1) & (toxic_in > 1.5 * all_in * (labels > 0).mean()))
     place = np.full(BUCKETS, -1)
