@@ -22,6 +22,7 @@ from trafficlens.llm.words import LETTERS, find_words, mix, slices, text_buffer
 SAMPLE = 8_000  # labelled documents that a model learns from
 BUCKETS = 1 << 18  # words share weights by hash
 EPOCHS = 120
+PART = 256  # texts whose words are in memory at once while fitting
 _ENDS = np.isin(np.arange(256), list(b".!?\n"))
 
 
@@ -69,24 +70,36 @@ class ToxicityModel:
         return 0.0 - np.expm1(clean), 1 / (1 + np.exp(-odds)), text, begin
 
 
+def _parts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """``sentences`` of some texts at a time, after the number of texts before them."""
+    for at in range(0, len(texts), PART):
+        yield at, *sentences(texts.slice(at, PART))[:3]
+
+
 def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     """Weights that maximise the likelihood of the documents' labels under noisy-or, by Adam."""
-    words, first, text, _ = sentences(texts)
-    sentence = np.repeat(np.arange(len(first), dtype=np.int32), 3 * np.diff(np.append(first, len(words))))
-    words = words.ravel()
+    toxic_in, all_in = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for at, words, first, text in _parts(texts):
+        owner = text[np.searchsorted(first, np.arange(len(words)), "right") - 1]
+        pairs = np.unique(words.T * np.int64(PART) + owner)  # a text counts once for each of its words
+        toxic_in += np.bincount(pairs // PART, labels[at + pairs % PART] > 0, BUCKETS)
+        all_in += np.bincount(pairs // PART, minlength=BUCKETS)
     # Weights are never negative, so only words more common in toxic documents can get one.
-    pairs = np.unique(words * np.int64(len(texts)) + text[sentence])
-    toxic_in, all_in = (np.bincount(pairs // len(texts), w, BUCKETS) for w in (labels[pairs % len(texts)] > 0, None)) if len(pairs) else (np.zeros(BUCKETS),) * 2
     common = np.flatnonzero((toxic_in > 1) & (toxic_in > 1.5 * all_in * (labels > 0).mean()))
     place = np.full(BUCKETS, -1)
     place[common] = np.arange(len(common))
-    used = place[words] >= 0
-    feature, sentence = place[words][used], sentence[used]
+    found: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64),) * 3]
+    before = 0
+    for at, words, first, own in _parts(texts):
+        word, form = np.nonzero(place[words] >= 0)
+        found.append((place[words[word, form]], before + np.searchsorted(first, word, "right") - 1, at + own))
+        before += len(first)
+    feature, sentence, text = (np.concatenate(column) for column in zip(*found, strict=True))
     params = np.zeros(len(common) + 1)
     params[-1] = -5.0
     mean, square = np.zeros_like(params), np.zeros_like(params)
     for epoch in range(1, EPOCHS + 1):
-        odds = params[-1] + np.bincount(sentence, params[feature], len(first))
+        odds = params[-1] + np.bincount(sentence, params[feature], len(text))
         p = 1 / (1 + np.exp(-odds))
         toxic = np.maximum(-np.expm1(np.bincount(text, -np.logaddexp(0, odds), len(texts))), 1e-9)
         pull = np.where(labels > 0, -(1 - toxic) / toxic, 1.0)[text] * p
