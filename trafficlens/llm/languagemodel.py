@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trafficlens.llm.tables import written
+from trafficlens.llm.tables import most_frequent, written
 from trafficlens.llm.words import slices, word_hashes
 
 VOCABULARY = 1 << 20  # the most frequent words have a number; all others share number 0
@@ -76,13 +76,13 @@ def model_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             yield _counts(vocabulary.value.pairs(batch.column("text"))[2])
 
     words = written(texts.select("text").mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
-    top = words.orderBy(F.desc("n"), "key").limit(VOCABULARY).toArrow()
+    top = most_frequent(words, VOCABULARY).toArrow()
     total = words.agg(F.sum("n")).first()[0] or 0
     vocabulary = context.broadcast(Vocabulary(top.column("key").to_numpy(), top.column("n").to_numpy(), total))
     pairs = written(
         texts.select("text").mapInArrow(count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1"), "pair-counts"
     )
-    often = pairs.orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow().sort_by("key")
+    often = most_frequent(pairs, FREQUENT).toArrow().sort_by("key")
     keys = often.column("key").to_numpy()
     frequent = context.broadcast((keys, vocabulary.value.corrections(keys, often.column("n").to_numpy())))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trafficlens.session import run_folder
 
@@ -12,3 +13,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows with the largest ``n``, at most ``most`` of them.
+
+    Rows are first counted by the size of ``n``, so that never more than the
+    result leaves the tasks, however many tasks there are.  Rows of one size
+    class are taken all or not at all.
+    """
+    size = F.floor(F.log2("n") * 8)
+    least, taken = None, 0
+    for row in counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        taken += row["count"]
+        if taken > most:
+            break
+        least = row["size"]
+    return counts.where(size >= least) if least is not None else counts.limit(0)

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trafficlens.llm.tables import written
+from trafficlens.llm.tables import most_frequent, written
 from trafficlens.llm.words import slices
 
-FREQUENT = 50_000  # pre-tokens sent to every task
+FREQUENT = 1 << 17  # pre-tokens sent to every task
 LONGEST_FREQUENT = 64  # characters of a frequent pre-token, which bounds that table's bytes
 HELD = 400_000  # distinct pre-tokens that a task counts before it hands them on
 _PRE_TOKEN = re.compile("[ ▁]+[^ ▁]+(?:[ ▁]+$)?|[ ▁]+$")
@@ -84,7 +84,7 @@ def count_tokens(
         .mapInArrow(pieces, "word string, n long, pieces long"),
         "pre-tokens",
     )
-    top = vocabulary.where(F.length("word") <= LONGEST_FREQUENT).orderBy(F.desc("n"), "word").limit(FREQUENT)
+    top = most_frequent(vocabulary.where(F.length("word") <= LONGEST_FREQUENT), FREQUENT)
     frequent = spark.sparkContext.broadcast({row.word: row.pieces for row in top.collect()})
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
