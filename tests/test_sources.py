@@ -8,9 +8,12 @@ import pytest
 from fixtures import LINES_SCHEMA, RANGES, RANGES_SCHEMA, RULES, RULES_SCHEMA, sample_lines
 from pyspark.errors import AnalysisException
 
-from trafficlens.plans.etl import VisitTables, read_visits, run_etl
+from trafficlens.operators.agents import load_rules
+from trafficlens.plans.etl import VisitTables, read_quarantine, read_visits, run_etl
+from trafficlens.plans.reportjobs import top_regions
 from trafficlens.sources import export
-from trafficlens.sources.logfiles import read_log_day
+from trafficlens.sources.logfiles import read_log_day, read_log_files, stream_log_files
+from trafficlens.streaming.logs import start_visit_stream
 
 
 def test_read_log_day(spark, scratch):
@@ -57,3 +60,29 @@ def test_replace_day_keeps_other_days(spark, scratch):
                           ("20240302", "x" * 100, 2)])
     again = export.replace_day_folder(spark, out, fresh, "20240302", os.path.join(scratch, "v2"))
     assert sorted(tuple(r) for r in again.collect()) == got
+
+
+def test_log_files_to_visits_and_reports(spark, scratch):
+    root = os.path.join(scratch, "logs")
+    for day in ("20240506", "20240507"):
+        os.makedirs(os.path.join(root, day))
+        with open(os.path.join(root, day, "access.log"), "w", encoding="utf-8") as fh:
+            fh.writelines(f"{row[3]}\n" for row in [*sample_lines(day), (day, "", 0, "")])
+    ranges, rules = spark.createDataFrame(RANGES, RANGES_SCHEMA), spark.createDataFrame(RULES, RULES_SCHEMA)
+    batch, stream = (VisitTables.beside(os.path.join(scratch, name)) for name in ("batch", "stream"))
+    run_etl(spark, read_log_files(spark, root), ranges, rules, batch)
+    visits = read_visits(spark, batch.visits)
+    assert {r.day: r["count"] for r in visits.groupBy("day").count().collect()} == {"20240506": 8, "20240507": 8}
+    rejected = read_quarantine(spark, batch.quarantine).collect()
+    assert sorted((r.day, r.file, r.reason) for r in rejected) == [(d, "access.log", "blank") for d in ("20240506", "20240507")]
+    for query in start_visit_stream(
+        spark, stream_log_files(spark, root, 1), ranges, load_rules(rules), stream, os.path.join(scratch, "ckpt"), available_now=True
+    ):
+        query.awaitTermination()
+    assert sorted(read_visits(spark, stream.visits).collect()) == sorted(visits.collect())
+
+    # A report on this table needs no raw lines, and reads two columns of the asked day.
+    report = top_regions(spark, "no-such-folder", k=1, day="20240507", visits=visits)
+    assert [tuple(r) for r in report.collect()] == [(1, "中国", "北京市", 3)]
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<country:string,province:string>" in plan and "(day#" in plan.split("PartitionFilters")[1]

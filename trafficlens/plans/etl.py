@@ -103,7 +103,8 @@ def run_etl(
     clients = spark.read.parquet(f"{stage}/clients")
 
     finished = finish_visits(spark, enrich(visits, clients), zone)
-    overwrite_days(finished, tables.visits)
+    # Few, evenly sized files: small days are joined in one task, large ones split over several.
+    overwrite_days(finished.hint("rebalance", "day"), tables.visits)
     empty = sorted(set(days) - {row.day for row in visits.select("day").distinct().collect()})
     if empty:
         overwrite_days(finished.limit(0), tables.visits, empty)

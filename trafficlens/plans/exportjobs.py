@@ -59,6 +59,12 @@ def browser_stat_replace_day(
     return export.replace_day_folder(spark, current, rows, day, run_folder(spark, "browser-stat"))
 
 
+def with_days_replaced(spark: SparkSession, tables_dir: str, visits: DataFrame) -> DataFrame:
+    """The export table with the counts of the days in ``visits`` in place of its own; nothing is written."""
+    fresh = export.export_rows(browser_rows(visits))
+    return read_table(spark, tables_dir, "browser_stat").join(fresh, "day", "left_anti").unionByName(fresh)
+
+
 def daily_batch_run(spark: SparkSession, tables_dir: str, day: str | None = None, k: int = 10) -> DataFrame:
     """One day end to end: visits, printed reports, then the day's export rows replaced."""
     day = day or first_day(_lines(spark, tables_dir))

@@ -236,10 +236,13 @@ def visit_dedup_by_rowkey(
 
 def daily_log_etl(
     spark: SparkSession, tables_dir: str, day: str | None = None, zone: str = DEFAULT_ZONE,
-    tables: VisitTables | None = None,
+    tables: VisitTables | None = None, lines: DataFrame | None = None,
 ) -> DataFrame:
-    """Build one day's visits into the visit table and return that day's rows."""
-    lines = _lines(spark, tables_dir)
+    """Build one day's visits into the visit table and return that day's rows.
+
+    ``lines`` are raw lines from elsewhere (log files, say) in place of access_lines.
+    """
+    lines = _lines(spark, tables_dir) if lines is None else lines
     day = day or first_day(lines)
     tables = tables or VisitTables.beside(run_folder(spark, "visits"))
     run_etl(spark, day_lines(lines, day), _ranges(spark, tables_dir), _rules(spark, tables_dir), tables, zone)
@@ -247,22 +250,27 @@ def daily_log_etl(
 
 
 def log_backfill_all_days(
-    spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE, tables: VisitTables | None = None
+    spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE, tables: VisitTables | None = None,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
-    """Rebuild the visit table for every day present in the raw logs."""
+    """Rebuild the visit table for every day present in the raw logs (access_lines, or ``lines``)."""
     tables = tables or VisitTables.beside(run_folder(spark, "visits"))
-    run_etl(spark, _lines(spark, tables_dir), _ranges(spark, tables_dir), _rules(spark, tables_dir), tables, zone)
+    lines = _lines(spark, tables_dir) if lines is None else lines
+    run_etl(spark, lines, _ranges(spark, tables_dir), _rules(spark, tables_dir), tables, zone)
     return read_visits(spark, tables.visits).select(*VISIT_COLUMNS)
 
 
-def all_visits(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """The backfilled visit table of every day (written, then read back), for reports.
+def all_visits(
+    spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE, day: str | None = None
+) -> DataFrame:
+    """The backfilled visit table of every day, or one (written, then read back), for reports.
 
     Reports need only the visits, so rejected lines are not written here.
     """
     tables = VisitTables.beside(run_folder(spark, "visits"))
+    lines = _lines(spark, tables_dir)
     run_etl(
-        spark, _lines(spark, tables_dir), _ranges(spark, tables_dir), _rules(spark, tables_dir), tables, zone,
+        spark, lines if day is None else day_lines(lines, day), _ranges(spark, tables_dir), _rules(spark, tables_dir), tables, zone,
         quarantine=False,
     )
     return read_visits(spark, tables.visits).select(*VISIT_COLUMNS)

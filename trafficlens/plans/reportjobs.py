@@ -1,8 +1,9 @@
 """Report jobs over the visit table and the kept log lines.
 
 Visit reports read the visit table that the ETL writes (every day, or one day
-pruned to its partition).  Line reports count every kept request, repeats
-included.  Each job takes ``(spark, tables_dir, ...)``.
+pruned to its partition): the table given as ``visits``, or one built from the
+raw lines without it.  Line reports count every kept request, repeats included.
+Each job takes ``(spark, tables_dir, ...)``.
 """
 
 from __future__ import annotations
@@ -25,19 +26,26 @@ from trafficlens.plans.logjobs import (
 # Visit reports
 
 
-def visits_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _visits(spark: SparkSession, tables_dir: str, visits: DataFrame | None, day: str | None = None) -> DataFrame:
+    """The visits to report on, of every day or one; built from that day's raw lines alone if none are given."""
+    if visits is None:
+        return all_visits(spark, tables_dir, day=day)
+    return visits if day is None else visits.where(F.col("day") == day)
+
+
+def visits_by_region(spark: SparkSession, tables_dir: str, visits: DataFrame | None = None) -> DataFrame:
     """Visits per day, country and province."""
-    return count_by(all_visits(spark, tables_dir), "day", "country", "province")
+    return count_by(_visits(spark, tables_dir, visits), "day", "country", "province")
 
 
-def visits_by_browser(spark: SparkSession, tables_dir: str) -> DataFrame:
+def visits_by_browser(spark: SparkSession, tables_dir: str, visits: DataFrame | None = None) -> DataFrame:
     """Visits per day and browser."""
-    return count_by(all_visits(spark, tables_dir), "day", "browsername")
+    return count_by(_visits(spark, tables_dir, visits), "day", "browsername")
 
 
-def browser_stat_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def browser_stat_rows(spark: SparkSession, tables_dir: str, visits: DataFrame | None = None) -> DataFrame:
     """Browser counts per day in export shape (day, browser, cnt)."""
-    return browser_rows(all_visits(spark, tables_dir))
+    return browser_rows(_visits(spark, tables_dir, visits))
 
 
 def browser_rows(visits: DataFrame) -> DataFrame:
@@ -46,53 +54,53 @@ def browser_rows(visits: DataFrame) -> DataFrame:
     )
 
 
-def top_regions(spark: SparkSession, tables_dir: str, k: int = 10, day: str | None = None) -> DataFrame:
+def top_regions(
+    spark: SparkSession, tables_dir: str, k: int = 10, day: str | None = None, visits: DataFrame | None = None
+) -> DataFrame:
     """The k regions with the most visits (all days, or one)."""
-    visits = all_visits(spark, tables_dir)
-    if day is not None:
-        visits = visits.where(F.col("day") == day)
+    visits = _visits(spark, tables_dir, visits, day)
     counts = count_by(visits, "country", "province")
     return top_k(counts, k, [F.desc("ct"), F.asc("country"), F.asc("province")]).select(
         "rank", "country", "province", "ct"
     )
 
 
-def top_browsers(spark: SparkSession, tables_dir: str, k: int = 10, day: str | None = None) -> DataFrame:
+def top_browsers(
+    spark: SparkSession, tables_dir: str, k: int = 10, day: str | None = None, visits: DataFrame | None = None
+) -> DataFrame:
     """The k browsers with the most visits (all days, or one)."""
-    visits = all_visits(spark, tables_dir)
-    if day is not None:
-        visits = visits.where(F.col("day") == day)
+    visits = _visits(spark, tables_dir, visits, day)
     counts = count_by(visits, "browsername")
     return top_k(counts, k, [F.desc("ct"), F.asc("browsername")]).select("rank", "browsername", "ct")
 
 
-def visits_by_os(spark: SparkSession, tables_dir: str) -> DataFrame:
+def visits_by_os(spark: SparkSession, tables_dir: str, visits: DataFrame | None = None) -> DataFrame:
     """Visits per day, OS and OS version."""
-    return count_by(all_visits(spark, tables_dir), "day", "osname", "osversion")
+    return count_by(_visits(spark, tables_dir, visits), "day", "osname", "osversion")
 
 
-def region_browser_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+def region_browser_crosstab(spark: SparkSession, tables_dir: str, visits: DataFrame | None = None) -> DataFrame:
     """Visits per day, region and browser with the browser's share of the region's day."""
-    counts = count_by(all_visits(spark, tables_dir), "day", "country", "province", "browsername")
+    counts = count_by(_visits(spark, tables_dir, visits), "day", "country", "province", "browsername")
     region = Window.partitionBy("day", "country", "province")
     return counts.withColumn("share", F.col("ct") / F.sum("ct").over(region))
 
 
-def visits_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+def visits_by_hour(spark: SparkSession, tables_dir: str, visits: DataFrame | None = None) -> DataFrame:
     """Visits per local hour of their own minute text."""
-    visits = all_visits(spark, tables_dir)
+    visits = _visits(spark, tables_dir, visits)
     return count_by(visits.select(F.substring("formattime", 1, 10).alias("hour")), "hour")
 
 
-def top_urls_by_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def top_urls_by_day(spark: SparkSession, tables_dir: str, k: int = 10, visits: DataFrame | None = None) -> DataFrame:
     """Each day's k most visited urls."""
-    counts = count_by(all_visits(spark, tables_dir), "day", "url")
+    counts = count_by(_visits(spark, tables_dir, visits), "day", "url")
     return top_k_per_group(counts, ["day"], k, [F.desc("ct"), F.asc("url")]).select("day", "rank", "url", "ct")
 
 
-def crawler_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def crawler_share_by_day(spark: SparkSession, tables_dir: str, visits: DataFrame | None = None) -> DataFrame:
     """Visits, crawler visits and their share per day."""
-    visits = all_visits(spark, tables_dir)
+    visits = _visits(spark, tables_dir, visits)
     out = visits.groupBy("day").agg(
         F.count("*").alias("visits"),
         F.count_if(F.coalesce(is_crawler(F.col("browsername")), F.lit(False))).alias("crawler_visits"),
@@ -100,15 +108,15 @@ def crawler_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("share", safe_divide(F.col("crawler_visits"), F.col("visits")))
 
 
-def referer_host_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def referer_host_counts(spark: SparkSession, tables_dir: str, visits: DataFrame | None = None) -> DataFrame:
     """Visits per day and referring host ('direct' without one)."""
-    visits = all_visits(spark, tables_dir)
+    visits = _visits(spark, tables_dir, visits)
     return count_by(visits.select("day", referer_host(F.col("referer")).alias("host")), "day", "host")
 
 
-def region_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def region_daily_trend(spark: SparkSession, tables_dir: str, visits: DataFrame | None = None) -> DataFrame:
     """Each region's daily visits and the change from the previous calendar day."""
-    counts = count_by(all_visits(spark, tables_dir), "country", "province", "day")
+    counts = count_by(_visits(spark, tables_dir, visits), "country", "province", "day")
     prev_day = F.date_format(F.date_sub(F.to_date(F.col("day"), "yyyyMMdd"), 1), "yyyyMMdd")
     current = counts.withColumn("_prev_day", prev_day)
     before = counts.select(
