@@ -48,7 +48,7 @@ def test_sessions_match_plain_walk(spark):
     rows = []
     for client in range(6):
         t = base
-        for _ in range(rng.randint(1, 40)):
+        for _ in range(600 if client == 5 else rng.randint(1, 40)):  # one client sends most lines
             t += dt.timedelta(minutes=rng.choice([0, 1, 10, 29, 30, 31, 90, 600]))
             rows.append((f"10.0.0.{client}", "ua", t, f"/u{rng.randint(0, 4)}"))
     got = sorted((r.ip, r.session_start, r.session_end, r.lines, r.urls)

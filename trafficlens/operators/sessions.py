@@ -2,15 +2,14 @@
 
 A client is (ip, ua); its lines in time order form sessions, a new one starting
 when the gap to the previous line exceeds ``gap_seconds``.  One crawler may send
-a large share of all lines, so a window over each client's whole history would
-put that client in one task.  Instead:
-
-1. lines are cut into segments inside (client, hour) cells, a window per cell;
-2. the few segments of each client are chained into sessions by a second
-   window over segments only (at most a handful per client-hour);
-3. distinct urls per session come from a join of (client, hour, segment) to the
-   session number followed by a two-level distinct count, which spreads a hot
-   session over its urls.
+a large share of all lines, so no window ever runs over lines:
+
+1. lines of a client in one time slot no wider than the gap always share a
+   session, so they are aggregated to first, last and count, map-side first;
+2. a window over each client's slots chains them into sessions;
+3. distinct urls per session come from a join of (client, slot) to the session
+   number followed by a two-level distinct count, which spreads a hot session
+   over its urls.
 """
 
 from __future__ import annotations
@@ -24,29 +23,23 @@ DEFAULT_GAP_SECONDS = 30 * 60
 
 def sessions(lines: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """One row per session: ip, ua, session_start, session_end, lines, urls."""
-    gap = F.lit(gap_seconds * 1_000_000)
-    base = lines.select(*CLIENT, "ts", "url").withColumn("_us", F.unix_micros("ts")).withColumn(
-        "_hour", F.floor(F.col("_us") / F.lit(3_600_000_000))
-    )
-    cell = Window.partitionBy(*CLIENT, "_hour").orderBy("_us")
-    segmented = base.withColumn(
-        "_new", F.coalesce((F.col("_us") - F.lag("_us").over(cell)) > gap, F.lit(True)).cast("int")
-    ).withColumn("_seg", F.sum("_new").over(cell.rowsBetween(Window.unboundedPreceding, 0)))
-
-    segments = segmented.groupBy(*CLIENT, "_hour", "_seg").agg(
+    gap = gap_seconds * 1_000_000
+    us = F.unix_micros("ts")
+    base = lines.select(*CLIENT, us.alias("_us"), (us - F.pmod(us, F.lit(max(gap, 1)))).alias("_slot"), "url")
+    slots = base.groupBy(*CLIENT, "_slot").agg(
         F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.count("*").alias("_lines")
     )
     chain = Window.partitionBy(*CLIENT).orderBy("_first")
-    numbered = segments.withColumn(
+    numbered = slots.withColumn(
         "_start", F.coalesce((F.col("_first") - F.lag("_last").over(chain)) > gap, F.lit(True)).cast("int")
     ).withColumn("_session", F.sum("_start").over(chain.rowsBetween(Window.unboundedPreceding, 0)))
 
     summary = numbered.groupBy(*CLIENT, "_session").agg(
         F.min("_first").alias("_s"), F.max("_last").alias("_e"), F.sum("_lines").alias("lines")
     )
-    seg_urls = segmented.select(*CLIENT, "_hour", "_seg", "url").distinct()
+    slot_urls = base.select(*CLIENT, "_slot", "url").distinct()
     session_urls = (
-        seg_urls.join(numbered.select(*CLIENT, "_hour", "_seg", "_session"), [*CLIENT, "_hour", "_seg"])
+        slot_urls.join(numbered.select(*CLIENT, "_slot", "_session"), [*CLIENT, "_slot"])
         .groupBy(*CLIENT, "_session")
         .agg(F.count_distinct("url").alias("urls"))
     )
