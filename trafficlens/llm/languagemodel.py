@@ -3,8 +3,9 @@
 Stupid backoff: a word after another scores its share among the words that
 follow there, or, for a pair that the corpus holds only once, a fixed fraction
 of its overall share.  The sum splits into a part by word and a correction by
-pair, so pairs are exploded from the documents, joined to the corpus's table
-of pair counts and summed per document.
+pair.  The most frequent words and pairs, tables of fixed size, are looked up
+inside the tasks that read the text; all others are exploded from the
+documents, joined to the corpus's counts and summed per document.
 """
 
 from __future__ import annotations
@@ -21,40 +22,60 @@ from pyspark.sql import types as T
 from trafficlens.llm.tables import most_frequent, written
 from trafficlens.llm.words import slices, word_hashes
 
-VOCABULARY = 1 << 20  # the most frequent words have a number; all others share number 0
+VOCABULARY = 1 << 20  # words whose counts are sent to every task; all others are joined
 FREQUENT = 1 << 20  # pairs whose correction is sent to every task; all others are joined
 BACKOFF = 0.4
 PART = 4 << 20  # bytes of text that a task takes apart at a time
+WORD = 1  # the follower in the key of a single word
 
 
-def _counts(values: np.ndarray) -> pa.RecordBatch:
-    values, n = np.unique(values, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(values.astype(np.int64)), pa.array(n)], ["key", "n"])
+def _distinct(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The different rows of columns of one length, and how often each occurs."""
+    order = np.lexsort(columns[::-1])
+    columns = [c[order] for c in columns]
+    new = np.ones(len(order), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    first = np.flatnonzero(new)
+    return [c[first] for c in columns], np.diff(np.append(first, len(order)))
 
 
 class Vocabulary:
-    """Word hashes in order, and for each number the log of its share of all words."""
+    """Hashes of the most frequent words in order, and for each number its count and the log of its share.
+
+    Words that are not in it have number 0, which counts as seen once; the log
+    of their real count is added by a join.
+    """
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray, total: int) -> None:
         order = np.argsort(hashes)
         self.hashes = hashes[order]
-        self.counts = np.concatenate([[max(total - int(counts.sum()), 1)], counts[order]])
+        self.counts = np.concatenate([[1], counts[order]])
         self.shares = np.log(self.counts / max(total, 1))
 
-    def pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Word numbers and their offsets by text; pairs of neighbours as one number each, and their texts."""
-        words, offsets = word_hashes(texts)
-        words = words.astype(np.int64)
+    def numbers(self, words: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.zeros(len(words), np.int64)
         place = np.searchsorted(self.hashes, words)
-        known = self.hashes[np.minimum(place, len(self.hashes) - 1)] == words if len(self.hashes) else np.zeros(len(words), bool)
-        words = np.where(known, place + 1, 0)
+        return np.where(self.hashes[np.minimum(place, len(self.hashes) - 1)] == words, place + 1, 0)
+
+    def pairs(self, words: np.ndarray, numbers: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Key and follower of every pair of neighbours, and its text.
+
+        Two numbers make one key with follower 0; if a word has none, the key
+        is the first word's hash and the follower the second's.
+        """
         text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         inside = text[1:] == text[:-1]
-        return words, offsets, (words[:-1] << 21 | words[1:])[inside], text[1:][inside]
+        a, b = numbers[:-1][inside], numbers[1:][inside]
+        keys, followers = a << 21 | b, np.zeros(len(a), np.int64)
+        other = np.flatnonzero((a == 0) | (b == 0))
+        if len(other):
+            keys[other], followers[other] = words[:-1][inside][other], words[1:][inside][other]
+        return keys, followers, text[1:][inside]
 
-    def corrections(self, pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """What a pair seen ``n`` times adds to the backed-off score of its second word."""
-        return np.log(n / self.counts[pairs >> 21]) - np.log(BACKOFF) - self.shares[pairs & (1 << 21) - 1]
+    def corrections(self, a: np.ndarray, b: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """What a pair of word numbers seen ``n`` times adds to the backed-off score of its second word."""
+        return np.log(n / self.counts[a]) - np.log(BACKOFF) - self.shares[b]
 
 
 def model_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -69,54 +90,98 @@ def model_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", PART):
-            yield _counts(word_hashes(batch.column("text"))[0].astype(np.int64))
+            words, n = np.unique(word_hashes(batch.column("text"))[0].astype(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["word", "n"])
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", PART):
-            yield _counts(vocabulary.value.pairs(batch.column("text"))[2])
+            words, offsets = word_hashes(batch.column("text"))
+            words = words.astype(np.int64)
+            keys, followers, _ = vocabulary.value.pairs(words, vocabulary.value.numbers(words), offsets)
+            found, n = _distinct(keys, followers)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, found), pa.array(n)], ["key", "follower", "n"])
 
-    words = written(texts.select("text").mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
+    words = written(texts.select("text").mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     top = most_frequent(words, VOCABULARY).toArrow()
     total = words.agg(F.sum("n")).first()[0] or 0
-    vocabulary = context.broadcast(Vocabulary(top.column("key").to_numpy(), top.column("n").to_numpy(), total))
+    vocabulary = context.broadcast(Vocabulary(top.column("word").to_numpy(), top.column("n").to_numpy(), total))
     pairs = written(
-        texts.select("text").mapInArrow(count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1"), "pair-counts"
+        texts.select("text").mapInArrow(count_pairs, "key long, follower long, n long")
+        .groupBy("key", "follower").agg(F.sum("n").alias("n")).where("n > 1"),
+        "pair-counts",
     )
-    often = most_frequent(pairs, FREQUENT).toArrow().sort_by("key")
+    numbered = pairs.where("follower = 0").select("key", "n")
+
+    def corrections(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+        return vocabulary.value.corrections(keys >> 21, keys & (1 << 21) - 1, n)
+
+    often = most_frequent(numbered, FREQUENT).toArrow().sort_by("key")
     keys = often.column("key").to_numpy()
-    frequent = context.broadcast((keys, vocabulary.value.corrections(keys, often.column("n").to_numpy())))
+    frequent = context.broadcast((keys, corrections(keys, often.column("n").to_numpy())))
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per document with the score of all that is known here, and one per other pair of it."""
+        """A row per document with the score of all that is known here, and one per other word and pair of it."""
         row, (keys, corrections), model = TaskContext.get().partitionId() << 40, frequent.value, vocabulary.value
         for batch in slices(batches, "text", PART):
-            words, offsets, pairs, text = model.pairs(batch.column("text"))
+            words, offsets = word_hashes(batch.column("text"))
+            words = words.astype(np.int64)
+            numbers = model.numbers(words)
+            pairs, followers, text = model.pairs(words, numbers, offsets)
             n_words = np.diff(offsets)
-            before = np.concatenate([[0], np.cumsum(model.shares[words])])
+            before = np.concatenate([[0], np.cumsum(model.shares[numbers])])
             scores = before[offsets[1:]] - before[offsets[:-1]] + np.log(BACKOFF) * np.maximum(n_words - 1, 0)
             place = np.minimum(np.searchsorted(keys, pairs), max(len(keys) - 1, 0))
-            here = keys[place] == pairs if len(keys) else np.zeros(len(pairs), bool)
+            here = (keys[place] == pairs) & (followers == 0) if len(keys) else np.zeros(len(pairs), bool)
             scores += np.bincount(text[here], corrections[place[here]], len(n_words)) if here.any() else 0
-            rest, times = np.unique(np.stack([text[~here], pairs[~here]]), axis=1, return_counts=True)
+            rare = np.flatnonzero(numbers == 0)
+            of_rare = np.searchsorted(offsets, rare, "right") - 1
+            rest, times = _distinct(
+                np.concatenate([text[~here], of_rare]), np.concatenate([pairs[~here], words[rare]]),
+                np.concatenate([followers[~here], np.full(len(rare), WORD)]),
+            )
             rows = row + np.arange(len(n_words))
             row += len(n_words)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows), batch.column("id"), pa.array(n_words), pa.array(scores), pa.array(-1 - rows), pa.nulls(len(rows), pa.int64())], schema.names
-            )
+            # A document's own row has a key that no word or pair equals.
+            own = [pa.array(rows), batch.column("id"), pa.array(n_words), pa.array(scores), pa.array(-1 - rows), pa.array(np.zeros_like(rows))]
+            yield pa.RecordBatch.from_arrays([*own, pa.nulls(len(rows), pa.int64())], schema.names)
             none = [pa.nulls(len(times), t) for t in (batch.schema.field("id").type, pa.int64(), pa.float64())]
-            yield pa.RecordBatch.from_arrays([pa.array(rows[rest[0]]), *none, pa.array(rest[1]), pa.array(times)], schema.names)
+            yield pa.RecordBatch.from_arrays([pa.array(rows[rest[0]]), *none, pa.array(rest[1]), pa.array(rest[2]), pa.array(times)], schema.names)
 
     schema = T.StructType([T.StructField("row", T.LongType()), T.StructField("id", docs.schema[id_column].dataType), T.StructField("n_words", T.LongType()),
-                           T.StructField("score", T.DoubleType()), T.StructField("key", T.LongType()), T.StructField("times", T.LongType())])
+                           T.StructField("score", T.DoubleType()), T.StructField("key", T.LongType()), T.StructField("follower", T.LongType()),
+                           T.StructField("times", T.LongType())])
 
     def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, n = (c.to_numpy() for c in batch.columns)
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(vocabulary.value.corrections(keys, n))], ["key", "more"])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(np.zeros_like(keys)), pa.array(corrections(keys, n))], ["key", "follower", "more"])
+
+    def without_number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(vocabulary.value.numbers(batch.column("word").to_numpy()) == 0))
 
+    def correct_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per pair and word of it without a number; the first has the correction but for those words' counts."""
+        for batch in batches:
+            keys, followers, n = (c.to_numpy() for c in batch.columns)
+            a, b = vocabulary.value.numbers(keys), vocabulary.value.numbers(followers)
+            more = vocabulary.value.corrections(a, b, n)
+            for words, rare, part in ((keys, a == 0, more), (followers, b == 0, np.where(a == 0, 0.0, more))):
+                yield pa.RecordBatch.from_arrays([pa.array(c[rare]) for c in (keys, followers, words, part)], ["key", "follower", "word", "part"])
+
+    # A word seen once adds the log of 1, and is in no pair seen more often.
+    others = words.where("n > 1").mapInArrow(without_number, "word long, n long")
+    rare = (
+        pairs.where("follower <> 0").mapInArrow(correct_rare, "key long, follower long, word long, part double").join(others, "word")
+        .groupBy("key", "follower").agg(F.sum(F.col("part") - F.log("n")).alias("more"))
+    )
+    known = (
+        numbered.mapInArrow(correct, "key long, follower long, more double").unionByName(rare)
+        .unionByName(others.select(F.col("word").alias("key"), F.lit(WORD).cast("long").alias("follower"), F.log("n").alias("more")))
+    )
     total_score = F.sum(F.coalesce("score", F.lit(0.0)) + F.coalesce(F.col("times") * F.col("more"), F.lit(0.0)))
     return (
-        texts.mapInArrow(explode, schema).join(pairs.mapInArrow(correct, "key long, more double"), "key", "left")
+        texts.mapInArrow(explode, schema).join(known, ["key", "follower"], "left")
         .groupBy("row").agg(F.max("id").alias(id_column), F.max("n_words").alias("n_words"), total_score.alias("log_prob"))
         .select(id_column, "n_words", "log_prob", F.exp(-F.try_divide("log_prob", "n_words")).alias("perplexity"))
     )
