@@ -30,8 +30,8 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token sequences of 4096 ids."""
-    return packing.pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json"))
+    """Token sequences of 4096 ids, with the ids themselves."""
+    return packing.pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [

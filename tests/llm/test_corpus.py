@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from trafficlens.llm import jobs, labelled, languagemodel, mixing, neardup, packing, quality, rules, tokencount, toxicity, vectorsearch, warc
 from trafficlens.llm.words import word_hashes
 
@@ -141,6 +142,12 @@ def test_packing_is_exact(spark, docs):
         assert at <= 256 and at & (at - 1) == 0  # full, or a smaller power of two
 
 
+def test_pipeline_ends_in_readable_sequences(spark, docs):
+    rows = corpus_pipeline.packed(spark, docs, "").collect()
+    assert {r.doc_id for r in rows} == {None, *range(len(odd_texts()))}
+    assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in rows)
+
+
 def test_packer_stays_bounded_without_a_fit():
     packer = packing.Packer(64, max_open=5)
     windows = [w for k in range(200) for w in packer.add((k, 33), bytes(4 * 33))]
