@@ -188,6 +188,17 @@ def test_rules_measure_and_bound(spark, docs):
     assert rules.kept_documents(docs, none).columns == docs.columns
 
 
+def test_rules_together_keep_to_the_risk(spark):
+    # Each rule finds 3% of the good documents suspicious, and no document twice.
+    good = [(i, 0, False, *(25 if i % 100 // 3 == r else 0 for r in range(4))) for i in range(4000)]
+    bad = [(4000 + i, 0, False, *((40 if i % 2 else 25) if i % 4 == r else 0 for r in range(4))) for i in range(4000)]
+    measured = spark.createDataFrame([*good, *bad], ["doc", "stratum", "base_failed", *rules.RULES])
+    cutoffs = rules.safe_cutoffs(measured, measured.select("doc", (F.col("doc") < 4000).alias("good")), risk=0.05)
+    kept = {r.doc for r in measured.where(rules.verdict(cutoffs)).collect()}
+    assert sum(i not in kept for i in range(4000)) <= 0.05 * 4000
+    assert not any(4000 + i in kept for i in range(1, 4000, 2))
+
+
 def test_classifiers_on_held_out_labels(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.1")
     labels = jobs.read(spark, tables, "labels")

@@ -4,9 +4,10 @@ Each rule measures one kind of junk as a share between 0 and 1.  Its cutoff is
 not set by hand: labelled documents show how many good ones a cutoff would
 reject, and an exact binomial bound tells which cutoffs keep the rate of false
 rejections under the allowed one.  Every length class (stratum) gets its own
-cutoffs.  The error probability is divided among all rules and strata, and
-within a rule cutoffs are tried from the laxest on until one fails, so the
-guarantee holds for all of them together.
+cutoffs.  The allowed rate is divided among the rules, as each of them can
+reject other good documents, and the error probability among all rules and
+strata.  Within a rule cutoffs are tried from the laxest on until one fails.
+So the rules together keep to the allowed rate in every stratum.
 """
 
 from __future__ import annotations
@@ -115,9 +116,11 @@ def safe_cutoffs(measured_docs: DataFrame, labels: DataFrame, risk: float = 0.05
     """The step from which each rule rejects, by stratum and rule; a pair that is missing rejects nothing.
 
     ``measured_docs`` has the id as ``doc``; ``labels`` has ``doc`` and
-    ``good``.  All labelled documents that pass the base rules are used.  Of
-    the cutoffs whose false rejections stay under ``risk``, those are best that
-    reject most bad documents more than good ones; the middle one is taken.
+    ``good``.  All labelled documents that pass the base rules are used.
+    ``risk`` bounds the share of a stratum's good documents that all rules
+    together reject.  Of the cutoffs whose false rejections stay under a rule's
+    part of it, those are best that reject most bad documents more than good
+    ones; the middle one is taken.
     """
     known = labels.where("doc is not null and good is not null").groupBy("doc").agg(F.min("good").alias("good"))
     steps = F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), F.col(r).alias("step")) for r in RULES)))
@@ -130,7 +133,7 @@ def safe_cutoffs(measured_docs: DataFrame, labels: DataFrame, risk: float = 0.05
     for stratum in (0, 1):
         for rule in RULES:
             mine = [r for r in counts if (r.stratum, r.rule) == (stratum, rule)]
-            most = most_rejections(sum(r["count"] for r in mine if r.good), risk, error / (2 * len(RULES)))
+            most = most_rejections(sum(r["count"] for r in mine if r.good), risk / len(RULES), error / (2 * len(RULES)))
             gains = {}
             for step in range(STEPS, 0, -1):
                 good, bad = (sum(r["count"] for r in mine if r.good == x and r.step >= step) for x in (True, False))
