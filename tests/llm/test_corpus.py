@@ -170,6 +170,17 @@ def test_token_counts_equal_the_library(spark, docs):
         assert r.over_limit == (r.n_tokens > 100)
 
 
+def test_token_counts_include_a_last_newline(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    path = jobs.tokenizer_file("piece_bpe_32k.model")
+    count = SentencePieceProcessor(model_file=path)
+    texts = ["word \n", "two words  \n", " \n", "word\n", "word \n\n", "word \n "]
+    assert all("".join(tokencount.pre_tokens(text)) == " " + text for text in texts)
+    got = tokencount.count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
+    assert {r.doc_id: r.n_tokens for r in got} == {i: len(count.encode(text)) for i, text in enumerate(texts)}
+
+
 def test_rules_measure_and_bound(spark, docs):
     rows = {r.doc.doc_id: r for r in rules.measured(docs.select(F.struct("doc_id").alias("doc"), "text")).collect()}
     for i, text in enumerate(odd_texts()):

@@ -26,7 +26,7 @@ from trafficlens.llm.words import slices
 FREQUENT = 1 << 17  # pre-tokens sent to every task
 LONGEST_FREQUENT = 64  # characters of a frequent pre-token, which bounds that table's bytes
 HELD = 400_000  # distinct pre-tokens that a task counts before it hands them on
-_PRE_TOKEN = re.compile("[ ▁]+[^ ▁]+(?:[ ▁]+$)?|[ ▁]+$")
+_PRE_TOKEN = re.compile(r"[ ▁]+[^ ▁]+(?:[ ▁]+\Z)?|[ ▁]+\Z")
 
 
 def pre_tokens(text: str) -> list[str]:
