@@ -120,6 +120,13 @@ def test_vector_search_equals_brute_force(spark):
         assert sorted(found) == [(k + 1, i, scores[i]) for k, i in enumerate(order)]
 
 
+def test_all_vectors_of_an_id_take_part(spark):
+    rows = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [2.0, 0.0]), (1, [2.0, 0.0]), (1, [0.0, 3.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = vectorsearch.top_products(frame, F.col("vec_id") == 0, k=3, scale=1).collect()
+    assert sorted((r["rank"], r.query_id, r.vec_id, r.score) for r in found) == [(1, 0, 1, 3), (2, 0, 1, 2), (3, 0, 1, 0)]
+
+
 def test_packing_is_exact(spark, docs):
     from tokenizers import Tokenizer
 

@@ -27,12 +27,13 @@ HITS = "query_id long, vec_id long, score long"
 
 
 def scaled(vectors: DataFrame, queries: Column, scale: float, id_column: str, vector_column: str) -> DataFrame:
-    """(id, vector, asked) with components ``floor(scale * x)``, without vectors that lack a finite number."""
+    """(id, vector, asked) with components ``floor(scale * x)``, each pair of id and vector once, without vectors that lack a finite number."""
     x = F.col(vector_column)
     finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
     rows = vectors.where(F.col(id_column).isNotNull() & x.isNotNull() & F.forall(x, finite))
     whole = F.transform(x, lambda v: F.floor(scale * v.cast("double")).cast("double"))
-    return rows.select(F.col(id_column).cast("long").alias("id"), whole.alias("vector"), queries.alias("asked")).dropDuplicates(["id"])
+    known = rows.select(F.col(id_column).cast("long").alias("id"), whole.alias("vector"), queries.alias("asked"))
+    return known.groupBy("id", "vector").agg(F.max("asked").alias("asked"))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -136,9 +137,11 @@ def top_products(
 
     Returns query_id, rank (from 1), vec_id and score; equal scores are ranked
     by id.  Vectors that are null, hold a null or a number that is not finite,
-    or have no id take no part.  Rows that share an id are one vector repeated:
-    none is a result of another, and each is listed once.  All vectors must
-    have one length, and scaled components at most 2^24.
+    or have no id take no part.  Equal vectors of one id count once.  An id with
+    different vectors stands for all of them: its results are the ``k`` best
+    products of any of them with vectors of other ids, and it is listed for
+    each of its vectors that is among another's best.  All vectors must have
+    one length, and scaled components at most 2^24.
     """
     usable = written(scaled(vectors, queries, scale, id_column, vector_column), "vectors")
     pivots = choose_pivots(usable)
