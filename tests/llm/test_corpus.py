@@ -226,6 +226,13 @@ def test_classifiers_on_held_out_labels(spark, data_dir):
         assert np.mean([r.predicted == r[label] for r in rows]) >= least
 
 
+def test_sample_has_one_row_per_document(spark):
+    docs = spark.createDataFrame([*((1, f"text {i}") for i in range(50)), (2, "b"), (3, None)], "doc long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 0), (2, 1), (3, 1)], "doc long, label int")
+    rows = labelled.sample(docs, labels, 10).to_pylist()
+    assert [(r["doc"], r["text"], r["label"]) for r in rows] == [(1, "text 0", 0.0), (2, "b", 1.0)]
+
+
 def test_classifiers_take_odd_texts(spark, docs):
     texts, labels = pa.array([prose(k, 30) + (" awful." if k % 2 else ".") for k in range(80)]), np.arange(80) % 2.0
     toxic = toxicity.fit(texts, labels)

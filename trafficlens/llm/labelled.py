@@ -18,10 +18,12 @@ def sample(docs: DataFrame, labels: DataFrame, size: int) -> pa.Table:
     """At most ``size`` labelled documents (``text``, ``label`` 0 or 1), the same ones each time.
 
     ``docs`` has ``doc`` and ``text``; ``labels`` has ``doc`` and ``label``.
-    A document with several labels counts with the smallest.
+    A document with several labels counts with the smallest, and one with
+    several texts with the first in order.
     """
     known = labels.where("doc is not null and label is not null").groupBy("doc").agg(F.min("label").alias("label"))
     chosen = known.orderBy(F.xxhash64("doc"), "doc").limit(size)
-    # At most ``size`` ids, whatever the corpus holds, so its texts need no shuffle.
+    # At most ``size`` ids, whatever the corpus holds, so only their texts are shuffled.
     texts = docs.join(F.broadcast(chosen), "doc").where(F.char_length("text") <= LONGEST)
-    return texts.select("doc", "text", F.col("label").cast("double").alias("label")).toArrow().sort_by([("doc", "ascending")])
+    one = texts.groupBy("doc", "label").agg(F.min("text").alias("text"))
+    return one.select("doc", "text", F.col("label").cast("double").alias("label")).toArrow().sort_by([("doc", "ascending")])
