@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.llm import labelled, languagemodel, mixing, neardup, packing, quality, rules, tokencount, toxicity, vectorsearch, warc
+from trafficlens.llm import (
+    centroids, labelled, languagemodel, lexicalsearch, mixing, neardup, packing, quality, rules, tokencount, toxicity, vectorlinks, vectorsearch, warc,
+)
 
 TOXIC = 0.7  # score from which a document counts as toxic
 
@@ -87,3 +89,19 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is under a bigram model of the whole corpus."""
     return languagemodel.model_scores(read(spark, tables_dir, "documents"))
+
+
+def centroid_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All vectors in 40 clusters after five rounds."""
+    return centroids.centroid_clusters(read(spark, tables_dir, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return lexicalsearch.ranked_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors of one label that point almost the same way."""
+    found = vectorlinks.linked_vectors(read(spark, tables_dir, "embeddings"))
+    return found.select("*", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
