@@ -13,7 +13,7 @@ from trafficlens.plans.etl import VisitTables, read_quarantine, read_visits, run
 from trafficlens.plans.reportjobs import top_regions
 from trafficlens.sources import export
 from trafficlens.sources.logfiles import read_log_day, read_log_files, stream_log_files
-from trafficlens.streaming.logs import start_visit_stream
+from trafficlens.streaming.logs import read_streamed_visits, start_visit_stream
 
 
 def test_read_log_day(spark, scratch):
@@ -75,11 +75,10 @@ def test_log_files_to_visits_and_reports(spark, scratch):
     assert {r.day: r["count"] for r in visits.groupBy("day").count().collect()} == {"20240506": 8, "20240507": 8}
     rejected = read_quarantine(spark, batch.quarantine).collect()
     assert sorted((r.day, r.file, r.reason) for r in rejected) == [(d, "access.log", "blank") for d in ("20240506", "20240507")]
-    for query in start_visit_stream(
+    start_visit_stream(
         spark, stream_log_files(spark, root, 1), ranges, load_rules(rules), stream, os.path.join(scratch, "ckpt"), available_now=True
-    ):
-        query.awaitTermination()
-    assert sorted(read_visits(spark, stream.visits).collect()) == sorted(visits.collect())
+    ).awaitTermination()
+    assert sorted(read_streamed_visits(spark, stream.visits).collect()) == sorted(visits.collect())
 
     # A report on this table needs no raw lines, and reads two columns of the asked day.
     report = top_regions(spark, "no-such-folder", k=1, day="20240507", visits=visits)

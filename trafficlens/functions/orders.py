@@ -20,9 +20,28 @@ WHOLE_NUMBER = r"^-?[0-9]+\z"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+# A string with its quotes, or a number outside of strings.
+STRING_OR_NUMBER = r'("(?:[^"\\]++|\\.)*+")|(-?[0-9][0-9.eE+-]*)'
+
+
+def _quote_numbers(value: Column) -> Column:
+    """JSON text with every number as a string of the same characters.
+
+    Control characters, which JSON text cannot hold, mark where quotes go.
+    """
+    marked = F.regexp_replace(value, STRING_OR_NUMBER, "$1\u0001$2\u0002")
+    return F.translate(F.replace(marked, F.lit("\u0001\u0002"), F.lit("")), "\u0001\u0002", '""')
+
+
 def decode(value: Column) -> Column:
-    """The order struct of a message value (fields null when absent)."""
-    return F.from_json(value, ORDER_SCHEMA)
+    """The order struct of a message value (fields null when absent).
+
+    The JSON reader would write numbers its own way (1.50 as 1.5), so numbers
+    are read as strings.  A list or an object in a field is left as it is.
+    """
+    plain, quoted = F.from_json(value, ORDER_SCHEMA), F.from_json(_quote_numbers(value), ORDER_SCHEMA)
+    exact = [F.when(plain[f].rlike(r"^[\[{]"), plain[f]).otherwise(quoted[f]).alias(f) for f in ORDER_FIELDS]
+    return F.when(value.rlike(r":[ \t\n\r]*-?[0-9]"), F.struct(*exact)).otherwise(plain)
 
 
 def is_json_object(value: Column) -> Column:

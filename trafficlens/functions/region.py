@@ -3,7 +3,7 @@
 The rules are tested in order and the first match wins; whatever a rule leaves
 unset is ``unknown``.  A marker character (省 province, 市 city, 区 district,
 县 county) counts only when it is not the first character of the text it is
-searched in.
+searched in; only a 市 right after the 省 counts too.
 
 1. empty, 局域网 (LAN), or text starting with CZ88 once trimmed: 中国 / 上海市
 2. 省 after the first character: 中国, province through 省, city after it through the next 市
@@ -38,10 +38,10 @@ INNER_MONGOLIA = "内蒙古自治区"
 PROVINCE, CITY, DISTRICT, COUNTY = "省", "市", "区", "县"
 
 
-def _through(text: Column, marker: str) -> Column:
-    """Text up to and including ``marker`` when it is not the first character, else null."""
+def _through(text: Column, marker: str, first: int = 2) -> Column:
+    """Text up to and including ``marker`` when that is character ``first`` or a later one, else null."""
     pos = F.locate(marker, text)
-    return F.when(pos > 1, F.substring(text, F.lit(1), pos))
+    return F.when(pos >= first, F.substring(text, F.lit(1), pos))
 
 
 def _tail(text: Column, drop: int) -> Column:
@@ -74,7 +74,7 @@ def normalize(location: Column, lan_province: str = DEFAULT_LAN_PROVINCE) -> Col
         )
         .when(
             prov_pos > 1,
-            region(F.lit(CHINA), F.substring(loc, F.lit(1), prov_pos), _through(after_prov, CITY)),
+            region(F.lit(CHINA), F.substring(loc, F.lit(1), prov_pos), _through(after_prov, CITY, first=1)),
         )
         .when(F.length(loc) == 1, region(unknown))
         .when(

@@ -55,7 +55,7 @@ def _range_markers(ranges: DataFrame, payload: list[str]) -> DataFrame:
 
 
 def address_geo(ips: DataFrame, ranges: DataFrame) -> DataFrame:
-    """For distinct address texts ``ips(ip)``: location, area, country, province, city.
+    """For distinct address texts ``ips(ip)``: location, area, country, province, city, and whether a range has it (``in_range``).
 
     Valid IPv4 in a range gets the range's place and its region; any other
     non-blank text gets the miss values; a null or blank ip gets nulls.
@@ -105,11 +105,12 @@ def address_geo(ips: DataFrame, ranges: DataFrame) -> DataFrame:
             .alias(c)
             for c in GEO_COLUMNS
         ],
+        F.col("rng").isNotNull().alias("in_range"),
     )
 
 
 def ip_geo_join(lines: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Attach location, area, country, province, city to every row of ``lines`` by its ``ip``.
+    """Attach location, area, country, province, city and ``in_range`` to every row of ``lines`` by its ``ip``.
 
     The row count never changes.  Lookups run once per distinct address; the
     result joins back on the address text (Spark broadcasts it at run time when
@@ -123,6 +124,19 @@ def ip_geo_join(lines: DataFrame, ranges: DataFrame) -> DataFrame:
 # Range-table checks and listings
 
 
+def _touched_blocks(ranges: DataFrame) -> DataFrame:
+    """Every /16 block that a range touches; a range that is there twice with the same place counts once."""
+    own = F.struct("ip_start", "ip_end", "location", "area").alias("_range")
+    different = ranges.where(F.col("ip_start") <= F.col("ip_end")).select("ip_start", "ip_end", own).distinct()
+    return different.select("*", F.explode(F.sequence(bucket16(F.col("ip_start")), bucket16(F.col("ip_end")))).alias("bucket"))
+
+
+def _overlapping(touched: DataFrame) -> DataFrame:
+    """Ranges whose start an earlier range of the block covers."""
+    earlier = Window.partitionBy("bucket").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return touched.withColumn("_reach", F.max("ip_end").over(earlier)).where(F.col("_reach") >= F.col("ip_start"))
+
+
 def range_problems(ranges: DataFrame) -> DataFrame:
     """One row per problem: inverted bounds, values outside 32 bits, overlapping ranges.
 
@@ -141,24 +155,15 @@ def range_problems(ranges: DataFrame) -> DataFrame:
         "ip_start", "ip_end", F.lit("out_of_range").alias("problem"), F.lit(None).cast("long").alias("other_start")
     )
 
-    valid = base.where(F.col("ip_start") <= F.col("ip_end"))
-    touched = valid.select(
-        "ip_start", "ip_end", F.explode(F.sequence(bucket16(F.col("ip_start")), bucket16(F.col("ip_end")))).alias("bucket")
-    )
-    w = Window.partitionBy("bucket").orderBy("ip_start").rowsBetween(Window.unboundedPreceding, -1)
-    flagged = (
-        touched.withColumn("_reach", F.max("ip_end").over(w))
-        .where(F.col("_reach") >= F.col("ip_start"))
-        .select("ip_start", "ip_end")
-        .distinct()
-    )
+    touched = _touched_blocks(ranges)
+    flagged = _overlapping(touched).select("ip_start", "ip_end", "_range").distinct()
     partners = touched.select(
-        F.col("bucket").alias("p_bucket"), F.col("ip_start").alias("other_start"), F.col("ip_end").alias("other_end")
+        F.col("bucket").alias("p_bucket"), F.col("ip_start").alias("other_start"), F.col("ip_end").alias("other_end"), F.col("_range").alias("_other")
     )
     overlaps = flagged.join(
         partners,
         (bucket16(F.col("ip_start")) == F.col("p_bucket"))
-        & (F.col("other_start") < F.col("ip_start"))
+        & (F.col("_other") < F.col("_range"))
         & (F.col("other_end") >= F.col("ip_start")),
     ).select("ip_start", "ip_end", F.lit("overlap").alias("problem"), "other_start")
     return inverted.unionByName(outside).unionByName(overlaps)
@@ -170,13 +175,7 @@ def has_range_problems(ranges: DataFrame) -> bool:
     odd = (F.col("ip_start") > F.col("ip_end")) | (F.least("ip_start", "ip_end") < 0) | (
         F.greatest("ip_start", "ip_end") > MAX_IPV4
     )
-    touched = base.where(~odd).select(
-        "ip_start", "ip_end",
-        F.explode(F.sequence(bucket16(F.col("ip_start")), bucket16(F.col("ip_end")))).alias("bucket"),
-    )
-    w = Window.partitionBy("bucket").orderBy("ip_start").rowsBetween(Window.unboundedPreceding, -1)
-    overlapping = touched.withColumn("_reach", F.max("ip_end").over(w)).where(F.col("_reach") >= F.col("ip_start"))
-    flagged = base.where(odd).select("ip_start").unionByName(overlapping.select("ip_start"))
+    flagged = base.where(odd).select("ip_start").unionByName(_overlapping(_touched_blocks(ranges.where(~odd))).select("ip_start"))
     return len(flagged.limit(1).collect()) > 0
 
 

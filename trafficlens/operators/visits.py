@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions.agents import Rule
 from trafficlens.functions.timefmt import DEFAULT_ZONE, minute_text
+from trafficlens.operators import logs
 from trafficlens.operators.agents import AGENT_COLUMNS, classify_agents
 from trafficlens.operators.geo import address_geo
 
@@ -65,6 +66,30 @@ def dedup_visits(kept: DataFrame) -> DataFrame:
     )
 
 
+def visits_and_rejects(lines: DataFrame) -> DataFrame:
+    """Both results of raw lines in one pass over them.
+
+    A row with ``rejected`` null is a visit, as ``dedup_visits`` gives it.  Any
+    other stands for ``copies`` equal rejected lines (file, line_no, value,
+    reason), of which there can be more than one where lines have no number.
+    """
+    parsed = logs.parse(lines)
+    kept = F.col("reason").isNull()
+    identity = [F.when(kept, F.col(c)).alias(c) for c in IDENTITY if c != "day"]
+    rejected = F.when(~kept, F.struct("file", "line_no", "value", "reason")).alias("rejected")
+    survivor = F.max(F.when(kept, F.struct("ts", "status", "bytessent", "method", "protocal", "time"))).alias("s")
+    return parsed.groupBy("day", *identity, rejected).agg(survivor, F.count("*").alias("copies")).select(
+        *IDENTITY, "s.time", "s.method", "s.protocal", "s.status", "s.bytessent", "s.ts", "rejected", "copies"
+    )
+
+
+def split_visits_and_rejects(both: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What ``visits_and_rejects`` holds, as visits and as quarantined lines."""
+    again = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy")
+    rejected = both.where("rejected is not null").select("rejected.*", "day", again).drop("_copy")
+    return both.where("rejected is null").drop("rejected", "copies"), rejected
+
+
 def dedup_by_rowkey(kept: DataFrame) -> DataFrame:
     """One row per row key, as a keyed store keeps it: colliding identities merge.
 
@@ -138,5 +163,5 @@ def rowkey_collisions(kept: DataFrame) -> DataFrame:
 __all__ = [
     "AGENT_COLUMNS", "CELL_QUALIFIERS", "IDENTITY", "VISIT_COLUMNS", "build_visits",
     "client_dimension", "dedup_by_rowkey", "dedup_visits", "enrich", "finish_visits",
-    "rowkey", "rowkey_collisions", "with_rowkey",
+    "rowkey", "rowkey_collisions", "split_visits_and_rejects", "visits_and_rejects", "with_rowkey",
 ]

@@ -2,16 +2,16 @@
 
 Plan per run:
 
-1. Parse the chosen days' lines (narrow).  Rejected lines go to the quarantine
-   table, partitioned by day.
-2. Deduplicate kept lines into visits (one hash aggregation, partial step
-   map-side) and write them to the run's staging folder.  Writing cuts the
-   lineage, so a lost executor never forces a re-read of the raw logs.
+1. Read the chosen days' lines once: one aggregation turns kept lines into
+   visits and carries rejected lines along.  Its result, much smaller than the
+   lines, goes to the run's staging folder.  Writing cuts the lineage, so a
+   lost executor never forces a re-read of the raw logs.
+2. Replace the quarantined lines of these days.
 3. Build the client dimension (distinct ip, ua with place and agent columns)
    from the staged visits' two columns, and stage it too.  Spark now knows its
    real size: it is broadcast when below ``spark.sql.autoBroadcastJoinThreshold``
    and shuffle-joined otherwise (adaptive execution splits skewed keys).
-4. Join, add the minute and the row key, and replace exactly the days written
+4. Join, add the minute and the row key, and replace exactly the days read
    (dynamic partition overwrite).  A failed run leaves the old partitions.
    The staging folder, made by this run, is then removed.
 """
@@ -24,10 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.functions.timefmt import DEFAULT_ZONE
-from trafficlens.operators import logs
 from trafficlens.operators.agents import load_rules
 from trafficlens.operators.geo import require_valid_ranges
-from trafficlens.operators.visits import client_dimension, dedup_visits, enrich, finish_visits
+from trafficlens.operators.visits import client_dimension, enrich, finish_visits, split_visits_and_rejects, visits_and_rejects
 from trafficlens.session import remove_run_folder, run_folder
 from trafficlens.sources.tables import QUARANTINE, VISITS
 
@@ -45,22 +44,16 @@ class VisitTables:
         return cls(visits=f"{root}/visits", quarantine=f"{root}/quarantine")
 
 
-def overwrite_days(df: DataFrame, path: str, days: list[str] | None = None) -> None:
-    """Replace the day partitions present in ``df`` under ``path``; other days stay.
-
-    With ``days``, a day of it without rows in ``df`` is replaced by an empty
-    partition, after the other days' rows are written.
-    """
+def overwrite_days(df: DataFrame, path: str, empty: list[str] = ()) -> None:
+    """Replace the day partitions present in ``df`` under ``path``, and those of ``empty`` by empty ones; other days stay."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(path)
     )
-    if days:
-        present = {row.day for row in df.select("day").distinct().collect()}
-        for day in sorted(set(days) - present):
-            df.limit(0).drop("day").coalesce(1).write.mode("overwrite").parquet(f"{path}/day={day}")
+    for day in empty:
+        df.limit(0).drop("day").coalesce(1).write.mode("overwrite").parquet(f"{path}/day={day}")
 
 
 def run_etl(
@@ -72,30 +65,29 @@ def run_etl(
     zone: str = DEFAULT_ZONE,
     check_lookups: bool = True,
     quarantine: bool = True,
+    days: list[str] | None = None,
 ) -> None:
     """Build visits from ``lines`` (day, file, line_no, value) and replace their days.
 
     The range and rule tables are checked first; any problem stops the job
     before anything is written.  ``quarantine=False`` skips writing rejected
-    lines (one pass over the raw lines less) when only the visits are wanted.
+    lines when only the visits are wanted.  ``days`` are replaced even if they
+    have no lines.
     """
     if check_lookups:
         require_valid_ranges(ranges)
     rule_list = load_rules(rules, check=check_lookups)
     stage = run_folder(spark, "etl-stage")
 
-    days = [row.day for row in lines.select("day").distinct().collect()]
-    parsed = logs.parse(lines)
+    visits_and_rejects(lines).write.parquet(f"{stage}/lines")
+    both = spark.read.parquet(f"{stage}/lines")
+    visits, rejected = split_visits_and_rejects(both)
+    found = {True: set(), False: set()}  # days with visits, days with rejected lines
+    for row in both.select("day", F.col("rejected").isNull().alias("kept")).distinct().collect():
+        found[row.kept].add(row.day)
+    every = found[True] | found[False] | set(days or ())
     if quarantine:
-        rejected = parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "value", "reason", "day")
-        rejected.write.parquet(f"{stage}/rejected")
-        overwrite_days(spark.read.schema(QUARANTINE).parquet(f"{stage}/rejected"), tables.quarantine, days)
-
-    kept = parsed.where(F.col("reason").isNull()).select(
-        "day", "ip", "time", "method", "url", "protocal", "status", "bytessent", "referer", "ua", "ts"
-    )
-    dedup_visits(kept).write.parquet(f"{stage}/visits")
-    visits = spark.read.parquet(f"{stage}/visits")
+        overwrite_days(rejected, tables.quarantine, sorted(every - found[False]))
 
     client_dimension(visits.select("ip", "ua").distinct(), ranges, rule_list).write.parquet(
         f"{stage}/clients"
@@ -104,11 +96,8 @@ def run_etl(
 
     finished = finish_visits(spark, enrich(visits, clients), zone)
     # Few, evenly sized files: small days are joined in one task, large ones split over several.
-    overwrite_days(finished.hint("rebalance", "day"), tables.visits)
-    empty = sorted(set(days) - {row.day for row in visits.select("day").distinct().collect()})
-    if empty:
-        overwrite_days(finished.limit(0), tables.visits, empty)
-    # The staged visits and client table were made by this run; the visit table now holds the result.
+    overwrite_days(finished.hint("rebalance", "day"), tables.visits, sorted(every - found[True]))
+    # The staged tables were made by this run; the visit table now holds the result.
     remove_run_folder(spark, stage)
 
 

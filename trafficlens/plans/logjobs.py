@@ -26,7 +26,8 @@ from trafficlens.operators.visits import (
 )
 from trafficlens.plans.etl import VisitTables, day_lines, read_quarantine, read_visits, run_etl
 from trafficlens.session import run_folder
-from trafficlens.sources.tables import read_table
+from trafficlens.sources.logfiles import log_days, read_log_files
+from trafficlens.sources.tables import ACCESS_LINES, read_table
 
 
 def _lines(spark, tables_dir):
@@ -156,7 +157,7 @@ def geo_miss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = _kept(spark, tables_dir).select("day", "ip").where(~is_blank(F.col("ip")))
     per_ip = kept.groupBy("day", "ip").agg(F.count("*").alias("lines"))
     located = geo_join(per_ip, ranges)
-    return located.where(F.col("location") == "未知国家").select("day", "ip", "lines")
+    return located.where(~F.col("in_range")).select("day", "ip", "lines")
 
 
 def unknown_agent_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,6 +261,17 @@ def log_backfill_all_days(
     return read_visits(spark, tables.visits).select(*VISIT_COLUMNS)
 
 
+def log_files_etl(
+    spark: SparkSession, tables_dir: str, root: str, zone: str = DEFAULT_ZONE, tables: VisitTables | None = None,
+) -> DataFrame:
+    """Build the visit table from raw text files ``<root>/<yyyyMMdd>/*``; every day directory found is replaced."""
+    tables = tables or VisitTables.beside(run_folder(spark, "visits"))
+    days = log_days(spark, root)
+    lines = read_log_files(spark, root) if days else spark.createDataFrame([], ACCESS_LINES)
+    run_etl(spark, lines, _ranges(spark, tables_dir), _rules(spark, tables_dir), tables, zone, days=days)
+    return read_visits(spark, tables.visits).select(*VISIT_COLUMNS)
+
+
 def all_visits(
     spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE, day: str | None = None
 ) -> DataFrame:
@@ -372,7 +384,7 @@ WITH r AS (
     CASE WHEN location IS NULL OR location = '' OR location = '局域网' OR starts_with(trim(location, ' '), 'CZ88')
            THEN ['中国', '上海市', 'unknown']
          WHEN sheng > 1 THEN ['中国', substr(location, 1, sheng),
-           CASE WHEN instr(substr(location, sheng + 1), '市') > 1
+           CASE WHEN instr(substr(location, sheng + 1), '市') > 0
                 THEN substr(substr(location, sheng + 1), 1, instr(substr(location, sheng + 1), '市')) ELSE 'unknown' END]
          WHEN length(location) = 1 THEN ['unknown', 'unknown', 'unknown']
          WHEN starts_with(location, '内蒙') THEN ['中国', '内蒙古自治区',
@@ -410,7 +422,7 @@ regions AS (""" + REGION_RULES_SQL + """
     END AS ipnum
   FROM kept
 ), geo_lines AS (
-  SELECT n.*,
+  SELECT n.*, g.ip_start IS NOT NULL AS in_range,
     CASE WHEN regexp_full_match(n.ip, '[ \\t\\n\\r\\f\\x0B]*') THEN NULL WHEN g.ip_start IS NULL THEN '未知国家' ELSE g.location END AS location,
     CASE WHEN regexp_full_match(n.ip, '[ \\t\\n\\r\\f\\x0B]*') THEN NULL WHEN g.ip_start IS NULL THEN '未知地区' ELSE g.area END AS area,
     CASE WHEN regexp_full_match(n.ip, '[ \\t\\n\\r\\f\\x0B]*') THEN NULL WHEN g.ip_start IS NULL THEN '未知国家' ELSE g.country END AS country,
@@ -443,7 +455,7 @@ SELECT ua, browsername, browserversion, osname, osversion FROM agent_classes
 
 GEO_MISS_REPORT_SQL = ENRICHED_LINES_SQL + """
 SELECT day, ip, count(*) AS lines FROM geo_lines
-WHERE location = '未知国家' GROUP BY day, ip
+WHERE NOT in_range AND location IS NOT NULL GROUP BY day, ip
 """
 
 UNKNOWN_AGENT_REPORT_SQL = ENRICHED_LINES_SQL + """
@@ -583,8 +595,9 @@ UNION ALL
 SELECT ip_start, ip_end, 'out_of_range', NULL FROM ip_ranges
 WHERE least(ip_start, ip_end) < 0 OR greatest(ip_start, ip_end) > 4294967295
 UNION ALL
-SELECT a.ip_start, a.ip_end, 'overlap', b.ip_start FROM ip_ranges a JOIN ip_ranges b
-  ON b.ip_start < a.ip_start AND b.ip_end >= a.ip_start AND b.ip_start <= b.ip_end AND a.ip_start <= a.ip_end
+SELECT a.ip_start, a.ip_end, 'overlap', b.ip_start FROM (SELECT DISTINCT * FROM ip_ranges) a JOIN (SELECT DISTINCT * FROM ip_ranges) b
+  ON (b.ip_start, b.ip_end, b.location, b.area) < (a.ip_start, a.ip_end, a.location, a.area)
+  AND b.ip_end >= a.ip_start AND b.ip_start <= b.ip_end AND a.ip_start <= a.ip_end
 """
 
 LOG_SCAN_SQL = """

@@ -12,10 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from trafficlens.functions.orders import ORDER_SCHEMA
 from trafficlens.functions.timefmt import DEFAULT_ZONE, local_time
 from trafficlens.operators import orders as ops
+from trafficlens.sources import arrivals
+from trafficlens.sources.tables import ORDER_MESSAGES
 
 DEFAULT_TRIGGER = "5 seconds"
 
@@ -153,6 +157,38 @@ def read_windowed_totals(spark: SparkSession, out: str) -> DataFrame:
     return parts.groupBy("day").agg(F.sum("paid_orders").alias("paid_orders"), F.sum("revenue").alias("revenue"))
 
 
+ARCHIVE = T.StructType([
+    *(ORDER_MESSAGES[c] for c in ("topic", "partition", "offset", "ts")), *ORDER_SCHEMA.fields,
+    T.StructField("day", T.StringType()), T.StructField("paid", T.IntegerType()), T.StructField("paid_fee", T.LongType()),
+])
+
+
+def start_order_archive(
+    stream: DataFrame, path: str, quarantine: str, checkpoint: str, trigger: str | None = None, available_now: bool = False,
+) -> StreamingQuery:
+    """Store decoded orders for good, and rejected messages with their reason in ``quarantine``.
+
+    Each batch adds its orders to a table that is merged by order id when it is
+    read, so the earliest copy of an order stands for it, also when it arrives
+    last or carries another day.  The stream needs no state and drops nothing
+    for lateness.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        added = arrivals.batch_name(checkpoint, batch_id)
+        orders = ops.first_delivery(ops.with_measures(ops.kept_orders(batch)))
+        arrivals.add_rows(orders.select(*ARCHIVE.names), path, added)
+        _write_partition(ops.rejected_orders(batch).withColumn("added", F.lit(added)), quarantine, "added")
+
+    writer = stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger, available_now).start()
+
+
+def read_order_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Every stored order once; messages without an order id are orders of their own."""
+    return ops.first_delivery(arrivals.read_rows(spark, path, ARCHIVE))
+
+
 def read_totals(spark: SparkSession, out: str) -> DataFrame:
     """The per-day totals table written by ``start_running_totals``."""
     return spark.read.schema("paid_orders long, revenue long, day string").parquet(out).select(
