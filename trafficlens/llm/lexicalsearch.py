@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trafficlens.llm.tables import written
+from trafficlens.llm.tables import LARGE_ROWS, written
 from trafficlens.llm.words import LETTERS, slices, word_hashes
 
 QUERIES = 2_000  # queries that a pass over the index answers
@@ -80,7 +80,7 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     documents, total = counted.agg(F.count("*"), F.sum("n")).first()
     m = F.expr(f"100 - 90 + (90 * n * {documents}L) div {total or 1}L")
     ordered = counted.select(m.alias("m"), "id", "terms", "tfs").repartitionByRange("m", "id").sortWithinPartitions("m", "id")
-    return written(ordered.mapInArrow(group, STRATA), "search-index"), documents
+    return written(ordered.mapInArrow(group, STRATA), "search-index", LARGE_ROWS), documents
 
 
 class Queries:
@@ -102,29 +102,32 @@ class Queries:
         return np.where(self.terms[place] == terms, place, -1)
 
 
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of all runs that start somewhere and have a length, one after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.append(0, np.cumsum(lengths))[:-1], lengths)
+
+
 class Stratum:
-    """What a row of the index holds for the terms of the queries."""
-
-    def __init__(self, row: dict, queries: Queries, weights: np.ndarray) -> None:
-        of = queries.numbers(np.frombuffer(row["terms"], np.int64))
-        tfs, lengths = np.frombuffer(row["tfs"], np.int32).astype(np.int64), np.frombuffer(row["lengths"], np.int32)
-        asked = of >= 0
-        places = np.frombuffer(row["places"], np.uint16)[np.repeat(asked, lengths)]
-        of, tfs, lengths = of[asked], tfs[asked], lengths[asked]
-        impacts = weights[of] * (1_000_000_000 * tfs // (1000 * tfs + 8 * row["m"]))
-        self.ids, self.places, self.impacts = np.frombuffer(row["ids"], np.int64), places, np.repeat(impacts, lengths)
-        ends = np.append(0, np.cumsum(lengths))
-        first = np.searchsorted(of, np.arange(len(weights) + 1))
-        self.ends = ends[first]  # of each term's postings
+    """A row of the index as the queries see it; the lists of documents stay in the batch until they are needed."""
+
+    def __init__(self, batch: pa.RecordBatch, row: int, queries: Queries, weights: np.ndarray) -> None:
+        read = lambda name, kind: np.frombuffer(batch.column(name)[row].as_buffer(), kind)
+        of, lengths = queries.numbers(read("terms", np.int64)), read("lengths", np.int32).astype(np.int64)
+        asked = np.flatnonzero(of >= 0)
+        of, tfs = of[asked], read("tfs", np.int32)[asked].astype(np.int64)
+        self.ids, self.places = read("ids", np.int64), read("places", np.uint16)
+        self.starts, self.lengths = (np.cumsum(lengths) - lengths)[asked], lengths[asked]
+        self.impacts = weights[of] * (1_000_000_000 * tfs // (1000 * tfs + 8 * batch.column("m")[row].as_py()))
+        self.lists = np.searchsorted(of, np.arange(len(weights) + 1))  # where each term's lists begin
         best = np.zeros(len(weights), np.int64)
-        np.maximum.at(best, of, impacts)
+        np.maximum.at(best, of, self.impacts)
         self.bounds = np.bincount(queries.query, best[queries.term], len(queries.ids))
 
     def scores(self, terms: np.ndarray) -> np.ndarray:
         """The score of each document for a query of these terms; doubles hold these whole numbers exactly."""
-        start, n = self.ends[terms], self.ends[terms + 1] - self.ends[terms]
-        at = np.arange(n.sum()) + np.repeat(start - np.append(0, np.cumsum(n))[:-1], n)
-        return np.bincount(self.places[at], self.impacts[at], len(self.ids))
+        lists = _runs(self.lists[terms], self.lists[terms + 1] - self.lists[terms])
+        lengths = self.lengths[lists]
+        return np.bincount(self.places[_runs(self.starts[lists], lengths)], np.repeat(self.impacts[lists], lengths), len(self.ids))
 
 
 def _answer(index: DataFrame, documents: int, queries: Queries, k: int) -> DataFrame:
@@ -146,7 +149,7 @@ def _answer(index: DataFrame, documents: int, queries: Queries, k: int) -> DataF
         ids = [np.zeros(0, np.int64) for _ in queries.ids]
         scores = [np.zeros(0) for _ in queries.ids]
         for batch in batches:
-            strata = [Stratum(row, queries, weights) for row in batch.to_pylist()]
+            strata = [Stratum(batch, row, queries, weights) for row in range(len(batch))]
             if not strata:
                 continue
             bounds = np.array([s.bounds for s in strata])

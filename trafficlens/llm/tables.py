@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from trafficlens.session import run_folder
 
+LARGE_ROWS = 16 << 20  # bytes of a row group for tables whose rows are blocks of data
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a Parquet table of its own in the shared folder, computed once."""
+
+def written(df: DataFrame, name: str, group_bytes: int = 128 << 20) -> DataFrame:
+    """``df`` as a Parquet table of its own in the shared folder, computed once.
+
+    Tasks hold a row group of up to ``group_bytes`` as they write it, and again
+    as they read it if it has few rows; tables with large rows need small ones.
+    """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", group_bytes).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

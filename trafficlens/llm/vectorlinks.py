@@ -13,13 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficlens.llm.components import components
-from trafficlens.llm.tables import written
+from trafficlens.llm.tables import LARGE_ROWS, written
 
 TILE = 2048  # vectors in a tile
 SPREAD = 32  # tasks that the pairs of one label's tiles are spread over
@@ -32,18 +33,32 @@ def _directions(vectors: DataFrame, id_column: str, vector_column: str, label_co
 
     Vectors that can have links share their keys with equal ones only; all others have no unit vector.
     """
-    finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-    x = F.transform(vector_column, lambda v: v.cast("double"))
-    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).alias("label"), x.alias("x"))
-    usable = F.col("id").isNotNull() & F.col("label").isNotNull() & F.forall("x", finite) & F.exists("x", lambda v: v != 0)
-    rows = rows.withColumn("x", F.when(usable, F.col("x")))
-    rows = rows.withColumn("largest", F.array_max(F.transform("x", F.abs)))
-    rows = rows.withColumn("x", F.transform("x", lambda v: v / F.col("largest")))  # squares neither vanish nor overflow
-    rows = rows.withColumn("norm", F.sqrt(F.aggregate("x", F.lit(0.0), lambda s, v: s + v * v)))
-    unit = F.transform("x", lambda v: v / F.col("norm") + 0.0)
-    rows = rows.select("id", "label", unit.alias("unit"), F.array_position(F.transform("x", F.abs), F.lit(1.0)).alias("axis"))
+    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).alias("label"), F.col(vector_column).cast("array<double>").alias("unit"))
+    schema = T.StructType([*rows.schema.fields, T.StructField("axis", T.IntegerType())])
+
+    def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = pc.fill_null(pc.list_value_length(batch.column("unit")), 0).to_numpy()
+            named = pc.and_(batch.column("id").is_valid(), batch.column("label").is_valid())
+            lengths = np.where(named.to_numpy(zero_copy_only=False), lengths, 0)
+            for size in np.unique(lengths):
+                part = batch.filter(pa.array(lengths == size))
+                usable = np.zeros(len(part), bool)
+                if size:
+                    x = part.column("unit").flatten().to_numpy(zero_copy_only=False).reshape(len(part), size)  # a null is not a number
+                    largest = np.abs(x).max(axis=1)
+                    usable = np.isfinite(largest) & (largest > 0)
+                    x = x[usable] / largest[usable, None]  # squares neither vanish nor overflow
+                    units = x / np.linalg.norm(x, axis=1)[:, None] + 0.0
+                    ends = pa.array(np.arange(len(x) + 1, dtype=np.int32) * np.int32(size))
+                    known = part.filter(pa.array(usable))
+                    axis = pa.array(np.abs(x).argmax(axis=1).astype(np.int32))
+                    yield pa.RecordBatch.from_arrays([*known.columns[:2], pa.ListArray.from_arrays(ends, pa.array(units.ravel())), axis], schema.names)
+                rest = part.filter(pa.array(~usable))
+                yield pa.RecordBatch.from_arrays([*rest.columns[:2], pa.nulls(len(rest), pa.list_(pa.float64())), pa.nulls(len(rest), pa.int32())], schema.names)
+
     key = F.when(F.col("unit").isNotNull(), F.xxhash64("label", "unit")).otherwise(F.xxhash64("id"))
-    return rows.select("*", key.alias("key"), F.xxhash64("unit", "label").alias("key2"))
+    return rows.mapInArrow(normalise, schema).select("*", key.alias("key"), F.xxhash64("unit", "label").alias("key2"))
 
 
 def quantised(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,7 +112,7 @@ def _tiles(classes: DataFrame) -> DataFrame:
                 tile, at = tile + 1, end
 
     keyed = classes.withColumn("length", F.size("unit"))
-    order = ["label", "length", "axis", F.element_at("unit", F.col("axis").cast("int")), "node"]
+    order = ["label", "length", "axis", F.get("unit", "axis"), "node"]
     return keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, schema)
 
 
@@ -209,7 +224,7 @@ def linked_vectors(
         .agg(F.min("id").alias("node"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("label", "unit", "axis"))),
         "vector-classes",
     )
-    tiles = written(_tiles(classes), "vector-tiles")
+    tiles = written(_tiles(classes), "vector-tiles", LARGE_ROWS)
     pairs = _screened(_with_tiles(_near_tiles(tiles, least), tiles, "codes", "scales", "errors"), least)
     links = written(_confirmed(_with_tiles(pairs, tiles, "nodes", "copies", "units"), least), "vector-links")
     groups = components(links.select("node", "low")).select("node", "component")
