@@ -28,6 +28,7 @@ REGION_CASES = [
     ("美", "unknown", "unknown", "unknown"),
     ("上海市区", "中国", "上海市", "unknown"),
     ("浙江省杭州市西湖区", "中国", "浙江省", "杭州市"),
+    ("湖南省市区", "中国", "湖南省", "市"),
     ("", "中国", "上海市", "unknown"),
     ("内蒙", "中国", "内蒙古自治区", "unknown"),
     ("乌克兰 ", "乌克兰 ", "unknown", "unknown"),

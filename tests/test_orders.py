@@ -6,6 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from trafficlens.functions.orders import decode
 from trafficlens.operators import orders
 
 SCHEMA = "topic string, partition int, offset bigint, ts timestamp, key string, value string"
@@ -98,3 +99,12 @@ def test_every_message_is_judged_as_the_json_module_does(spark, data_dir):
 def test_a_fee_ends_with_its_digits(spark):
     frame = spark.createDataFrame([("t", 0, 0, None, None, msg("202405060001", "1", "10\n", "a"))], SCHEMA)
     assert orders.decode(frame).first().reason == "bad_fee"
+
+
+def test_numbers_keep_their_text(spark):
+    # Made-up values: numbers in several spellings, beside strings that hold the same characters, quotes and lists.
+    value = r'{"time": 20240506.1230, "userid": 1.50, "courseid" :-1e3, "fee": "1.50", "flag":"a\":2", "orderid": [1.0, {"a": 2}]}'
+    plain = r'{"time": "20240506", "flag": "x", "fee": 1}'
+    rows = spark.createDataFrame([(value,), (plain,)], "value string").select(decode(F.col("value")).alias("o")).select("o.*").collect()
+    assert tuple(rows[0]) == ("20240506.1230", "1.50", "-1e3", "1.50", 'a":2', '[1.0,{"a":2}]')
+    assert tuple(rows[1]) == ("20240506", None, None, "1", "x", None)

@@ -70,6 +70,22 @@ def pivot_cells(current: DataFrame, qualifiers=CELL_QUALIFIERS, family: str = VI
     return wide.select("rowkey", *qualifiers)
 
 
+def group_counts(current: DataFrame) -> DataFrame:
+    """Stored visits by day and group: ``report`` region (country, province) or browser, ``name1``, ``name2``, ``ct``.
+
+    A visit is a row key with any of the three cells; an absent one is null.
+    """
+    names = ("country", "province", "browsername")
+    visits = pivot_cells(current.where(F.col("qualifier").isin(*names)), names)
+    group = lambda report, a, b: F.struct(F.lit(report).alias("report"), a.alias("name1"), b.alias("name2"))
+    both = F.array(
+        group("region", F.col("country"), F.col("province")),
+        group("browser", F.col("browsername"), F.lit(None).cast("string")),
+    )
+    rows = visits.select(F.substring("rowkey", 1, 8).alias("day"), F.explode(both).alias("g")).select("day", "g.*")
+    return rows.groupBy("day", "report", "name1", "name2").agg(F.count("*").alias("ct"))
+
+
 def lookup_keys(current: DataFrame, keys: DataFrame) -> DataFrame:
     """Current cells of the row keys in ``keys(rowkey)`` (a semi join; repeats in keys do not repeat rows)."""
     return current.join(keys.select("rowkey").distinct(), "rowkey", "left_semi")

@@ -7,7 +7,7 @@ costs one row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficlens.functions import orders as fo
@@ -80,3 +80,41 @@ def publish_frame(orders: DataFrame) -> DataFrame:
         F.col("orderid").alias("key"),
         F.to_json(F.struct(*[F.col(f) for f in fo.ORDER_FIELDS])).alias("value"),
     )
+
+
+PAIRED_AT_ONCE = 64  # courses of one buyer that a task pairs with all of the buyer's others
+
+
+def bought_together(measured: DataFrame) -> DataFrame:
+    """Pairs of courses with common buyers: ``common_buyers``, each course's buyers, and their Jaccard ``similarity``.
+
+    A purchase is a paid order's (userid, courseid), counted once.  A buyer of n
+    courses has n^2 / 2 pairs, so the courses of a buyer with many are dealt into
+    groups, each paired in a task of its own choice with all the others, and the
+    pairs are added up where they arise, before any shuffle.
+    """
+    bought = measured.where((F.col("paid") == 1) & F.col("userid").isNotNull() & F.col("courseid").isNotNull()).select("userid", "courseid").distinct()
+    buyers = bought.groupBy("courseid").agg(F.count("*").alias("n"))
+    groups = bought.groupBy("userid").agg(F.ceil(F.count("*") / PAIRED_AT_ONCE).cast("int").alias("groups"))
+    dealt = bought.join(groups, "userid")
+    left = dealt.select("userid", F.col("courseid").alias("course_a"), F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("part"))
+    right = dealt.select("userid", F.col("courseid").alias("course_b"), F.pmod(F.xxhash64("courseid"), "groups").cast("int").alias("part"))
+    pairs = left.join(right, ["userid", "part"]).where("course_a < course_b").groupBy("course_a", "course_b").agg(F.count("*").alias("common_buyers"))
+    for side in "ab":
+        pairs = pairs.join(buyers.select(F.col("courseid").alias(f"course_{side}"), F.col("n").alias(f"buyers_{side}")), f"course_{side}")
+    either = F.col("buyers_a") + F.col("buyers_b") - F.col("common_buyers")
+    return pairs.select("course_a", "course_b", "common_buyers", "buyers_a", "buyers_b", (F.col("common_buyers") / either).alias("similarity"))
+
+
+def recommended(measured: DataFrame, k: int) -> DataFrame:
+    """The ``k`` courses that each buyer has not bought with the highest sums of similarity to the bought ones."""
+    bought = measured.where((F.col("paid") == 1) & F.col("userid").isNotNull() & F.col("courseid").isNotNull()).select("userid", "courseid").distinct()
+    pairs = bought_together(measured).select("course_a", "course_b", "similarity")
+    both = pairs.toDF("courseid", "other", "similarity").union(pairs.select("course_b", "course_a", "similarity"))
+    # Sums of decimals do not depend on the order in which tasks add up.
+    exact = F.sum(F.col("similarity").cast("decimal(38,18)"))
+    scores = bought.join(both, "courseid").groupBy("userid", "other").agg(exact.alias("score")).withColumnRenamed("other", "courseid")
+    scores = scores.join(bought, ["userid", "courseid"], "left_anti").select("userid", "courseid", F.round(F.col("score").cast("double"), 9).alias("score"))
+    best = Window.partitionBy("userid").orderBy(F.desc("score"), "courseid")
+    ranked = scores.where("score > 0").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("userid", "rank", "courseid", "score")

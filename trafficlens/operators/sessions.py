@@ -21,8 +21,8 @@ CLIENT = ("ip", "ua")
 DEFAULT_GAP_SECONDS = 30 * 60
 
 
-def sessions(lines: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
-    """One row per session: ip, ua, session_start, session_end, lines, urls."""
+def _slots(lines: DataFrame, gap_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """Lines with their client's time slot, and the slots with their session's number and start."""
     gap = gap_seconds * 1_000_000
     us = F.unix_micros("ts")
     base = lines.select(*CLIENT, us.alias("_us"), (us - F.pmod(us, F.lit(max(gap, 1)))).alias("_slot"), "url")
@@ -33,7 +33,12 @@ def sessions(lines: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFr
     numbered = slots.withColumn(
         "_start", F.coalesce((F.col("_first") - F.lag("_last").over(chain)) > gap, F.lit(True)).cast("int")
     ).withColumn("_session", F.sum("_start").over(chain.rowsBetween(Window.unboundedPreceding, 0)))
+    return base, numbered
+
 
+def sessions(lines: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """One row per session: ip, ua, session_start, session_end, lines, urls."""
+    base, numbered = _slots(lines, gap_seconds)
     summary = numbered.groupBy(*CLIENT, "_session").agg(
         F.min("_first").alias("_s"), F.max("_last").alias("_e"), F.sum("_lines").alias("lines")
     )
@@ -50,3 +55,33 @@ def sessions(lines: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFr
         F.col("lines").cast("long").alias("lines"),
         "urls",
     )
+
+
+def session_steps(lines: DataFrame, prefixes: list[str], gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Every session's start and ``reached``, how many steps it takes in order.
+
+    A line takes step i if its url begins with ``prefixes[i - 1]``.  A session
+    reaches step i with lines for steps 1 to i at instants that never decrease.
+
+    Only instants at which a client takes a step are looked at, each once
+    however many lines it has.  Step by step, the earliest instant that follows
+    the step before is found over the session; the sessions of one client never
+    meet in one row, and one sort serves all steps.
+    """
+    base, numbered = _slots(lines, gap_seconds)
+    begin = Window.partitionBy(*CLIENT, "_session")
+    numbered = numbered.withColumn("_begin", F.min("_first").over(begin)).select(*CLIENT, "_slot", "_session", "_begin")
+    steps = [F.when(F.col("url").startswith(prefix), F.lit(i)) for i, prefix in enumerate(prefixes)]
+    taken = base.withColumn("_step", F.explode(F.array_compact(F.array(*steps)))).select(*CLIENT, "_slot", "_us", "_step").distinct()
+    found = taken.join(numbered, [*CLIENT, "_slot"])
+    for i in range(len(prefixes)):
+        follows = F.col("_step") == i
+        if i:
+            follows &= F.col("_us") >= F.col(f"_at{i - 1}")
+        found = found.withColumn(f"_at{i}", F.min(F.when(follows, F.col("_us"))).over(begin))
+    count = sum((F.col(f"_at{i}").isNotNull().cast("int") for i in range(len(prefixes))), F.lit(0))
+    reached = found.groupBy(*CLIENT, "_session", "_begin").agg(F.max(count).alias("reached"))
+    every = numbered.groupBy(*CLIENT, "_session", "_begin").agg(F.lit(0).alias("reached"))
+    return every.unionByName(reached).groupBy(*CLIENT, "_session", "_begin").agg(F.max("reached").alias("reached")).select(
+        *CLIENT, F.timestamp_micros("_begin").alias("session_start"), "reached"
+    )

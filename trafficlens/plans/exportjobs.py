@@ -49,12 +49,16 @@ def browser_stat_replace_day(
     """
     day = day or first_day(_lines(spark, tables_dir))
     rows = _day_rows(spark, tables_dir, day)
+    return _day_replaced(spark, tables_dir, rows, day, jdbc)
+
+
+def _day_replaced(spark: SparkSession, tables_dir: str, rows: DataFrame, day: str, jdbc: export.JdbcTarget | None) -> DataFrame:
     if jdbc is not None:
         export.replace_day_jdbc(
             rows, day, jdbc.url, jdbc.table, jdbc.properties, jdbc.connect,
             quote=jdbc.quote, placeholder=jdbc.placeholder,
         )
-        return spark.read.jdbc(jdbc.url, jdbc.table, properties=jdbc.properties)
+        return export.read_target(spark, jdbc)
     current = read_table(spark, tables_dir, "browser_stat")
     return export.replace_day_folder(spark, current, rows, day, run_folder(spark, "browser-stat"))
 
@@ -65,15 +69,40 @@ def with_days_replaced(spark: SparkSession, tables_dir: str, visits: DataFrame)
     return read_table(spark, tables_dir, "browser_stat").join(fresh, "day", "left_anti").unionByName(fresh)
 
 
-def daily_batch_run(spark: SparkSession, tables_dir: str, day: str | None = None, k: int = 10) -> DataFrame:
-    """One day end to end: visits, printed reports, then the day's export rows replaced."""
+def daily_batch_run(
+    spark: SparkSession, tables_dir: str, day: str | None = None, k: int = 10, jdbc: export.JdbcTarget | None = None,
+) -> DataFrame:
+    """One day end to end: visits, printed reports, then the day's export rows replaced (see ``browser_stat_replace_day``)."""
     day = day or first_day(_lines(spark, tables_dir))
     tables = VisitTables.beside(run_folder(spark, "visits"))
     run_etl(spark, day_lines(_lines(spark, tables_dir), day), _ranges(spark, tables_dir), _rules(spark, tables_dir), tables)
     visits = read_visits(spark, tables.visits, day=day)
     day_reports(visits, k).orderBy("report", "rank").show(2 * k, truncate=False)
-    current = read_table(spark, tables_dir, "browser_stat")
-    return export.replace_day_folder(spark, current, browser_rows(visits), day, run_folder(spark, "browser-stat"))
+    return _day_replaced(spark, tables_dir, browser_rows(visits), day, jdbc)
+
+
+def export_catch_up_run(
+    spark: SparkSession, tables_dir: str, target: export.JdbcTarget | str | None = None, tables: VisitTables | None = None,
+) -> DataFrame:
+    """Build every log day that the export table lacks and add its browser counts; returns the whole table.
+
+    ``target`` is the export table: a relational one, or a Parquet folder.
+    Without it, a new copy of browser_stat is completed.  The due days' lines
+    are read in one go.  Then each day is delivered as one unit, the earliest
+    first: after a failure, days without rows are due again in the next run.
+    """
+    if target is None:
+        target = run_folder(spark, "browser-stat")
+        read_table(spark, tables_dir, "browser_stat").write.parquet(target)
+    lines = _lines(spark, tables_dir)
+    missing = lines.select("day").distinct().join(export.read_target(spark, target).select("day").distinct(), "day", "left_anti")
+    due = sorted(row.day for row in missing.collect())
+    if due:
+        tables = tables or VisitTables.beside(run_folder(spark, "visits"))
+        run_etl(spark, lines.where(F.col("day").isin(due)), _ranges(spark, tables_dir), _rules(spark, tables_dir), tables)
+        for day in due:
+            export.add_day(browser_rows(read_visits(spark, tables.visits, day=day)), target)
+    return export.read_target(spark, target)
 
 
 def browser_stat_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,3 +151,10 @@ SELECT coalesce(e.day, r.day) AS day, coalesce(e.browser, r.browser) AS browser,
 FROM exported e FULL JOIN recomputed r ON e.day = r.day AND e.browser = r.browser
 WHERE e.exported IS DISTINCT FROM r.recomputed
 """
+
+EXPORT_CATCH_UP_RUN_SQL = VISIT_ROWS_SQL + """
+SELECT day, browser, cnt FROM browser_stat
+UNION ALL
+SELECT day, substr(browsername, 1, 100), CAST(count(*) AS INTEGER) FROM visits
+WHERE day NOT IN (SELECT day FROM browser_stat) GROUP BY day, substr(browsername, 1, 100)
+"""

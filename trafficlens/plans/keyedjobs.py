@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficlens.functions.timefmt import DEFAULT_ZONE
 from trafficlens.operators import keyed
+from trafficlens.operators.geo import ip_geo_join, is_blank, require_valid_ranges
 from trafficlens.operators.ordering import number_rows
-from trafficlens.operators.visits import CELL_QUALIFIERS
+from trafficlens.operators.visits import CELL_QUALIFIERS, REGION_COLUMNS
 from trafficlens.plans.etl import overwrite_days
 from trafficlens.plans.logjobs import ROWKEY_ROWS_SQL, first_day, visit_dedup_by_rowkey, _lines
 from trafficlens.session import run_folder
@@ -105,6 +106,50 @@ def cell_snapshot_as_of(spark: SparkSession, tables_dir: str, as_of: int = DEFAU
     return keyed.current_cells(_cells(spark, tables_dir), as_of=as_of)
 
 
+def visit_geo_refresh(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Cells of stored visits whose country, province or city the present IP ranges change, with old and new values.
+
+    The corrections are added to the cell store at ``store`` as newest
+    versions; nothing else in it is read again or rewritten.  Without ``store``
+    they are only written to a new folder, as changes for ``keyed_upsert``.
+    """
+    ranges = read_table(spark, tables_dir, "ip_ranges")
+    require_valid_ranges(ranges)
+    cells = _cells(spark, tables_dir) if store is None else spark.read.schema(CELLS).parquet(store)
+    asked = cells.where((F.col("family") == keyed.VISIT_FAMILY) & F.col("qualifier").isin("ip", *REGION_COLUMNS))
+    cell = {q: F.max(F.when(F.col("qualifier") == q, F.struct("version", "value"))).alias(f"_{q}") for q in ("ip", *REGION_COLUMNS)}
+    stored = asked.groupBy("rowkey").agg(*cell.values()).withColumn("ip", F.col("_ip.value")).where(~is_blank(F.col("ip")))
+    fresh = ip_geo_join(stored, ranges)
+    compared = F.explode(F.array(*(F.struct(
+        F.lit(q).alias("qualifier"), F.col(f"_{q}.value").alias("old_value"), F.col(q).alias("new_value"),
+        (F.coalesce(F.col(f"_{q}.version"), F.col("_ip.version")) + 1).alias("version"),
+    ) for q in REGION_COLUMNS))).alias("c")
+    differs = fresh.select("rowkey", compared).select("rowkey", "c.*").where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    path = run_folder(spark, "geo-corrections")
+    differs.write.parquet(path)
+    corrections = spark.read.schema(differs.schema).parquet(path)
+    changes = corrections.select("rowkey", F.lit(keyed.VISIT_FAMILY).alias("family"), "qualifier", F.col("new_value").alias("value"), "version")
+    changes.write.mode("append").parquet(store or run_folder(spark, "cell-changes"))
+    return corrections.select("rowkey", "qualifier", "old_value", "new_value")
+
+
+def stored_visit_report(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Each stored day's ``k`` busiest regions and browsers, counted in the cell store alone."""
+    counts = keyed.group_counts(_current(spark, tables_dir))
+    best = Window.partitionBy("day", "report").orderBy(F.desc("ct"), F.asc_nulls_first("name1"), F.asc_nulls_first("name2"))
+    ranked = counts.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("day", "report", "rank", "name1", "name2", "ct")
+
+
+def visit_report_refresh(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Merge cell_changes into the store and return the region and browser counts that this alters."""
+    before = keyed.group_counts(_current(spark, tables_dir)).withColumn("old", F.lit(True))
+    after = keyed.group_counts(keyed_upsert(spark, tables_dir, store)).withColumn("old", F.lit(False))
+    count = lambda old: F.coalesce(F.sum(F.when(F.col("old") == old, F.col("ct"))), F.lit(0))
+    both = before.unionByName(after).groupBy("day", "report", "name1", "name2").agg(count(True).alias("old_ct"), count(False).alias("new_ct"))
+    return both.where("old_ct <> new_ct")
+
+
 def cell_unpivot(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Visit rows (deduplicated by row key) as one cell per stored column."""
     return keyed.unpivot_visits(visit_dedup_by_rowkey(spark, tables_dir, zone))
@@ -232,3 +277,30 @@ FROM visit_cells
 WHERE rowkey = (SELECT min(rowkey) FROM visit_cells) AND family = 'o' AND qualifier = 'url'
 GROUP BY rowkey, family, qualifier
 """
+
+# Region and browser counts of a store of current cells.
+_STORED_COUNTS = """
+SELECT substr(rowkey, 1, 8) AS day, 'region' AS report, country AS name1, province AS name2, count(*) AS ct FROM {0} GROUP BY ALL
+UNION ALL
+SELECT substr(rowkey, 1, 8), 'browser', browsername, NULL, count(*) FROM {0} GROUP BY ALL
+"""
+_STORED_VISITS = """
+SELECT rowkey, max(value) FILTER (qualifier = 'country') AS country, max(value) FILTER (qualifier = 'province') AS province,
+       max(value) FILTER (qualifier = 'browsername') AS browsername
+FROM ({}) WHERE family = 'o' AND qualifier IN ('country', 'province', 'browsername') GROUP BY rowkey
+"""
+_CURRENT_CELLS = "SELECT rowkey, family, qualifier, arg_max(value, version) AS value FROM visit_cells GROUP BY ALL"
+
+STORED_VISIT_REPORT_SQL = f"""
+WITH v AS ({_STORED_VISITS.format(_CURRENT_CELLS)}), c AS ({_STORED_COUNTS.format("v")})
+SELECT day, report, CAST(row_number() OVER (PARTITION BY day, report ORDER BY ct DESC, name1 NULLS FIRST, name2 NULLS FIRST) AS INTEGER) AS rank,
+       name1, name2, ct
+FROM c QUALIFY rank <= 10
+"""
+
+VISIT_REPORT_REFRESH_SQL = f"""
+WITH v AS ({_STORED_VISITS.format(_CURRENT_CELLS)}), w AS ({_STORED_VISITS.format(KEYED_UPSERT_SQL)}),
+c AS (SELECT *, ct AS old_ct, 0 AS new_ct FROM ({_STORED_COUNTS.format("v")}) UNION ALL SELECT *, 0, ct FROM ({_STORED_COUNTS.format("w")}))
+SELECT day, report, name1, name2, CAST(sum(old_ct) AS BIGINT) AS old_ct, CAST(sum(new_ct) AS BIGINT) AS new_ct
+FROM c GROUP BY day, report, name1, name2 HAVING sum(old_ct) <> sum(new_ct)
+"""

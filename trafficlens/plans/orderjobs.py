@@ -144,6 +144,16 @@ def order_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.publish_frame(ops.kept_orders(_messages(spark, tables_dir)))
 
 
+def courses_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of courses that the same users paid for, with how alike their buyers are."""
+    return ops.bought_together(_measured(spark, tables_dir))
+
+
+def course_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Up to ``k`` further courses for every buyer, by what buyers of the same courses paid for."""
+    return ops.recommended(_measured(spark, tables_dir), k)
+
+
 # Reference SQL (DuckDB dialect): an independent decoding of the messages that
 # the tests use to cross-check the jobs.  DECODED_ORDERS_SQL is a common table
 # expression prefix defining ``decoded`` (every message with its reason) and
@@ -247,3 +257,17 @@ LATE_ORDER_REPORT_SQL = DECODED_ORDERS_SQL + """
 SELECT arrival_day, count(*) AS messages, count(*) FILTER (WHERE day < arrival_day) AS late_messages
 FROM a GROUP BY arrival_day
 """
+
+PURCHASES_SQL = DECODED_ORDERS_SQL + """
+, bought AS (SELECT DISTINCT userid, courseid FROM measured WHERE paid = 1 AND userid IS NOT NULL AND courseid IS NOT NULL),
+buyers AS (SELECT courseid, count(*) AS n FROM bought GROUP BY courseid),
+pairs AS (
+  SELECT a.courseid AS course_a, b.courseid AS course_b, count(*) AS common_buyers
+  FROM bought a JOIN bought b ON a.userid = b.userid AND a.courseid < b.courseid GROUP BY ALL
+), together AS (
+  SELECT course_a, course_b, common_buyers, x.n AS buyers_a, y.n AS buyers_b, common_buyers / (x.n + y.n - common_buyers) AS similarity
+  FROM pairs JOIN buyers x ON course_a = x.courseid JOIN buyers y ON course_b = y.courseid
+)
+"""
+
+COURSES_BOUGHT_TOGETHER_SQL = PURCHASES_SQL + "SELECT * FROM together"

@@ -86,6 +86,22 @@ def replace_day_jdbc(
         conn.close()
 
 
+def read_target(spark: SparkSession, target: JdbcTarget | str) -> DataFrame:
+    """The export table in a database or a Parquet folder."""
+    if isinstance(target, JdbcTarget):
+        return spark.read.jdbc(target.url, target.table, properties=target.properties)
+    return read_table_folder(spark, target)
+
+
+def add_day(rows: DataFrame, target: JdbcTarget | str) -> None:
+    """Append one day's counts as a whole: one transaction, or one file."""
+    one = export_rows(rows).coalesce(1)
+    if isinstance(target, JdbcTarget):
+        one.write.mode("append").option("isolationLevel", "READ_COMMITTED").jdbc(target.url, target.table, properties=target.properties)
+    else:
+        one.write.mode("append").parquet(target)
+
+
 def read_table_folder(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BROWSER_STAT).parquet(path)
 
