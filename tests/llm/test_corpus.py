@@ -157,8 +157,11 @@ def test_pipeline_ends_in_readable_sequences(spark, docs):
 
 def test_packer_stays_bounded_without_a_fit():
     packer = packing.Packer(64, max_open=5)
-    windows = [w for k in range(200) for w in packer.add((k, 33), bytes(4 * 33))]
-    assert packer.counts.sum() <= 5
+    windows = []
+    for k in range(200):
+        windows += packer.add((k, 33), bytes(4 * 33))
+        assert packer.counts.sum() <= 5
+    assert packer.counts[1:].sum() >= 4  # only as many are closed as must be
     windows += packer.finish()
     assert sum(len(p) for w in windows for p in w) == 200 * 33
 
@@ -243,10 +246,20 @@ def test_classifiers_take_odd_texts(spark, docs):
     assert quality.scored(docs, quality.fit(texts, labels)).count() == docs.count()
 
 
+def test_long_clean_texts_stay_clean():
+    rng, words = np.random.default_rng(8), np.array(prose(1, 100).split())  # every word is in texts of both kinds
+    texts = pa.array([" ".join(rng.choice(words, 60)) + (" awful." if k % 2 else ".") for k in range(200)])
+    model = toxicity.fit(texts, np.arange(200) % 2.0)
+    long = "".join(" ".join(rng.choice(words, 12)) + ". " for _ in range(30_000))  # some MB
+    assert model.score(pa.array([long]))[0][0] < 0.01
+    assert model.score(pa.array([f"{long} An awful thing! {long}"]))[0][0] > 0.7
+
+
 @pytest.mark.parametrize("vocabulary", [1 << 20, 300, 0])
 def test_language_model_equals_brute_force(spark, docs, monkeypatch, vocabulary):
     monkeypatch.setattr(languagemodel, "FREQUENT", 30)
     monkeypatch.setattr(languagemodel, "VOCABULARY", vocabulary)
+    monkeypatch.setattr(languagemodel, "HELD", 3000)
     frame = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     texts = [[w.lower() for w in WORDS.findall(t or "")] for t in odd_texts()]
     one, two = Counter(w for t in texts for w in t), Counter(p for t in texts for p in zip(t, t[1:], strict=False))
@@ -255,7 +268,8 @@ def test_language_model_equals_brute_force(spark, docs, monkeypatch, vocabulary)
         words = texts[r.doc_id]
         want = math.log(one[words[0]] / total) if words else 0.0
         for a, b in zip(words, words[1:], strict=False):
-            want += math.log(two[a, b] / one[a] if two[a, b] > 1 else 0.4 * one[b] / total)
+            elsewhere = two[a, b] - sum(p == (a, b) for p in zip(words, words[1:], strict=False))
+            want += math.log(elsewhere / one[a] if elsewhere else 0.4 * one[b] / total)
         assert r.n_words == len(words) and r.log_prob == pytest.approx(want)
 
 
@@ -268,7 +282,7 @@ def test_archives_round_trip(spark, scratch):
     got = {r.record_id: (r.record_type, r.refers_to, r.payload_bytes, r.payload) for r in rows}
     whole = long.encode()
     assert got == {
-        "5": ("revisit", "3", len(whole), None), "3": ("response", None, len(whole), whole), "": ("response", None, len(whole), whole),
+        "5": ("revisit", "3", len(whole), None), "3": ("response", None, len(whole), whole), "": ("revisit", "3", len(whole), None),
         "9": ("response", None, 5, b"short"), "8": ("response", None, 5, b"short"), "1": ("response", None, 0, b""), "2": ("response", None, 0, b""),
     }
     member = warc.record("7", "u", b"payload", None)

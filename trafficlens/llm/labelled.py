@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LONGEST = 200_000  # characters; longer texts are scored like all others but not learnt from
+SAMPLE_BYTES = 512 << 20  # of all sampled texts together
 
 
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
@@ -14,9 +14,12 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
 
 
-def sample(docs: DataFrame, labels: DataFrame, size: int) -> pa.Table:
+def sample(docs: DataFrame, labels: DataFrame, size: int, most_bytes: int = SAMPLE_BYTES) -> pa.Table:
     """At most ``size`` labelled documents (``text``, ``label`` 0 or 1), the same ones each time.
 
+    Texts longer than ``most_bytes / size`` are not learnt from, so the sample
+    never has more than ``most_bytes``.  They are scored like all others.
+
     ``docs`` has ``doc`` and ``text``; ``labels`` has ``doc`` and ``label``.
     A document with several labels counts with the smallest, and one with
     several texts with the first in order.
@@ -24,6 +27,6 @@ def sample(docs: DataFrame, labels: DataFrame, size: int) -> pa.Table:
     known = labels.where("doc is not null and label is not null").groupBy("doc").agg(F.min("label").alias("label"))
     chosen = known.orderBy(F.xxhash64("doc"), "doc").limit(size)
     # At most ``size`` ids, whatever the corpus holds, so only their texts are shuffled.
-    texts = docs.join(F.broadcast(chosen), "doc").where(F.char_length("text") <= LONGEST)
+    texts = docs.join(F.broadcast(chosen), "doc").where(F.octet_length("text") <= most_bytes // size)
     one = texts.groupBy("doc", "label").agg(F.min("text").alias("text"))
     return one.select("doc", "text", F.col("label").cast("double").alias("label")).toArrow().sort_by([("doc", "ascending")])

@@ -1,8 +1,9 @@
 """Scoring documents with a bigram language model of their own corpus.
 
 Stupid backoff: a word after another scores its share among the words that
-follow there, or, for a pair that the corpus holds only once, a fixed fraction
-of its overall share.  The sum splits into a part by word and a correction by
+follow there, or, for a pair that no other text holds, a fixed fraction of its
+overall share.  A text's own pairs are taken off first, so none vouches for
+itself, and a pair seen once need not be stored.  The sum splits into a part by word and a correction by
 pair.  The most frequent words and pairs, tables of fixed size, are looked up
 inside the tasks that read the text; all others are exploded from the
 documents, joined to the corpus's counts and summed per document.
@@ -26,17 +27,40 @@ VOCABULARY = 1 << 20  # words whose counts are sent to every task; all others ar
 FREQUENT = 1 << 20  # pairs whose correction is sent to every task; all others are joined
 BACKOFF = 0.4
 PART = 4 << 20  # bytes of text that a task takes apart at a time
+HELD = 2_000_000  # different words or pairs that a task adds up before it hands them on
 WORD = 1  # the follower in the key of a single word
 
 
-def _distinct(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """The different rows of columns of one length, and how often each occurs."""
+def _distinct(*columns: np.ndarray, counts: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
+    """The different rows of columns of one length, and how often each occurs; a row stands for ``counts`` of them if given."""
     order = np.lexsort(columns[::-1])
     columns = [c[order] for c in columns]
     new = np.ones(len(order), bool)
     new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
     first = np.flatnonzero(new)
-    return [c[first] for c in columns], np.diff(np.append(first, len(order)))
+    if counts is None or not len(order):
+        return [c[first] for c in columns], np.diff(np.append(first, len(order)))
+    return [c[first] for c in columns], np.add.reduceat(counts[order], first)
+
+
+def _added_up(parts: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Different rows and their counts over many parts, each a tuple of columns; as few batches as memory allows."""
+    held: list[list[np.ndarray]] = []
+
+    def merged() -> list[np.ndarray]:
+        *columns, counts = (np.concatenate(c) for c in zip(*held, strict=True))
+        columns, counts = _distinct(*columns, counts=counts)
+        return [*columns, counts]
+
+    for part in parts:
+        columns, counts = _distinct(*part)
+        held.append([*columns, counts])
+        if sum(len(h[-1]) for h in held) > HELD:
+            held = [merged()]
+            if len(held[0][-1]) > HELD // 2:
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, held.pop())), names)
+    if held:
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, merged())), names)
 
 
 class Vocabulary:
@@ -73,9 +97,9 @@ class Vocabulary:
             keys[other], followers[other] = words[:-1][inside][other], words[1:][inside][other]
         return keys, followers, text[1:][inside]
 
-    def corrections(self, a: np.ndarray, b: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """What a pair of word numbers seen ``n`` times adds to the backed-off score of its second word."""
-        return np.log(n / self.counts[a]) - np.log(BACKOFF) - self.shares[b]
+    def corrections(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """What a pair of word numbers adds to the backed-off score of its second word, but for the log of the pair's count."""
+        return -np.log(self.counts[a]) - np.log(BACKOFF) - self.shares[b]
 
 
 def model_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -83,23 +107,22 @@ def model_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     Words and pairs are counted over all documents.  A null or empty text has
     no words, log_prob 0 and a null perplexity.  Repeated rows are scored, and
-    counted, as often as they occur.
+    counted, as often as they occur, each as a text of its own.
     """
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", PART):
-            words, n = np.unique(word_hashes(batch.column("text"))[0].astype(np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["word", "n"])
+        parts = ((word_hashes(batch.column("text"))[0].astype(np.int64),) for batch in slices(batches, "text", PART))
+        yield from _added_up(parts, ["word", "n"])
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", PART):
-            words, offsets = word_hashes(batch.column("text"))
+        def pairs(texts: pa.Array) -> tuple[np.ndarray, ...]:
+            words, offsets = word_hashes(texts)
             words = words.astype(np.int64)
-            keys, followers, _ = vocabulary.value.pairs(words, vocabulary.value.numbers(words), offsets)
-            found, n = _distinct(keys, followers)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, found), pa.array(n)], ["key", "follower", "n"])
+            return vocabulary.value.pairs(words, vocabulary.value.numbers(words), offsets)[:2]
+
+        yield from _added_up((pairs(batch.column("text")) for batch in slices(batches, "text", PART)), ["key", "follower", "n"])
 
     words = written(texts.select("text").mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     top = most_frequent(words, VOCABULARY).toArrow()
@@ -112,16 +135,16 @@ def model_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     )
     numbered = pairs.where("follower = 0").select("key", "n")
 
-    def corrections(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
-        return vocabulary.value.corrections(keys >> 21, keys & (1 << 21) - 1, n)
+    def corrections(keys: np.ndarray) -> np.ndarray:
+        return vocabulary.value.corrections(keys >> 21, keys & (1 << 21) - 1)
 
     often = most_frequent(numbered, FREQUENT).toArrow().sort_by("key")
     keys = often.column("key").to_numpy()
-    frequent = context.broadcast((keys, corrections(keys, often.column("n").to_numpy())))
+    frequent = context.broadcast((keys, often.column("n").to_numpy(), corrections(keys)))
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per document with the score of all that is known here, and one per other word and pair of it."""
-        row, (keys, corrections), model = TaskContext.get().partitionId() << 40, frequent.value, vocabulary.value
+        row, (keys, counts, corrections), model = TaskContext.get().partitionId() << 40, frequent.value, vocabulary.value
         for batch in slices(batches, "text", PART):
             words, offsets = word_hashes(batch.column("text"))
             words = words.astype(np.int64)
@@ -132,7 +155,12 @@ def model_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             scores = before[offsets[1:]] - before[offsets[:-1]] + np.log(BACKOFF) * np.maximum(n_words - 1, 0)
             place = np.minimum(np.searchsorted(keys, pairs), max(len(keys) - 1, 0))
             here = (keys[place] == pairs) & (followers == 0) if len(keys) else np.zeros(len(pairs), bool)
-            scores += np.bincount(text[here], corrections[place[here]], len(n_words)) if here.any() else 0
+            if here.any():
+                codes, times = np.unique(text[here] * len(keys) + place[here], return_counts=True)
+                of, pair = np.divmod(codes, len(keys))
+                others = counts[pair] - times  # in other texts
+                more = np.where(others > 0, times * (np.log(np.maximum(others, 1)) + corrections[pair]), 0)
+                scores += np.bincount(of, more, len(n_words))
             rare = np.flatnonzero(numbers == 0)
             of_rare = np.searchsorted(offsets, rare, "right") - 1
             rest, times = _distinct(
@@ -153,8 +181,8 @@ def model_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, n = (c.to_numpy() for c in batch.columns)
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(np.zeros_like(keys)), pa.array(corrections(keys, n))], ["key", "follower", "more"])
+            keys = batch.column("key").to_numpy()
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(np.zeros_like(keys)), batch.column("n"), pa.array(corrections(keys))], ["key", "follower", "n", "more"])
 
     def without_number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,21 +193,24 @@ def model_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         for batch in batches:
             keys, followers, n = (c.to_numpy() for c in batch.columns)
             a, b = vocabulary.value.numbers(keys), vocabulary.value.numbers(followers)
-            more = vocabulary.value.corrections(a, b, n)
+            more = vocabulary.value.corrections(a, b)
             for words, rare, part in ((keys, a == 0, more), (followers, b == 0, np.where(a == 0, 0.0, more))):
-                yield pa.RecordBatch.from_arrays([pa.array(c[rare]) for c in (keys, followers, words, part)], ["key", "follower", "word", "part"])
+                yield pa.RecordBatch.from_arrays([pa.array(c[rare]) for c in (keys, followers, n, words, part)], ["key", "follower", "n", "word", "part"])
 
     # A word seen once adds the log of 1, and is in no pair seen more often.
     others = words.where("n > 1").mapInArrow(without_number, "word long, n long")
     rare = (
-        pairs.where("follower <> 0").mapInArrow(correct_rare, "key long, follower long, word long, part double").join(others, "word")
-        .groupBy("key", "follower").agg(F.sum(F.col("part") - F.log("n")).alias("more"))
+        pairs.where("follower <> 0").mapInArrow(correct_rare, "key long, follower long, n long, word long, part double")
+        .join(others.withColumnRenamed("n", "of_word"), "word")
+        .groupBy("key", "follower").agg(F.max("n").alias("n"), F.sum(F.col("part") - F.log("of_word")).alias("more"))
     )
     known = (
-        numbered.mapInArrow(correct, "key long, follower long, more double").unionByName(rare)
-        .unionByName(others.select(F.col("word").alias("key"), F.lit(WORD).cast("long").alias("follower"), F.log("n").alias("more")))
+        numbered.mapInArrow(correct, "key long, follower long, n long, more double").unionByName(rare)
+        .unionByName(others.select(F.col("word").alias("key"), F.lit(WORD).cast("long").alias("follower"), F.lit(None).cast("long").alias("n"), F.log("n").alias("more")))
     )
-    total_score = F.sum(F.coalesce("score", F.lit(0.0)) + F.coalesce(F.col("times") * F.col("more"), F.lit(0.0)))
+    in_others = F.col("n") - F.col("times")
+    more = F.when(F.col("n").isNull(), F.col("more")).when(in_others > 0, F.log(in_others) + F.col("more"))
+    total_score = F.sum(F.coalesce("score", F.lit(0.0)) + F.coalesce(F.col("times") * more, F.lit(0.0)))
     return (
         texts.mapInArrow(explode, schema).join(known, ["key", "follower"], "left")
         .groupBy("row").agg(F.max("id").alias(id_column), F.max("n_words").alias("n_words"), total_score.alias("log_prob"))

@@ -23,6 +23,7 @@ from trafficlens.llm.words import LETTERS, slices, word_hashes
 QUERIES = 2_000  # queries that a pass over the index answers
 DOCUMENTS = 4096  # of a stratum in one row of the index
 POSTINGS = 1 << 20  # the same, unless one document has more
+PART = 2 << 20  # bytes of text whose terms are in memory at once
 STRATA = "m long, ids binary, terms binary, tfs binary, lengths binary, places binary"
 
 
@@ -41,7 +42,7 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """The index (``STRATA``) of all documents that have a term, and their number."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", PART):
             text, terms, tfs, n = _term_counts(batch.column("text"))
             ends = np.searchsorted(text, np.arange(len(n) + 1))
             tfs = tfs.astype(np.int32)

@@ -4,8 +4,8 @@ Sum-of-squares online packing: a task keeps, for each fill level, the number
 of partly filled windows at that level, and puts the next piece where the sum
 of the squared counts ends up smallest.  That keeps every level in small
 supply and its complement in stock, so windows close full.  A task holds a
-bounded number of open windows; beyond it, and at its end, the open ones are
-laid end to end and cut into full windows.
+bounded number of open windows; one more makes it lay the two fullest end to
+end and cut a full window off.  At its end it does so with all open ones.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from trafficlens.llm.tokenid import word_ids
 
 MAX_OPEN = 1024
 FLUSH_ROWS = 20_000
-FLUSH_TOKENS = 4_000_000
+FLUSH_TOKENS = 1_000_000
 
 
 class Piece:
@@ -91,7 +91,8 @@ class Packer:
         window.append(piece)
         yield from self._put(window, level + len(piece))
         if self.counts.sum() > self.max_open:
-            for window in refill(self._all(), iter(lambda: self.capacity, None)):
+            fullest = [p for _ in range(2) for p in self._take(int(np.flatnonzero(self.counts)[-1]))]
+            for window in refill(fullest, iter(lambda: self.capacity, None)):
                 yield from self._put(window, sum(map(len, window)))
 
     def finish(self) -> Iterator[list[Piece]]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trafficlens.llm.labelled import sample
+from trafficlens.llm.labelled import SAMPLE_BYTES, sample
 from trafficlens.llm.words import LETTERS_AND_SIGNS, slices, word_hashes
 
 SAMPLE = 8_000  # labelled documents that a model learns from
@@ -122,9 +122,9 @@ def fit(texts: pa.Array, labels: np.ndarray) -> QualityModel:
     return model
 
 
-def learn(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> QualityModel:
-    """Fit on at most ``size`` documents of ``docs`` (doc, text) that ``labels`` (doc, label) marks."""
-    rows = sample(docs, labels, size)
+def learn(docs: DataFrame, labels: DataFrame, size: int = SAMPLE, most_bytes: int = SAMPLE_BYTES) -> QualityModel:
+    """Fit on at most ``size`` documents of ``docs`` (doc, text) that ``labels`` (doc, label) marks, of ``most_bytes`` together."""
+    rows = sample(docs, labels, size, most_bytes)
     return fit(rows.column("text").combine_chunks(), rows.column("label").to_numpy())
 
 

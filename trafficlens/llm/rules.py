@@ -13,6 +13,7 @@ So the rules together keep to the allowed rate in every stratum.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -63,6 +64,8 @@ def measured(rows: DataFrame) -> DataFrame:
     """``rows`` (doc, text) with the text's counts, ``base_failed``, and for each rule a step from 0 to ``STEPS``.
 
     Words are runs of anything but ASCII white space; a null text has none.
+    The optimizer would move filters on the counts below them and so count
+    several times; it moves none past the observation at the end.
     """
     letters, chars = F.char_length("text"), F.col("word_chars")
     with_word = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -85,6 +88,7 @@ def measured(rows: DataFrame) -> DataFrame:
         .withColumn("repeated_words", step(F.col("n_repeat_words"), F.col("n_words")))
         .withColumn("stratum", (F.col("n_words") >= LONG).cast("int"))
         .drop("text", "words", "lines", "n_lines", "n_capitals")
+        .observe(f"measured_texts_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("texts"))
     )
 
 

@@ -7,7 +7,7 @@ import re
 
 import numpy as np
 
-MAX_WORDS = 600_000  # distinct words, and runs, that a process remembers before it starts anew
+MAX_WORDS = 200_000  # distinct words, and runs, that a process remembers before it starts anew
 PART = 1 << 20  # characters encoded at a time, so a very long text needs no long list of words
 _GAP = re.compile("[ \n]")
 # What a plain word may not hold: an apostrophe can start an ending, "<|" a special token.

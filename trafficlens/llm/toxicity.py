@@ -2,7 +2,9 @@
 
 Multiple-instance learning: each sentence gets a probability from the words it
 holds, a document is toxic if any of its sentences is (noisy-or), and the word
-weights are fitted so that this agrees with the documents' labels.
+weights are fitted so that this agrees with the documents' labels.  Sentences
+without any telling word, or with faint evidence, count as clean for certain;
+otherwise thousands of them would make a long clean text toxic.
 """
 
 from __future__ import annotations
@@ -16,12 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trafficlens.llm.labelled import sample
+from trafficlens.llm.labelled import SAMPLE_BYTES, sample
 from trafficlens.llm.words import LETTERS, find_words, mix, slices, text_buffer
 
 SAMPLE = 8_000  # labelled documents that a model learns from
 BUCKETS = 1 << 18  # words share weights by hash
 EPOCHS = 120
+FAINT = 0.25  # probability up to which a sentence counts as clean
 PART = 256  # texts whose words are in memory at once while fitting
 _ENDS = np.isin(np.arange(256), list(b".!?\n"))
 
@@ -57,7 +60,7 @@ def sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 @dataclass
 class ToxicityModel:
-    """Non-negative weights by word bucket, and the log-odds of a sentence without any evidence."""
+    """Non-negative weights by word bucket, and the log-odds that they are added to."""
 
     weights: np.ndarray
     bias: float
@@ -66,8 +69,9 @@ class ToxicityModel:
         """The texts' probabilities; then of each sentence its probability, text and first byte."""
         words, first, text, begin = sentences(texts)
         odds = self.bias + (np.add.reduceat(self.weights[words].sum(axis=1), first) if len(first) else np.zeros(0))
-        clean = np.bincount(text, -np.logaddexp(0, odds), len(texts))
-        return 0.0 - np.expm1(clean), 1 / (1 + np.exp(-odds)), text, begin
+        chances = 1 / (1 + np.exp(-odds))
+        clean = np.bincount(text, np.where(chances > FAINT, -np.logaddexp(0, odds), 0), len(texts))
+        return 0.0 - np.expm1(clean), chances, text, begin
 
 
 def _parts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -95,6 +99,8 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
         found.append((place[words[word, form]], before + np.searchsorted(first, word, "right") - 1, at + own))
         before += len(first)
     feature, sentence, text = (np.concatenate(column) for column in zip(*found, strict=True))
+    telling, sentence = np.unique(sentence, return_inverse=True)
+    text = text[telling]  # only sentences with a telling word take part
     params = np.zeros(len(common) + 1)
     params[-1] = -5.0
     mean, square = np.zeros_like(params), np.zeros_like(params)
@@ -112,9 +118,9 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     return ToxicityModel(weights, float(params[-1]))
 
 
-def learn(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> ToxicityModel:
-    """Fit on at most ``size`` documents of ``docs`` (doc, text) that ``labels`` (doc, label) marks."""
-    rows = sample(docs, labels, size)
+def learn(docs: DataFrame, labels: DataFrame, size: int = SAMPLE, most_bytes: int = SAMPLE_BYTES) -> ToxicityModel:
+    """Fit on at most ``size`` documents of ``docs`` (doc, text) that ``labels`` (doc, label) marks, of ``most_bytes`` together."""
+    rows = sample(docs, labels, size, most_bytes)
     return fit(rows.column("text").combine_chunks(), rows.column("label").to_numpy())
 
 

@@ -109,8 +109,8 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     """Write a record per page into ``folder``; returns the archives: path, records and bytes.
 
     A null page is an empty payload.  The record with the smallest id among
-    equal payloads is the response.  Repeated ids and null ids keep a record
-    each.  A task writes its archive under a name of its own attempt and then
+    equal payloads is the response, which those without an id revisit too.
+    Repeated ids and null ids keep a record each.  A task writes its archive under a name of its own attempt and then
     renames it, so a repeated task replaces its file as a whole.
     """
     payload = F.coalesce(F.col(html_column).cast("string"), F.lit(""))
@@ -122,7 +122,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     )
     joined = rows.join(first, "digest", "left").select(
         F.coalesce(F.col("id").cast("string"), F.lit("")).alias("id"), "url", "html",
-        F.when(F.col("id") != F.col("first"), F.col("first").cast("string")).alias("refers_to"),
+        F.when(~F.col("id").eqNullSafe(F.col("first")), F.col("first").cast("string")).alias("refers_to"),
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
