@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens.llm import jobs, mixing, neardup, packing, rules, toxicity
-from trafficlens.llm.tables import written
+from trafficlens.llm.tables import LARGE_ROWS, written
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,5 +47,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over ``documents``; each reads what the one before it wrote."""
     docs = jobs.read(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        docs = written(stage(spark, docs, tables_dir), name.replace(" ", "-"), LARGE_ROWS)
     return docs
