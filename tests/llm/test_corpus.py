@@ -107,7 +107,7 @@ def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(0, 0.3, (900, 8)).astype(np.float32)
     vectors[100:400] = vectors[100]  # one vector many times over: ties
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(1000, None), (1020, [float("nan")] * 8), (1040, [None] + [0.1] * 7), (None, [0.1] * 8)]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(1000, None), (1020, [float("nan")] * 8), (1040, [None] + [0.1] * 7), (1060, []), (1080, [9.0] * 7), (None, [0.1] * 8)]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     got = {}
     for r in vectorsearch.top_products(frame, F.col("vec_id") % 20 == 0).collect():
