@@ -180,3 +180,13 @@ def test_repeated_ranges_are_harmless(spark):
     place = spark.createDataFrame([(0, 255, "未知国家", "")], RANGES_SCHEMA)
     hits = {r.ip: r.in_range for r in address_geo(spark.createDataFrame([("0.0.0.1",), ("0.0.1.1",)], "ip string"), place).collect()}
     assert hits == {"0.0.0.1": True, "0.0.1.1": False}
+
+
+def test_search_terms_are_decoded(spark):
+    terms = {
+        "/search?words=Big+Data": "big data", "/search?a=1&words=%E5%A4%A7%20&words=x": "大", "/search?words=%E5%A4": "%e5%a4", "/search?words=%zz+a": "%zz+a",
+        "/search?words=%EF%BF%BD": "\ufffd", "/search?words=": "", "/search?word=a": None, "/searches?words=a": None, "/search": None, "/search?q=/search?words=a": None,
+        "/search?words=a%3Db%26c%2B%2b": "a=b&c++", "/search?x&words=大?": "大?",
+    }
+    urls = spark.createDataFrame([(url,) for url in terms], "url string")
+    assert {r.url: r.term for r in urls.select("url", visitorjobs.search_term(F.col("url")).alias("term")).collect()} == terms

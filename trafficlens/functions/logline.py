@@ -93,3 +93,8 @@ def request_time(q: Column) -> Column:
     """Seconds the request took: the third space piece of trimmed q10, if a decimal number."""
     piece = F.get(F.split(F.trim(F.get(q, 10)), " ", -1), 2)
     return F.when(piece.rlike(r"^[0-9]+(\.[0-9]+)?$"), piece.try_cast("double"))
+
+
+def forwarded_for(value: Column) -> Column:
+    """The forwarded-for field of a raw line: the addresses that proxies name, with commas between them."""
+    return F.get(F.split(value, '"', -1), 9)

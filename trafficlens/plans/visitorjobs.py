@@ -7,13 +7,16 @@ client, url or hour costs no task more than its distinct values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficlens.functions.timefmt import DEFAULT_ZONE, local_text, local_time
 from trafficlens.operators import logs
+from trafficlens.operators.orders import first_delivery, kept_orders, with_measures
 from trafficlens.operators.sessions import DEFAULT_GAP_SECONDS, session_steps, sessions
+from trafficlens.operators.visits import IDENTITY
 from trafficlens.plans.logjobs import PARSED_LINES_SQL
+from trafficlens.plans.orderjobs import DECODED_ORDERS_SQL
 from trafficlens.sources.tables import read_table
 
 FUNNEL = ("/course/list", "/learn/", "/video/")
@@ -122,6 +125,60 @@ def concurrent_visitor_peaks(
     return peaks.select(F.date_format("hour", "yyyyMMddHH").alias("hour"), "peak", instant.alias("peak_at"))
 
 
+def broken_link_report(spark: SparkSession, tables_dir: str, site: str = "https://www.course.example") -> DataFrame:
+    """Pages of ``site`` that link to urls which were not found: how often, when last, and whether the url works since.
+
+    Lines are counted per url and linking page, which also keeps a url's last
+    answer, whoever asked; nothing is joined.
+    """
+    kept = logs.kept_lines(read_table(spark, tables_dir, "access_lines"))
+    page = F.when(F.col("referer").startswith(f"{site}/"), F.substring_index(F.substring("referer", len(site) + 1, 1 << 30), "?", 1))
+    miss = F.coalesce(F.col("status").isin("404", "410"), F.lit(False))
+    links = kept.groupBy("url", page.alias("page")).agg(
+        F.count("*").alias("requests"), F.count_if(miss).alias("misses"),
+        F.max(F.when(miss, F.col("ts"))).alias("last_miss"), F.max(F.when(~miss, F.col("ts"))).alias("_works"),
+    )
+    works = F.max("_works").over(Window.partitionBy("url"))
+    found = links.withColumn("mended", F.coalesce(works > F.col("last_miss"), F.lit(False)))
+    return found.where(F.col("page").isNotNull() & (F.col("misses") > 0)).select("page", "url", "requests", "misses", "last_miss", "mended")
+
+
+def _visited(spark: SparkSession, tables_dir: str, visits: DataFrame | None) -> DataFrame:
+    """Day, url and ip of every visit, from a visit table or straight from the lines."""
+    if visits is None:
+        visits = logs.kept_lines(read_table(spark, tables_dir, "access_lines")).select(*IDENTITY).distinct()
+    return visits.select("day", "url", "ip")
+
+
+def search_term(url: Column) -> Column:
+    """What a visit to the search page searched for, decoded, in lower case and without spaces around it; null for other urls."""
+    parts = F.split(F.substring(url, F.locate("?", url) + 1, F.lit(1 << 30)), "&")
+    raw = F.substring(F.get(F.filter(parts, lambda part: part.startswith("words=")), F.lit(0)), 7, 1 << 30)
+    decoded = F.try_url_decode(raw)
+    # The decoder puts a replacement character for bytes that are no text; only those that were written may be there.
+    replaced = lambda text, mark: F.size(F.split(text, mark, -1))
+    written = replaced(raw, "(?i)%EF%BF%BD|\ufffd")
+    text = F.when(replaced(decoded, "\ufffd") == written, decoded).otherwise(raw)
+    return F.when((F.locate("?", url) > 0) & (F.substring_index(url, "?", 1) == "/search"), F.trim(F.lower(text)))
+
+
+def search_term_report(spark: SparkSession, tables_dir: str, visits: DataFrame | None = None) -> DataFrame:
+    """Searches per day and term, and the distinct addresses behind them."""
+    terms = _visited(spark, tables_dir, visits).withColumn("term", search_term(F.col("url"))).where("term <> ''")
+    return terms.groupBy("day", "term").agg(F.count("*").alias("searches"), F.count_distinct("ip").alias("ips"))
+
+
+def course_demand_report(spark: SparkSession, tables_dir: str, visits: DataFrame | None = None) -> DataFrame:
+    """Per course, the visits to its page beside its orders, payments and revenue; each order id counts once."""
+    course = F.regexp_extract(F.substring_index("url", "?", 1), r"^/learn/([0-9]+)/?\z", 1)
+    viewed = _visited(spark, tables_dir, visits).withColumn("courseid", course).where("courseid <> ''")
+    views = viewed.groupBy("courseid").agg(F.count("*").alias("views"), F.count_distinct("ip").alias("view_ips"))
+    orders = first_delivery(with_measures(kept_orders(read_table(spark, tables_dir, "order_messages")))).where("courseid is not null")
+    sold = orders.groupBy("courseid").agg(F.count("*").alias("orders"), F.sum("paid").alias("paid_orders"), F.sum("paid_fee").alias("revenue"))
+    numbers = ("views", "view_ips", "orders", "paid_orders", "revenue")
+    return views.join(sold, "courseid", "full_outer").select("courseid", *(F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in numbers))
+
+
 SLOW_URL_REPORT_SQL = PARSED_LINES_SQL + r"""
 , timed AS (
   SELECT k.day, k.url, try_cast(string_split(trim(string_split(k.value, '"')[11], ' '), ' ')[3] AS DOUBLE) AS t FROM kept k
@@ -140,3 +197,32 @@ SELECT day, count(*) FILTER (ip <> '') AS ips,
        returned_ips / nullif(ips, 0) AS share, any_value(date) + INTERVAL 7 DAY <= (SELECT max(date) FROM seen) AS complete
 FROM seen a GROUP BY day
 """
+
+BROKEN_LINK_REPORT_SQL = PARSED_LINES_SQL + """
+, k AS (
+  SELECT *, coalesce(status IN ('404', '410'), false) AS miss,
+         CASE WHEN starts_with(referer, 'https://www.course.example/') THEN split_part(substr(referer, 27), '?', 1) END AS page
+  FROM kept
+), links AS (
+  SELECT page, url, count(*) AS requests, count(*) FILTER (miss) AS misses, max(ts) FILTER (miss) AS last_miss
+  FROM k WHERE page IS NOT NULL GROUP BY page, url HAVING misses > 0
+)
+SELECT page, url, requests, misses, CAST(last_miss AS TIMESTAMP) AS last_miss,
+       EXISTS (SELECT 1 FROM k WHERE k.url = l.url AND NOT miss AND ts > last_miss) AS mended
+FROM links l
+"""
+
+# The orders of DECODED_ORDERS_SQL beside the lines of PARSED_LINES_SQL.
+COURSE_DEMAND_REPORT_SQL = PARSED_LINES_SQL + """
+, v AS (
+  SELECT regexp_extract(split_part(url, '?', 1), '^/learn/([0-9]+)/?$', 1) AS courseid, ip
+  FROM (SELECT DISTINCT day, referer, url, ip, ua FROM kept)
+), views AS (SELECT courseid, count(*) AS views, count(DISTINCT ip) AS view_ips FROM v WHERE courseid <> '' GROUP BY courseid)
+, o AS (""" + DECODED_ORDERS_SQL + """
+  SELECT * FROM measured
+  QUALIFY orderid IS NULL OR row_number() OVER (PARTITION BY orderid ORDER BY ts, topic, "partition", "offset") = 1
+), sold AS (SELECT courseid, count(*) AS orders, sum(paid) AS paid_orders, sum(paid_fee) AS revenue FROM o WHERE courseid IS NOT NULL GROUP BY courseid)
+SELECT courseid, coalesce(views, 0) AS views, coalesce(view_ips, 0) AS view_ips, coalesce(orders, 0) AS orders,
+       CAST(coalesce(paid_orders, 0) AS BIGINT) AS paid_orders, CAST(coalesce(revenue, 0) AS BIGINT) AS revenue
+FROM views FULL JOIN sold USING (courseid)
+"""
