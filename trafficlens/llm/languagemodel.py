@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from trafficlens.llm.tables import most_frequent, written
 from trafficlens.llm.words import slices, word_hashes
+from trafficlens.llm.workers import frugal
 
 VOCABULARY = 1 << 20  # words whose counts are sent to every task; all others are joined
 FREQUENT = 1 << 20  # pairs whose correction is sent to every task; all others are joined
@@ -124,12 +125,12 @@ def model_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
         yield from _added_up((pairs(batch.column("text")) for batch in slices(batches, "text", PART)), ["key", "follower", "n"])
 
-    words = written(texts.select("text").mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    words = written(texts.select("text").mapInArrow(frugal(count_words), "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     top = most_frequent(words, VOCABULARY).toArrow()
     total = words.agg(F.sum("n")).first()[0] or 0
     vocabulary = context.broadcast(Vocabulary(top.column("word").to_numpy(), top.column("n").to_numpy(), total))
     pairs = written(
-        texts.select("text").mapInArrow(count_pairs, "key long, follower long, n long")
+        texts.select("text").mapInArrow(frugal(count_pairs), "key long, follower long, n long")
         .groupBy("key", "follower").agg(F.sum("n").alias("n")).where("n > 1"),
         "pair-counts",
     )
@@ -212,7 +213,7 @@ def model_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     more = F.when(F.col("n").isNull(), F.col("more")).when(in_others > 0, F.log(in_others) + F.col("more"))
     total_score = F.sum(F.coalesce("score", F.lit(0.0)) + F.coalesce(F.col("times") * more, F.lit(0.0)))
     return (
-        texts.mapInArrow(explode, schema).join(known, ["key", "follower"], "left")
+        texts.mapInArrow(frugal(explode), schema).join(known, ["key", "follower"], "left")
         .groupBy("row").agg(F.max("id").alias(id_column), F.max("n_words").alias("n_words"), total_score.alias("log_prob"))
         .select(id_column, "n_words", "log_prob", F.exp(-F.try_divide("log_prob", "n_words")).alias("perplexity"))
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.llm.tables import LARGE_ROWS, written
 from trafficlens.llm.words import LETTERS, slices, word_hashes
+from trafficlens.llm.workers import frugal
 
 QUERIES = 2_000  # queries that a pass over the index answers
 DOCUMENTS = 4096  # of a stratum in one row of the index
@@ -77,11 +78,11 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
             yield pa.RecordBatch.from_pylist([stratum(rows)], schema)
 
     texts = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    counted = written(texts.mapInArrow(count, "id long, n long, terms binary, tfs binary"), "document-terms")
+    counted = written(texts.mapInArrow(frugal(count), "id long, n long, terms binary, tfs binary"), "document-terms")
     documents, total = counted.agg(F.count("*"), F.sum("n")).first()
     m = F.expr(f"100 - 90 + (90 * n * {documents}L) div {total or 1}L")
     ordered = counted.select(m.alias("m"), "id", "terms", "tfs").repartitionByRange("m", "id").sortWithinPartitions("m", "id")
-    return written(ordered.mapInArrow(group, STRATA), "search-index", LARGE_ROWS), documents
+    return written(ordered.mapInArrow(frugal(group), STRATA), "search-index", LARGE_ROWS), documents
 
 
 class Queries:
@@ -143,7 +144,7 @@ def _answer(index: DataFrame, documents: int, queries: Queries, k: int) -> DataF
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(held)), pa.array(held[held > 0])], ["term", "df"])
 
     weights = np.zeros(len(queries.terms), np.int64)
-    for row in index.select("terms", "lengths").mapInArrow(count, "term long, df long").groupBy("term").agg(F.sum("df").alias("df")).collect():
+    for row in index.select("terms", "lengths").mapInArrow(frugal(count), "term long, df long").groupBy("term").agg(F.sum("df").alias("df")).collect():
         weights[row.term] = np.floor(1000 * np.log((2 * documents + 2) / (2 * row.df + 1)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +169,7 @@ def _answer(index: DataFrame, documents: int, queries: Queries, k: int) -> DataF
         item = np.repeat(np.array(queries.ids, np.int64), [len(i) for i in ids])
         yield pa.RecordBatch.from_arrays([pa.array(item), pa.array(np.concatenate(ids)), pa.array(np.concatenate(scores).astype(np.int64))], ["item", "doc", "score"])
 
-    return index.mapInArrow(search, "item long, doc long, score long")
+    return index.mapInArrow(frugal(search), "item long, doc long, score long")
 
 
 def ranked_documents(

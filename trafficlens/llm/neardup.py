@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from trafficlens.llm.components import components
 from trafficlens.llm.tables import written
 from trafficlens.llm.words import ODD, mix, shingle_hashes, slices, word_hashes
+from trafficlens.llm.workers import frugal
 
 SLOTS = 96
 BAND = 4  # slots of a band: 24 bands miss a pair of similarity 0.8 about 3 times in a million
@@ -99,7 +100,7 @@ def shingled(rows: DataFrame, size: int) -> DataFrame:
 
     schema = T.StructType([rows.schema["id"], T.StructField("tag", T.LongType()), T.StructField("row", T.LongType()),
                            T.StructField("n_shingles", T.LongType()), T.StructField("set_key", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType()))])
-    return rows.mapInArrow(describe, schema)
+    return rows.mapInArrow(frugal(describe), schema)
 
 
 def shingle_sets(rows: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -115,7 +116,7 @@ def shingle_sets(rows: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
             sets = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shingles.astype(np.int64)))
             yield pa.RecordBatch.from_arrays([batch.column("node"), sets], ["node", "shingles"]).filter(same)
 
-    found = rows.join(chosen, "tag").select("node", "set_key", "text").mapInArrow(rebuild, "node long, shingles array<long>")
+    found = rows.join(chosen, "tag").select("node", "set_key", "text").mapInArrow(frugal(rebuild), "node long, shingles array<long>")
     return written(found.groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets")  # repeated rows share a tag
 
 

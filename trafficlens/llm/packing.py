@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from trafficlens.llm.tokenid import word_ids
+from trafficlens.llm.workers import frugal
 
 MAX_OPEN = 1024
 FLUSH_ROWS = 20_000
@@ -179,5 +180,6 @@ def pack_documents(
                 rows, held = [], 0
         if rows:
             yield flush()
+        words.forget()
 
-    return docs.select(id_column, text_column).mapInArrow(pack, schema)
+    return docs.select(id_column, text_column).mapInArrow(frugal(pack), schema)

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from trafficlens.llm.labelled import SAMPLE_BYTES, sample
 from trafficlens.llm.words import LETTERS_AND_SIGNS, slices, word_hashes
+from trafficlens.llm.workers import frugal
 
 SAMPLE = 8_000  # labelled documents that a model learns from
 BUCKETS = 1 << 15  # words share vectors by hash
@@ -138,4 +139,4 @@ def scored(docs: DataFrame, model: QualityModel, id_column: str = "doc_id", text
             scores = pa.array(shared.value.score(batch.column("scored_text")))
             yield pa.RecordBatch.from_arrays([batch.column(0), scores], schema.names)
 
-    return docs.select(id_column, F.col(text_column).cast("string").alias("scored_text")).mapInArrow(score, schema)
+    return docs.select(id_column, F.col(text_column).cast("string").alias("scored_text")).mapInArrow(frugal(score), schema)

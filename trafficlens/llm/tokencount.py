@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from trafficlens.llm.tables import most_frequent, written
 from trafficlens.llm.words import slices
+from trafficlens.llm.workers import frugal
 
 FREQUENT = 1 << 17  # pre-tokens sent to every task
 LONGEST_FREQUENT = 64  # characters of a frequent pre-token, which bounds that table's bytes
@@ -79,9 +80,9 @@ def count_tokens(
             yield pa.RecordBatch.from_arrays([*batch.columns, found], ["word", "n", "pieces"])
 
     vocabulary = written(
-        texts.select("text").mapInArrow(tally, "word string, n long")
+        texts.select("text").mapInArrow(frugal(tally), "word string, n long")
         .groupBy("word").agg(F.sum("n").alias("n"))
-        .mapInArrow(pieces, "word string, n long, pieces long"),
+        .mapInArrow(frugal(pieces), "word string, n long, pieces long"),
         "pre-tokens",
     )
     top = most_frequent(vocabulary.where(F.length("word") <= LONGEST_FREQUENT), FREQUENT)
@@ -113,7 +114,7 @@ def count_tokens(
         T.StructField("word", T.StringType()), T.StructField("n", T.LongType()), T.StructField("tokens", T.LongType()),
     ])
 
-    frequencies = texts.mapInArrow(split, parts)
+    frequencies = texts.mapInArrow(frugal(split), parts)
     return (
         frequencies.join(vocabulary.select("word", "pieces"), "word", "left")
         .groupBy("row")

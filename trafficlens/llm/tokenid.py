@@ -67,6 +67,11 @@ class WordIds:
             at = end
         return b"".join(out)
 
+    def forget(self) -> None:
+        """Drop the words that were remembered."""
+        self._words.clear()
+        self._runs.clear()
+
     def _word(self, word: str) -> bytes:
         if _SPECIAL.search(word):
             return self._whole(word)

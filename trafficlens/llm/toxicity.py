@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from trafficlens.llm.labelled import SAMPLE_BYTES, sample
 from trafficlens.llm.words import LETTERS, find_words, mix, slices, text_buffer
+from trafficlens.llm.workers import frugal
 
 SAMPLE = 8_000  # labelled documents that a model learns from
 BUCKETS = 1 << 18  # words share weights by hash
@@ -146,4 +147,4 @@ def scored(docs: DataFrame, model: ToxicityModel, keep: str = "*", offending: fl
                 [batch.column("doc"), pa.array(scores), pa.array(found, pa.list_(pa.string()))], ["doc", "score", "sentences"]
             )
 
-    return rows.mapInArrow(score, schema)
+    return rows.mapInArrow(frugal(score), schema)
