@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trafficlens.operators import logs
 from trafficlens.operators.geo import address_geo
 from trafficlens.operators.orders import bought_together, recommended
-from trafficlens.plans import exportjobs, keyedjobs, visitorjobs
+from trafficlens.plans import exportjobs, keyedjobs, logjobs, visitorjobs
 from trafficlens.plans.etl import VisitTables, read_visits
 from trafficlens.sources.tables import CELLS, read_table
 
@@ -190,3 +190,14 @@ def test_search_terms_are_decoded(spark):
     }
     urls = spark.createDataFrame([(url,) for url in terms], "url string")
     assert {r.url: r.term for r in urls.select("url", visitorjobs.search_term(F.col("url")).alias("term")).collect()} == terms
+
+
+def test_bulk_load_is_read_like_any_visit_table(spark, tables, scratch):
+    out = VisitTables.beside(scratch)
+    day = logjobs.first_day(read_table(spark, tables, "access_lines"))
+    cells = keyedjobs.bulk_sorted_visit_load(spark, tables, tables=out)
+    stored = read_visits(spark, out.visits, day=day)
+    assert sorted(stored.collect()) == sorted(logjobs.visit_dedup_by_rowkey(spark, tables, day=day).select(*stored.columns).collect())
+    assert cells.select("rowkey").distinct().count() == stored.count()
+    for (own,) in stored.groupBy(F.input_file_name()).agg(F.collect_list("rowkey").alias("keys")).select("keys").collect():
+        assert own == sorted(own)

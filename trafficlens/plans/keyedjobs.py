@@ -10,7 +10,7 @@ from trafficlens.operators import keyed
 from trafficlens.operators.geo import ip_geo_join, is_blank, require_valid_ranges
 from trafficlens.operators.ordering import number_rows
 from trafficlens.operators.visits import CELL_QUALIFIERS, REGION_COLUMNS
-from trafficlens.plans.etl import overwrite_days
+from trafficlens.plans.etl import VisitTables, overwrite_days, read_visits
 from trafficlens.plans.logjobs import ROWKEY_ROWS_SQL, first_day, visit_dedup_by_rowkey, _lines
 from trafficlens.session import run_folder
 from trafficlens.sources.tables import CELLS, read_table
@@ -18,7 +18,6 @@ from trafficlens.sources.tables import CELLS, read_table
 DEFAULT_PREFIXES = ("2024022", "20240301_1")
 DEFAULT_KEY_PATTERN = "_4[0-9]{9}$"
 DEFAULT_AS_OF = 1709400000000
-BULK_CELLS = "seq long, rowkey string, family string, qualifier string, value string, day string"
 
 
 def _cells(spark, tables_dir):
@@ -156,24 +155,21 @@ def cell_unpivot(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE)
 
 
 def bulk_sorted_visit_load(
-    spark: SparkSession, tables_dir: str, day: str | None = None, store: str | None = None,
+    spark: SparkSession, tables_dir: str, day: str | None = None, tables: VisitTables | None = None,
     zone: str = DEFAULT_ZONE,
 ) -> DataFrame:
-    """Write one day's visits as key-ordered cells and publish them as that day's files.
+    """Write one day's visits in key order into the visit table, and return them as numbered cells.
 
-    Cells are range-partitioned and sorted by (rowkey, qualifier), numbered,
-    and written into the day's partition of the cell store; the day is replaced
-    as a whole by the commit, other days stay.
+    Visits are merged by row key, as a keyed store does.  Each file holds one
+    stretch of the day's keys in order.  The commit replaces the day as a
+    whole, other days stay, and ``read_visits`` reads the result like any other.
     """
     day = day or first_day(_lines(spark, tables_dir))
+    tables = tables or VisitTables.beside(run_folder(spark, "visits"))
     visits = visit_dedup_by_rowkey(spark, tables_dir, zone, day=day)
-    cells = keyed.unpivot_visits(visits)
-    numbered = number_rows(cells, ["rowkey", "qualifier"])
-    store = store or run_folder(spark, "bulk-cells")
-    ordered = numbered.withColumn("day", F.lit(day)).repartitionByRange("seq").sortWithinPartitions("seq")
-    overwrite_days(ordered, store)
-    out = spark.read.schema(BULK_CELLS).parquet(store).where(F.col("day") == day)
-    return out.select("seq", "rowkey", "family", "qualifier", "value")
+    overwrite_days(visits.repartitionByRange("rowkey").sortWithinPartitions("day", "rowkey"), tables.visits)
+    cells = keyed.unpivot_visits(read_visits(spark, tables.visits, day=day))
+    return number_rows(cells, ["rowkey", "qualifier"]).select("seq", "rowkey", "family", "qualifier", "value")
 
 
 # Reference SQL (DuckDB dialect) for the merge of changes into the store.

@@ -175,11 +175,16 @@ def unknown_agent_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enriched_lines(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Kept lines with place, browser, OS and minute (the 17-column record)."""
+    """Kept lines with place, browser, OS and minute (the 17-column record).
+
+    Lines are parsed once, into a table that both the lookups and the result read.
+    """
     ranges = _ranges(spark, tables_dir)
     require_valid_ranges(ranges)
     rules = load_rules(_rules(spark, tables_dir))
-    kept = _kept(spark, tables_dir)
+    parsed = run_folder(spark, "kept-lines")
+    _kept(spark, tables_dir).write.parquet(parsed)
+    kept = spark.read.parquet(parsed)
     clients = client_dimension(kept.select("ip", "ua").distinct(), ranges, rules)
     out = logs.with_minute(spark, enrich(kept, clients), zone)
     return out

@@ -189,6 +189,11 @@ def read_order_archive(spark: SparkSession, path: str) -> DataFrame:
     return ops.first_delivery(arrivals.read_rows(spark, path, ARCHIVE))
 
 
+def read_archive_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Paid orders and revenue per day of all stored orders, each counted by its earliest copy."""
+    return ops.paid_totals(read_order_archive(spark, path), "day")
+
+
 def read_totals(spark: SparkSession, out: str) -> DataFrame:
     """The per-day totals table written by ``start_running_totals``."""
     return spark.read.schema("paid_orders long, revenue long, day string").parquet(out).select(
