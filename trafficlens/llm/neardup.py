@@ -216,10 +216,11 @@ def near_duplicates(
     """
     rows = tagged(docs, id_column, text_column).select(F.col(id_column).alias("id"), "tag", F.col(text_column).cast("string").alias("text"))
     described = written(shingled(rows, size), "shingled")
+    # The row to keep has the smallest id; of repeated ids it is the first row.
+    keeper = F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("keeper")
     nodes = written(
-        described.groupBy("set_key")
-        .agg(F.min("row").alias("node"), F.min_by(F.struct("tag", "bands"), "row").alias("of"), F.min("id").alias("least_id"))
-        .select("set_key", "node", "least_id", "of.tag", "of.bands"),
+        described.groupBy("set_key").agg(F.min("row").alias("node"), F.min_by(F.struct("tag", "bands"), "row").alias("of"), keeper)
+        .select("set_key", "node", "keeper", "of.tag", "of.bands"),
         "shingle-nodes",
     )
     buckets = nodes.select(F.explode("bands").alias("bucket"), "node")
@@ -230,14 +231,11 @@ def near_duplicates(
     links = written(confirmed(pairs, sets, percent), "links")
     left = grouped_nodes(members.select("bucket", "node"), links)
     known = components(links.union(written(links_between(left, sets, percent), "more-links"))).toDF("node", "component")
-    grouped = nodes.select("set_key", "node", "least_id").join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    of_sets = grouped.join(least, "component").select("set_key", "component", "component_id")
-    chosen = described.join(of_sets, "set_key")
-    # The kept row has the component's smallest id; of repeated ids the first row.
-    keeper = chosen.where(F.col("id").eqNullSafe(F.col("component_id"))).groupBy("component").agg(F.min("row").alias("keeper"))
-    return chosen.join(keeper, "component").select(
-        F.col("id").alias(id_column), "n_shingles", "component_id", (F.col("row") == F.col("keeper")).alias("first"), "tag"
+    grouped = nodes.select("set_key", "node", "keeper").join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    keepers = grouped.groupBy("component").agg(F.min("keeper").alias("keeper"))
+    of_sets = grouped.drop("keeper").join(keepers, "component").select("set_key", "keeper")
+    return described.join(of_sets, "set_key").select(
+        F.col("id").alias(id_column), "n_shingles", F.col("keeper.id").alias("component_id"), (F.col("row") == F.col("keeper.row")).alias("first"), "tag"
     )
 
 
