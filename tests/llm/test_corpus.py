@@ -259,7 +259,6 @@ def test_long_clean_texts_stay_clean():
 def test_language_model_equals_brute_force(spark, docs, monkeypatch, vocabulary):
     monkeypatch.setattr(languagemodel, "FREQUENT", 30)
     monkeypatch.setattr(languagemodel, "VOCABULARY", vocabulary)
-    monkeypatch.setattr(languagemodel, "HELD", 3000)
     frame = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     texts = [[w.lower() for w in WORDS.findall(t or "")] for t in odd_texts()]
     one, two = Counter(w for t in texts for w in t), Counter(p for t in texts for p in zip(t, t[1:], strict=False))

@@ -21,67 +21,69 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficlens.llm.tables import most_frequent, written
-from trafficlens.llm.words import slices, word_hashes
+from trafficlens.llm.words import ODD, slices, word_hashes
 from trafficlens.llm.workers import frugal
 
 VOCABULARY = 1 << 20  # words whose counts are sent to every task; all others are joined
 FREQUENT = 1 << 20  # pairs whose correction is sent to every task; all others are joined
 BACKOFF = 0.4
 PART = 4 << 20  # bytes of text that a task takes apart at a time
-HELD = 2_000_000  # different words or pairs that a task adds up before it hands them on
+NUMBER = 21  # bits of a word's number
 WORD = 1  # the follower in the key of a single word
 
 
-def _distinct(*columns: np.ndarray, counts: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
-    """The different rows of columns of one length, and how often each occurs; a row stands for ``counts`` of them if given."""
+def _distinct(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The different rows of columns of one length, and how often each occurs."""
     order = np.lexsort(columns[::-1])
     columns = [c[order] for c in columns]
     new = np.ones(len(order), bool)
     new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
     first = np.flatnonzero(new)
-    if counts is None or not len(order):
-        return [c[first] for c in columns], np.diff(np.append(first, len(order)))
-    return [c[first] for c in columns], np.add.reduceat(counts[order], first)
+    return [c[first] for c in columns], np.diff(np.append(first, len(order)))
 
 
-def _added_up(parts: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Different rows and their counts over many parts, each a tuple of columns; as few batches as memory allows."""
-    held: list[list[np.ndarray]] = []
+class Places:
+    """Where values stand in an array of different ones; a value's hash leads to the few that it can equal."""
 
-    def merged() -> list[np.ndarray]:
-        *columns, counts = (np.concatenate(c) for c in zip(*held, strict=True))
-        columns, counts = _distinct(*columns, counts=counts)
-        return [*columns, counts]
+    def __init__(self, values: np.ndarray) -> None:
+        bits = max(1, len(values).bit_length())
+        self.shift = np.uint64(64 - bits)
+        slots = self._slots(values)
+        self.order = np.argsort(slots)
+        self.values = values[self.order]
+        self.ends = np.searchsorted(slots[self.order], np.arange((1 << bits) + 1)).astype(np.int32)
 
-    for part in parts:
-        columns, counts = _distinct(*part)
-        held.append([*columns, counts])
-        if sum(len(h[-1]) for h in held) > HELD:
-            held = [merged()]
-            if len(held[0][-1]) > HELD // 2:
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, held.pop())), names)
-    if held:
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, merged())), names)
+    def _slots(self, values: np.ndarray) -> np.ndarray:
+        return (values.view(np.uint64) * ODD >> self.shift).astype(np.int64)
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """The place of each value, or -1."""
+        slots = self._slots(values)
+        at, end = self.ends[slots], self.ends[slots + 1]
+        found, left = np.full(len(values), -1), np.flatnonzero(at < end)
+        while len(left):
+            hit = self.values[at[left]] == values[left]
+            found[left[hit]] = self.order[at[left[hit]]]
+            left = left[~hit]
+            at[left] += 1
+            left = left[at[left] < end[left]]
+        return found
 
 
 class Vocabulary:
-    """Hashes of the most frequent words in order, and for each number its count and the log of its share.
+    """The most frequent words by their hashes, and for each number its count and the log of its share.
 
     Words that are not in it have number 0, which counts as seen once; the log
     of their real count is added by a join.
     """
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray, total: int) -> None:
-        order = np.argsort(hashes)
-        self.hashes = hashes[order]
-        self.counts = np.concatenate([[1], counts[order]])
+        self.places = Places(hashes)
+        self.counts = np.concatenate([[1], counts])
         self.shares = np.log(self.counts / max(total, 1))
 
     def numbers(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.zeros(len(words), np.int64)
-        place = np.searchsorted(self.hashes, words)
-        return np.where(self.hashes[np.minimum(place, len(self.hashes) - 1)] == words, place + 1, 0)
+        return self.places.find(words) + 1
 
     def pairs(self, words: np.ndarray, numbers: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Key and follower of every pair of neighbours, and its text.
@@ -92,7 +94,7 @@ class Vocabulary:
         text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         inside = text[1:] == text[:-1]
         a, b = numbers[:-1][inside], numbers[1:][inside]
-        keys, followers = a << 21 | b, np.zeros(len(a), np.int64)
+        keys, followers = a << NUMBER | b, np.zeros(len(a), np.int64)
         other = np.flatnonzero((a == 0) | (b == 0))
         if len(other):
             keys[other], followers[other] = words[:-1][inside][other], words[1:][inside][other]
@@ -114,16 +116,20 @@ def model_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = ((word_hashes(batch.column("text"))[0].astype(np.int64),) for batch in slices(batches, "text", PART))
-        yield from _added_up(parts, ["word", "n"])
+        for batch in slices(batches, "text", PART):
+            words, n = np.unique(word_hashes(batch.column("text"))[0].astype(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["word", "n"])
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pairs(texts: pa.Array) -> tuple[np.ndarray, ...]:
-            words, offsets = word_hashes(texts)
+        for batch in slices(batches, "text", PART):
+            words, offsets = word_hashes(batch.column("text"))
             words = words.astype(np.int64)
-            return vocabulary.value.pairs(words, vocabulary.value.numbers(words), offsets)[:2]
-
-        yield from _added_up((pairs(batch.column("text")) for batch in slices(batches, "text", PART)), ["key", "follower", "n"])
+            keys, followers, _ = vocabulary.value.pairs(words, vocabulary.value.numbers(words), offsets)
+            numbered = followers == 0
+            found, n = np.unique(keys[numbered], return_counts=True)
+            rest = ~numbered
+            columns = np.append(found, keys[rest]), np.append(np.zeros_like(found), followers[rest]), np.append(n, np.ones(rest.sum(), np.int64))
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["key", "follower", "n"])
 
     words = written(texts.select("text").mapInArrow(frugal(count_words), "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     top = most_frequent(words, VOCABULARY).toArrow()
@@ -137,15 +143,15 @@ def model_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     numbered = pairs.where("follower = 0").select("key", "n")
 
     def corrections(keys: np.ndarray) -> np.ndarray:
-        return vocabulary.value.corrections(keys >> 21, keys & (1 << 21) - 1)
+        return vocabulary.value.corrections(keys >> NUMBER, keys & (1 << NUMBER) - 1)
 
-    often = most_frequent(numbered, FREQUENT).toArrow().sort_by("key")
+    often = most_frequent(numbered, FREQUENT).toArrow()
     keys = often.column("key").to_numpy()
-    frequent = context.broadcast((keys, often.column("n").to_numpy(), corrections(keys)))
+    frequent = context.broadcast((Places(keys), often.column("n").to_numpy(), corrections(keys)))
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per document with the score of all that is known here, and one per other word and pair of it."""
-        row, (keys, counts, corrections), model = TaskContext.get().partitionId() << 40, frequent.value, vocabulary.value
+        row, (places, counts, corrections), model = TaskContext.get().partitionId() << 40, frequent.value, vocabulary.value
         for batch in slices(batches, "text", PART):
             words, offsets = word_hashes(batch.column("text"))
             words = words.astype(np.int64)
@@ -154,20 +160,23 @@ def model_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             n_words = np.diff(offsets)
             before = np.concatenate([[0], np.cumsum(model.shares[numbers])])
             scores = before[offsets[1:]] - before[offsets[:-1]] + np.log(BACKOFF) * np.maximum(n_words - 1, 0)
-            place = np.minimum(np.searchsorted(keys, pairs), max(len(keys) - 1, 0))
-            here = (keys[place] == pairs) & (followers == 0) if len(keys) else np.zeros(len(pairs), bool)
-            if here.any():
-                codes, times = np.unique(text[here] * len(keys) + place[here], return_counts=True)
-                of, pair = np.divmod(codes, len(keys))
-                others = counts[pair] - times  # in other texts
-                more = np.where(others > 0, times * (np.log(np.maximum(others, 1)) + corrections[pair]), 0)
-                scores += np.bincount(of, more, len(n_words))
+            # A text's number and its pair's fit into one, as a part has fewer than 2^21 texts.
+            numbered = followers == 0
+            codes, times = np.unique(text[numbered] << 2 * NUMBER | pairs[numbered], return_counts=True)
+            of, pair = codes >> 2 * NUMBER, codes & (1 << 2 * NUMBER) - 1
+            place = places.find(pair)
+            here = place >= 0
+            others = counts[place[here]] - times[here]  # in other texts
+            more = np.where(others > 0, times[here] * (np.log(np.maximum(others, 1)) + corrections[place[here]]), 0)
+            scores += np.bincount(of[here], more, len(n_words))
             rare = np.flatnonzero(numbers == 0)
             of_rare = np.searchsorted(offsets, rare, "right") - 1
-            rest, times = _distinct(
-                np.concatenate([text[~here], of_rare]), np.concatenate([pairs[~here], words[rare]]),
-                np.concatenate([followers[~here], np.full(len(rare), WORD)]),
+            rest, n_rest = _distinct(
+                np.concatenate([text[~numbered], of_rare]), np.concatenate([pairs[~numbered], words[rare]]),
+                np.concatenate([followers[~numbered], np.full(len(rare), WORD)]),
             )
+            rest = [np.append(a, b) for a, b in zip((of[~here], pair[~here], np.zeros((~here).sum(), np.int64)), rest, strict=True)]
+            times = np.append(times[~here], n_rest)
             rows = row + np.arange(len(n_words))
             row += len(n_words)
             # A document's own row has a key that no word or pair equals.
