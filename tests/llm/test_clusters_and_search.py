@@ -59,6 +59,7 @@ def test_clusters_of_few_and_large_vectors(spark):
     assert centroids.centroid_clusters(frame(spark, odd_vectors(6)), size=6).count() == 0
     found = centroids.centroid_clusters(frame(spark, [(1, [1.0, 2.0], 1)] * 3 + [(None, [9.0, 9.0], 1)]), k=1, size=2).collect()
     assert sorted(r.vec_id or 0 for r in found) == [0, 1, 1, 1]
+    assert centroids.centroid_clusters(frame(spark, [(None, [1.0, 2.0], 1)]), size=2).count() == 0
     with pytest.raises(Exception, match="scaled component"):
         centroids.centroid_clusters(frame(spark, [(1, [1e30, 0.0], 1)]), size=2)
 

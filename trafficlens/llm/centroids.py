@@ -104,7 +104,7 @@ def centroid_clusters(
     Vectors that are null, have another length than ``size``, or hold a null
     or a number that is not finite are left out.  Repeated rows count as often
     as they occur.  A vector without an id belongs to a cluster, but is never a
-    first centroid.  No vectors give no rows.  Components whose squared
+    first centroid.  No vectors, or none with an id, give no rows.  Components whose squared
     distances could pass 64 bits stop the job.
     """
     spark = vectors.sparkSession
@@ -123,6 +123,8 @@ def centroid_clusters(
     first = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")), 256)
     start = state.where("id is not null").orderBy(first, "vector").limit(k).select("vector").collect()
     centroids = np.array([row.vector for row in start], np.int64).reshape(-1, size)
+    if not start:
+        state = state.limit(0)
     change = centroids
     for left in reversed(range(rounds + 1)):
         state = kept(_moved(state, change))
