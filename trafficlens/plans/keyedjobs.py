@@ -75,14 +75,14 @@ def key_regex_filter(spark: SparkSession, tables_dir: str, pattern: str = DEFAUL
 
 
 def keyed_upsert(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Merge cell_changes into visit_cells and write the merged store in place of the old.
+    """Merge cell_changes into visit_cells and write the merged store, which takes the place of the old one.
 
-    The merged store is written to a new folder and returned from there, so a
-    failed run leaves the previous store whole.
+    It is written to ``store``, a folder that must not exist yet (by default a
+    new one), and returned from there, so a failed run leaves the old store whole.
     """
     merged = keyed.upsert(_cells(spark, tables_dir), read_table(spark, tables_dir, "cell_changes"))
     store = store or run_folder(spark, "cells")
-    merged.write.mode("overwrite").parquet(store)
+    merged.write.parquet(store)
     return spark.read.schema(CELLS).parquet(store)
 
 

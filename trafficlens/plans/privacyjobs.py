@@ -26,8 +26,9 @@ def client_data_erasure(
     """Write access_lines and visit_cells without all rows about ``addresses``; returns erased and kept rows per source and day.
 
     A stored visit goes as a whole if any version of its address is listed.
-    The new tables lie under ``out`` (a new folder by default), so a failed run
-    changes nothing.  The old ones are for the caller to remove.
+    The new tables lie under ``out`` (a new folder by default), which must not
+    hold such tables yet, so a failed run changes nothing.  The old ones are
+    for the caller to remove.
     """
     out, addresses = out or run_folder(spark, "erased"), [a.strip(" ") for a in addresses]
     lines = read_table(spark, tables_dir, "access_lines").withColumn("erased", _names(F.col("value"), addresses))
@@ -38,7 +39,7 @@ def client_data_erasure(
     counts = []
     for source, rows, schema, day in (("log", lines, ACCESS_LINES, F.col("day")), ("store", cells, CELLS, F.substring("rowkey", 1, 8))):
         name = "access_lines" if source == "log" else "visit_cells"
-        rows.where(~F.col("erased")).select(*schema.names).write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+        rows.where(~F.col("erased")).select(*schema.names).write.parquet(f"{out}/{name}.parquet")
         per_day = rows.groupBy(day.alias("day")).agg(F.count_if("erased").alias("erased"), F.count_if(~F.col("erased")).alias("kept"))
         counts.append(per_day.select(F.lit(source).alias("source"), "day", "erased", "kept"))
     return counts[0].unionByName(counts[1])

@@ -112,8 +112,8 @@ def append_folder(rows: DataFrame, path: str) -> None:
 
 
 def replace_day_folder(spark: SparkSession, current: DataFrame, rows: DataFrame, day: str, new_path: str) -> DataFrame:
-    """The export table with ``day`` replaced by ``rows``, written whole to ``new_path``."""
+    """The export table with ``day`` replaced by ``rows``, written whole to ``new_path``, which must not exist yet."""
     kept = current.where(~F.coalesce(F.col("day") == day, F.lit(False)))
     fresh = export_rows(rows.where(F.col("day") == day))
-    kept.unionByName(fresh).write.mode("overwrite").parquet(new_path)
+    kept.unionByName(fresh).write.parquet(new_path)
     return read_table_folder(spark, new_path)
