@@ -24,6 +24,7 @@ from trafficlens.llm.workers import frugal
 QUERIES = 2_000  # queries that a pass over the index answers
 DOCUMENTS = 4096  # of a stratum in one row of the index
 POSTINGS = 1 << 20  # the same, unless one document has more
+TASK = 2 << 20  # postings that a task puts in order, on average
 PART = 2 << 20  # bytes of text whose terms are in memory at once
 STRATA = "m long, ids binary, terms binary, tfs binary, lengths binary, places binary"
 
@@ -48,7 +49,7 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
             ends = np.searchsorted(text, np.arange(len(n) + 1))
             tfs = tfs.astype(np.int32)
             lists = [pa.array([c[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()) for c in (terms, tfs)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n), *lists], ["id", "n", "terms", "tfs"]).filter(pa.array(n > 0))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n), pa.array(np.diff(ends)), *lists], ["id", "n", "size", "terms", "tfs"]).filter(pa.array(n > 0))
 
     def stratum(rows: list[dict]) -> dict:
         """Rows of one length class as lists of documents by term and occurrences."""
@@ -78,13 +79,31 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
             yield pa.RecordBatch.from_pylist([stratum(rows)], schema)
 
     texts = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    counted = written(texts.mapInArrow(frugal(count), "id long, n long, terms binary, tfs binary"), "document-terms")
+    counted = written(texts.mapInArrow(frugal(count), "id long, n long, size long, terms binary, tfs binary"), "document-terms", LARGE_ROWS)
     documents, total = counted.agg(F.count("*"), F.sum("n")).first()
     m = F.expr(f"100 - 90 + (90 * n * {documents}L) div {total or 1}L")
-    ordered = counted.select(m.alias("m"), "id", "terms", "tfs").repartitionByRange("m", "id").sortWithinPartitions("m", "id")
+    ordered = _dealt(counted.withColumn("m", m)).sortWithinPartitions("m", "id").select("m", "id", "terms", "tfs")
     return written(ordered.mapInArrow(frugal(group), STRATA), "search-index", LARGE_ROWS), documents
 
 
+def _dealt(counted: DataFrame) -> DataFrame:
+    """Documents (m, id, size) in tasks of like numbers of postings, each with neighbours by ``m``.
+
+    Documents are long or short by ``m``, so equal numbers of them would not be
+    equal work.  The postings are added up by steps of ``m``, 64 for each
+    doubling and so never more than 4096, and laid end to end; a document's
+    place in its step is drawn from its id, which splits a step of any size.
+    """
+    step = F.floor(64 * F.log2("m")).cast("int")
+    steps, before = [], 0
+    for row in counted.groupBy(step.alias("step")).agg(F.sum("size").alias("size")).orderBy("step").collect():
+        steps.append((row.step, before, row.size))
+        before += row.size
+    known = counted.sparkSession.createDataFrame(steps, "step int, before long, in_step long")
+    place = F.col("before") + F.col("in_step") * (F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20))
+    return counted.withColumn("step", step).join(F.broadcast(known), "step").repartition(before // TASK + 1, F.floor(place / TASK))
+
+
 class Queries:
     """Terms of a bounded number of queries, numbered in the order of their hashes."""
 
