@@ -3,8 +3,16 @@
 from __future__ import annotations
 
 import pyarrow as pa
+from conftest import log_line
+from fixtures import LINES_SCHEMA
 
+from trafficlens.operators.logs import kept_lines
 from trafficlens.operators.recommend import best_courses
+from trafficlens.operators.sessions import session_steps
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_only_the_best_scores_of_a_buyer_leave_the_task():
@@ -18,3 +26,13 @@ def test_only_the_best_scores_of_a_buyer_leave_the_task():
     assert [tuple(r.values()) for r in found] == [
         ("a", "c00", 6000, 999_999_999), ("a", "c39", 1390, 0), ("b", "c39", 1390, 0), ("b", "c38", 1380, 0),
     ]
+
+
+def test_session_steps_need_no_join(spark):
+    rows = [
+        ("20240506", "access.log", i, log_line("192.0.2.1", f"06/May/2024:{time} +0800", url, "agent"))
+        for i, (time, url) in enumerate([("08:00:00", "/b"), ("08:01:00", "/a"), ("08:01:00", "/b"), ("10:00:00", "/b"), ("10:01:00", "/a")])
+    ]
+    steps = session_steps(kept_lines(spark.createDataFrame(rows, LINES_SCHEMA)), ["/a", "/b"])
+    assert [r.reached for r in steps.orderBy("session_start").collect()] == [2, 1]
+    assert "Join" not in _plan(steps)

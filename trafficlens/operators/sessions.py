@@ -64,24 +64,22 @@ def session_steps(lines: DataFrame, prefixes: list[str], gap_seconds: int = DEFA
     reaches step i with lines for steps 1 to i at instants that never decrease.
 
     Only instants at which a client takes a step are looked at, each once
-    however many lines it has.  Step by step, the earliest instant that follows
-    the step before is found over the session; the sessions of one client never
-    meet in one row, and one sort serves all steps.
+    however many lines it has, together with the starts of the client's
+    sessions.  In time order, a step is reached in the session in which the
+    step before was reached last, so one sort serves all steps.
     """
-    base, numbered = _slots(lines, gap_seconds)
-    begin = Window.partitionBy(*CLIENT, "_session")
-    numbered = numbered.withColumn("_begin", F.min("_first").over(begin)).select(*CLIENT, "_slot", "_session", "_begin")
     steps = [F.when(F.col("url").startswith(prefix), F.lit(i)) for i, prefix in enumerate(prefixes)]
-    taken = base.withColumn("_step", F.explode(F.array_compact(F.array(*steps)))).select(*CLIENT, "_slot", "_us", "_step").distinct()
-    found = taken.join(numbered, [*CLIENT, "_slot"])
+    base, numbered = _slots(lines, gap_seconds)
+    starts = numbered.where("_start = 1").select(*CLIENT, F.col("_first").alias("_us"), F.lit(-1).alias("_step"))
+    taken = base.select(*CLIENT, "_us", F.explode(F.array_compact(F.array(*steps))).alias("_step")).distinct()
+    so_far = Window.partitionBy(*CLIENT).orderBy("_us", "_step").rowsBetween(Window.unboundedPreceding, 0)
+    found = starts.unionByName(taken).withColumn("_begin", F.max(F.when(F.col("_step") == -1, F.col("_us"))).over(so_far))
+    before = F.lit(True)
     for i in range(len(prefixes)):
-        follows = F.col("_step") == i
-        if i:
-            follows &= F.col("_us") >= F.col(f"_at{i - 1}")
-        found = found.withColumn(f"_at{i}", F.min(F.when(follows, F.col("_us"))).over(begin))
-    count = sum((F.col(f"_at{i}").isNotNull().cast("int") for i in range(len(prefixes))), F.lit(0))
-    reached = found.groupBy(*CLIENT, "_session", "_begin").agg(F.max(count).alias("reached"))
-    every = numbered.groupBy(*CLIENT, "_session", "_begin").agg(F.lit(0).alias("reached"))
-    return every.unionByName(reached).groupBy(*CLIENT, "_session", "_begin").agg(F.max("reached").alias("reached")).select(
+        # Sessions of a client begin one after the other, so the greatest begin is the latest session.
+        found = found.withColumn(f"_in{i}", F.max(F.when((F.col("_step") == i) & before, F.col("_begin"))).over(so_far))
+        before = F.col(f"_in{i}") == F.col("_begin")
+    count = sum((F.coalesce(F.col(f"_in{i}") == F.col("_begin"), F.lit(False)).cast("int") for i in range(len(prefixes))), F.lit(0))
+    return found.groupBy(*CLIENT, "_begin").agg(F.max(count).alias("reached")).select(
         *CLIENT, F.timestamp_micros("_begin").alias("session_start"), "reached"
     )
