@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pyarrow as pa
 from conftest import log_line
 from fixtures import LINES_SCHEMA
@@ -9,6 +11,7 @@ from fixtures import LINES_SCHEMA
 from trafficlens.operators.logs import kept_lines
 from trafficlens.operators.recommend import best_courses
 from trafficlens.operators.sessions import session_steps
+from trafficlens.plans.analyticsjobs import paid_propensity_model
 
 
 def _plan(df) -> str:
@@ -36,3 +39,8 @@ def test_session_steps_need_no_join(spark):
     steps = session_steps(kept_lines(spark.createDataFrame(rows, LINES_SCHEMA)), ["/a", "/b"])
     assert [r.reached for r in steps.orderBy("session_start").collect()] == [2, 1]
     assert "Join" not in _plan(steps)
+
+
+def test_the_model_reads_features_that_are_computed_once(spark, data_dir):
+    scored = paid_propensity_model(spark, os.path.join(data_dir, "sf0.001"))
+    assert scored.inputFiles() and all("order-features" in file for file in scored.inputFiles())
