@@ -12,6 +12,7 @@ from trafficlens.operators.logs import kept_lines
 from trafficlens.operators.recommend import best_courses
 from trafficlens.operators.sessions import session_steps
 from trafficlens.plans.analyticsjobs import paid_propensity_model
+from trafficlens.sources import arrivals
 
 
 def _plan(df) -> str:
@@ -44,3 +45,18 @@ def test_session_steps_need_no_join(spark):
 def test_the_model_reads_features_that_are_computed_once(spark, data_dir):
     scored = paid_propensity_model(spark, os.path.join(data_dir, "sf0.001"))
     assert scored.inputFiles() and all("order-features" in file for file in scored.inputFiles())
+
+
+def test_days_with_one_part_are_not_merged_again(spark, scratch):
+    schema = "id long, day string"
+    for batch, rows in {"s-1": [(1, "20240506"), (2, "20240507")], "s-2": [(2, "20240507")]}.items():
+        arrivals.add_rows(spark.createDataFrame(rows, schema), scratch, batch)
+    merged = []
+
+    def merge(rows):
+        merged.extend(r.day for r in rows.collect())
+        return rows.distinct()
+
+    read = arrivals.read_merged(spark, scratch, spark.createDataFrame([], schema).schema, merge)
+    assert sorted(map(tuple, read.collect())) == [(1, "20240506"), (2, "20240507")]
+    assert merged == ["20240507"] * 2
