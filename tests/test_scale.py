@@ -6,11 +6,12 @@ import os
 
 import pyarrow as pa
 from conftest import log_line
-from fixtures import LINES_SCHEMA
+from fixtures import LINES_SCHEMA, RANGES, RANGES_SCHEMA, RULES, RULES_SCHEMA, SAMPLE, sample_lines
 
 from trafficlens.operators.logs import kept_lines
 from trafficlens.operators.recommend import best_courses
 from trafficlens.operators.sessions import session_steps
+from trafficlens.plans import etl
 from trafficlens.plans.analyticsjobs import paid_propensity_model
 from trafficlens.sources import arrivals
 
@@ -60,3 +61,14 @@ def test_days_with_one_part_are_not_merged_again(spark, scratch):
     read = arrivals.read_merged(spark, scratch, spark.createDataFrame([], schema).schema, merge)
     assert sorted(map(tuple, read.collect())) == [(1, "20240506"), (2, "20240507")]
     assert merged == ["20240507"] * 2
+
+
+def test_finished_visits_are_not_shuffled_by_day(spark, scratch, monkeypatch):
+    spark.createDataFrame(RANGES, RANGES_SCHEMA).write.parquet(f"{scratch}/ranges")
+    written = []
+    monkeypatch.setattr(etl, "overwrite_days", lambda df, path, empty=(): written.append((path, _plan(df), df.count())))
+    ranges, rules = spark.read.parquet(f"{scratch}/ranges"), spark.createDataFrame(RULES, RULES_SCHEMA)
+    tables = etl.VisitTables.beside(scratch)
+    etl.run_etl(spark, spark.createDataFrame(sample_lines(), LINES_SCHEMA), ranges, rules, tables)
+    (plan, count), = [(plan, count) for path, plan, count in written if path == tables.visits]
+    assert count == len(SAMPLE) and "Rebalance" not in plan and "Repartition" not in plan
