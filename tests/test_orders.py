@@ -108,3 +108,12 @@ def test_numbers_keep_their_text(spark):
     rows = spark.createDataFrame([(value,), (plain,)], "value string").select(decode(F.col("value")).alias("o")).select("o.*").collect()
     assert tuple(rows[0]) == ("20240506.1230", "1.50", "-1e3", "1.50", 'a":2', '[1.0,{"a":2}]')
     assert tuple(rows[1]) == ("20240506", None, None, "1", "x", None)
+
+
+def test_first_delivery_reads_its_input_once(spark, scratch):
+    # Made-up orders: two copies of "a", and two orders without an id.
+    rows = [("t", 0, 1, 20, "a"), ("t", 0, 2, 10, "a"), ("t", 0, 3, 5, None), ("t", 0, 4, 5, None)]
+    spark.createDataFrame(rows, "topic string, partition int, offset long, ts long, orderid string").write.parquet(f"{scratch}/orders")
+    once = orders.first_delivery(spark.read.parquet(f"{scratch}/orders"))
+    assert sorted(r.offset for r in once.collect()) == [2, 3, 4]
+    assert once._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1

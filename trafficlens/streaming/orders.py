@@ -176,9 +176,14 @@ def start_order_archive(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         added = arrivals.batch_name(checkpoint, batch_id)
-        orders = ops.first_delivery(ops.with_measures(ops.kept_orders(batch)))
-        arrivals.add_rows(orders.select(*ARCHIVE.names), path, added)
-        _write_partition(ops.rejected_orders(batch).withColumn("added", F.lit(added)), quarantine, "added")
+        decoded = ops.decoded_once(batch)
+        try:
+            kept = decoded.where("reason is null").drop("value", "reason")
+            arrivals.add_rows(ops.first_delivery(ops.with_measures(kept)).select(*ARCHIVE.names), path, added)
+            rejected = decoded.where("reason is not null").select(*ops.POSITION, "value", "reason")
+            _write_partition(rejected.withColumn("added", F.lit(added)), quarantine, "added")
+        finally:
+            decoded.unpersist()
 
     writer = stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger, available_now).start()
