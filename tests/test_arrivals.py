@@ -137,3 +137,20 @@ def test_archive_keeps_the_earliest_copy(spark, scratch):
         found = orders.read_order_archive(spark, f"{folder}/orders")
         assert sorted((r.day, r.orderid or "", r.paid_fee) for r in found.collect()) == sorted(want)
         assert [r.reason for r in spark.read.parquet(f"{folder}/bad").collect()] == ["bad_json"]
+
+
+def test_large_days_are_compacted_together(spark, scratch):
+    def jobs(days: int) -> int:
+        path = f"{scratch}/{days}"
+        rows = spark.range(200).select(F.format_string("k%03d", "id").alias("key"), F.explode(F.array(*(F.lit(f"d{i}") for i in range(days)))).alias("day"))
+        for part in range(2):
+            arrivals.add_rows(rows.where(F.col("key").substr(4, 1).cast("int") % 2 == part), path, f"s-{part}")
+        before = sum(files for files, _ in arrivals.parts_in_use(spark, path).values())
+        spark.sparkContext.setJobGroup(path, "compaction")
+        arrivals.compact(spark, path, rows.schema, lambda stored: stored, "key", file_bytes=1000)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert _rows(arrivals.read_rows(spark, path, rows.schema)) == _rows(rows)
+        assert all(1 < files <= before // days for files, _ in arrivals.parts_in_use(spark, path).values())
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(path))
+
+    assert jobs(5) == jobs(2)
