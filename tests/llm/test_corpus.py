@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from trafficlens.llm import jobs, labelled, languagemodel, mixing, neardup, packing, quality, rules, tokencount, toxicity, vectorsearch, warc
+from trafficlens.llm import jobs, labelled, languagemodel, mixing, neardup, packing, quality, rules, tokencount, tokenid, toxicity, vectorsearch, warc
 from trafficlens.llm.words import word_hashes
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -149,6 +149,27 @@ def test_packing_is_exact(spark, docs):
         assert at <= 256 and at & (at - 1) == 0  # full, or a smaller power of two
 
 
+def test_a_column_meets_the_model_once_per_distinct_run(monkeypatch):
+    monkeypatch.setattr(tokenid, "MAX_RUNS", 5)  # far fewer than the texts hold
+    with open(jobs.tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        words = tokenid.WordIds(file.read())
+    texts = [prose(3, 200), None, prose(3, 200) + ", the end", prose(4, 200).upper(), "it's <|endoftext|>"]
+    whole = [np.array(words._tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    seen, find = [], words._runs._find
+    words._runs._find = lambda run: seen.append(run) or find(run)
+    assert words.encode(pa.array(texts)) == whole
+    assert len(seen) == len(set(seen)) > 5
+
+
+def test_long_texts_are_encoded_in_parts(monkeypatch):
+    with open(jobs.tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        words = tokenid.WordIds(file.read())
+    text = prose(5, 3000) + "\n\n it's\tdone  "
+    whole = words.encode(pa.array([text, ""]))[0]
+    monkeypatch.setattr(tokenid, "PART", 100)
+    assert words.encode(pa.array([text])) == [whole]
+
+
 def test_pipeline_ends_in_readable_sequences(spark, docs):
     rows = corpus_pipeline.packed(spark, docs, "").collect()
     assert {r.doc_id for r in rows} == {None, *range(len(odd_texts()))}
